@@ -225,7 +225,7 @@ f AS (SELECT folder, CAST(count(*) AS BIGINT) AS n_objects, CAST(sum(size_bytes)
              max(last_modified) AS last_modified
       FROM k GROUP BY folder),
 s AS (SELECT *, CASE WHEN regexp_full_match(folder, '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}:[0-9]{2}:[0-9]{2}')
-                     THEN try_strptime(folder || 'Z', '%Y-%m-%d-%H:%M:%S%z') END AS started_at FROM f)
+                     THEN timezone('UTC', try_strptime(folder, '%Y-%m-%d-%H:%M:%S')) END AS started_at FROM f)
 SELECT folder, n_objects, total_bytes, n_part_files, has_marker AND n_part_files > 0 AS complete, has_temporary,
        started_at, last_modified,
        coalesce(started_at IS NOT NULL AND last_modified > started_at + INTERVAL 1 DAY, false) AS late

@@ -43,8 +43,11 @@ def read_lists_json(spark: SparkSession, path: str) -> DataFrame:
 HEADER, FOOTER = "{", "}"
 
 
-def write_lists_document(lists: DataFrame, out_root: str, run_ts: dt.datetime) -> str:
-    """The lists as one JSON object ``{"<user_id>": [ids], ...}``; returns the document's folder."""
+def write_lists_document(lists: DataFrame, out_root: str, run_ts: dt.datetime, mode: str = "errorifexists") -> str:
+    """The lists as one JSON object ``{"<user_id>": [ids], ...}``; returns the document's folder.
+
+    ``mode="overwrite"`` lets a replayed run, named after its input, replace its own output.
+    """
     path = f"{out_root.rstrip('/')}/{result_name(run_ts)}"
     spark = lists.sparkSession
     first_user = lists.select(F.min("user_id")).scalar()
@@ -55,7 +58,7 @@ def write_lists_document(lists: DataFrame, out_root: str, run_ts: dt.datetime) -
                                     body).alias("value"))
     frame = spark.createDataFrame([(0, "", HEADER), (2, "", FOOTER)], "section int, sort_key string, value string")
     lines = frame.unionByName(entries).orderBy("section", "sort_key").select("value")
-    lines.write.mode("errorifexists").text(path)
+    lines.write.mode(mode).text(path)
     return path
 
 
