@@ -52,7 +52,8 @@ def bias_sql(body: str) -> str:
 
 
 def _triples(spark: SparkSession, root: str) -> DataFrame:
-    return rating_triples_of(spark, root)
+    """Rating triples, checkpointed once: every fit reads them several times (mean, biases, scores)."""
+    return rating_triples_of(spark, root).checkpoint()
 
 
 BIAS_MODEL_FIT_SQL = bias_sql("""
@@ -113,7 +114,7 @@ def bias_only_cross_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_factor_model(spark: SparkSession, root: str) -> DataFrame:
     """Biased factor model fitted on all triples; each triple's fitted prediction."""
-    triples = _triples(spark, root).checkpoint()
+    triples = _triples(spark, root)
     model = fm.fit_factor_model(triples)
     return fm.predict_factor(triples.select("user_id", "product_id", "rating"), model) \
         .select("user_id", "product_id", "rating", "prediction")
@@ -121,7 +122,7 @@ def fit_factor_model(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_validate_factor_model(spark: SparkSession, root: str, folds: int = bm.FOLDS) -> DataFrame:
     """Five-fold cross-validation of the biased factor model (one seeded fit per fold)."""
-    triples = bm.with_folds(_triples(spark, root), folds).checkpoint()
+    triples = bm.with_folds(_triples(spark, root), folds)
     results = None
     for f in range(folds):
         train = triples.where(F.col("fold") != f).drop("fold")

@@ -48,7 +48,8 @@ def score_candidates(triples: DataFrame, model, anchor_user: int | None) -> Data
 def recommend(features: DataFrame, anchor_user: int | None = ranking.ANCHOR_USER, factors: bool = True,
               k: int = ranking.TOP_K, **als) -> DataFrame:
     """Top-``k`` already-bought products per user, as (user_id text, products) lists."""
-    triples = rating_triples(features)
+    # Every fit and score pass reads the triples again; store them once in the checkpoint folder.
+    triples = rating_triples(features).checkpoint()
     model = fit(triples, factors, **als)
     scored = score_candidates(triples, model, anchor_user)
     return ranking.recommendation_lists(ranking.top_k_per_user(scored, k))
