@@ -3,7 +3,7 @@
 ALS has no bias terms and needs 32-bit ids, so the bias model is fitted
 first, ALS learns ``p_u . q_i`` on ``r - (mu + b_u + b_i)``, and predictions
 join the factor tables back by id. Ids outside the 32-bit range are mapped
-through a dense index built with ``zipWithIndex`` over the distinct ids.
+through a dense index numbered over the sorted distinct ids.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from basketrec.functions.columns import clip_rating
 from basketrec.operators.model import BiasModel, bias_score, dot, fit_bias_model
+from basketrec.operators.ranking import number_in_order
+from basketrec.session import materialize
 
 INT_MAX = 2**31 - 1
 
@@ -33,10 +35,9 @@ class FactorModel:
 
 
 def _dense_index(ids: DataFrame, column: str, index: str) -> DataFrame:
-    """Distinct ids numbered 0..n-1 (distributed: one count job, then local offsets)."""
-    distinct = ids.select(column).distinct()
-    indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    return indexed.toDF([column, index]).select(column, F.col(index).cast("int").alias(index))
+    """Distinct ids numbered 0..n-1 in id order, numbered distributed (no task sees every id)."""
+    numbered = number_in_order(ids.select(column).distinct(), [F.col(column).asc()])
+    return numbered.select(column, (F.col("position") - 1).cast("int").alias(index))
 
 
 def _fits_int(triples: DataFrame) -> bool:
@@ -55,8 +56,8 @@ def fit_factor_model(triples: DataFrame, rank: int = DEFAULT_RANK, max_iter: int
         train = resid.select(F.col("user_id").cast("int").alias("u"), F.col("product_id").cast("int").alias("i"),
                              "residual")
     else:
-        user_index = _dense_index(triples, "user_id", "u").checkpoint()
-        item_index = _dense_index(triples, "product_id", "i").checkpoint()
+        user_index = materialize(_dense_index(triples, "user_id", "u"), "user-index")
+        item_index = materialize(_dense_index(triples, "product_id", "i"), "item-index")
         train = resid.join(user_index, "user_id").join(item_index, "product_id").select("u", "i", "residual")
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="u", itemCol="i",
               ratingCol="residual", implicitPrefs=False, nonnegative=False, coldStartStrategy="nan")

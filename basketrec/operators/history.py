@@ -11,6 +11,8 @@ Shuffle plan of the feature table at scale:
 3. User and product statistics are re-aggregations of the pair summary, each
    with a map-side partial aggregate, so the skewed product (about a tenth of
    all lines) reaches its reducer as one row per map task.
+4. The feature job stores the pair summary once: its three consumers
+   are pruned to different plans, so nothing else would share that work.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketrec.session import materialize
+
 PRIOR = "prior"
 
 ORDER_COLUMNS = ["order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day",
@@ -158,9 +162,18 @@ def feature_table(pairs_with_users: DataFrame, products: DataFrame) -> DataFrame
                     *PRODUCT_FEATURE_COLUMNS))
 
 
-def build_features(orders: DataFrame, order_product: DataFrame) -> DataFrame:
-    """The whole feature computation as one lazy plan: orders and lines to the 16-column table."""
+def build_features(orders: DataFrame, order_product: DataFrame, store_pairs: bool = True) -> DataFrame:
+    """The whole feature computation: orders and lines to the 16-column table.
+
+    The pair summary feeds three groupings (user, pair and product), and
+    Catalyst prunes each consumer to a different plan, so without
+    ``store_pairs`` the lines would be joined and shuffled three times. With
+    it, the summary is computed once and stored in the shared folder, which
+    also cuts the lineage a lost executor would otherwise have to recompute.
+    """
     lines = prior_order_lines(orders, order_product)
     pairs = pair_summary(lines)
+    if store_pairs:
+        pairs = materialize(pairs, "pair-summary")
     users = user_features(user_order_stats(orders), user_basket_stats(pairs))
     return feature_table(user_product_features(users, user_product_stats(pairs)), product_stats(pairs))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketrec.functions.columns import clip_rating, fold_of
+from basketrec.session import materialize
 
 ITEM_SHRINKAGE = 25.0
 USER_SHRINKAGE = 10.0
@@ -45,17 +46,21 @@ def _with_mu(triples: DataFrame, mu: DataFrame, by: list[str]) -> DataFrame:
 
 def fit_bias_model(triples: DataFrame, by: list[str] | None = None, item_reg: float = ITEM_SHRINKAGE,
                    user_reg: float = USER_SHRINKAGE) -> BiasModel:
-    """Global mean, shrunken item biases, then shrunken user biases on the item residuals."""
+    """Global mean, shrunken item biases, then shrunken user biases on the item residuals.
+
+    The fitted terms are stored in the shared folder: scoring reads them
+    several times, and a fitted model should not be refitted on every read.
+    """
     by = list(by or [])
     mu = triples.groupBy(*by).agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n"))
     t = _with_mu(triples.select(*by, "user_id", "product_id", "rating"), mu, by)
-    items = t.groupBy(*by, "product_id").agg(
+    items = materialize(t.groupBy(*by, "product_id").agg(
         (F.sum(F.col("rating") - F.col("mu")) / (F.count(F.lit(1)) + F.lit(item_reg))).alias("b_i"),
-        F.count(F.lit(1)).alias("n"))
+        F.count(F.lit(1)).alias("n")), "item-biases")
     with_items = t.join(items.select(*by, "product_id", "b_i"), [*by, "product_id"])
-    users = with_items.groupBy(*by, "user_id").agg(
+    users = materialize(with_items.groupBy(*by, "user_id").agg(
         (F.sum(F.col("rating") - F.col("mu") - F.col("b_i")) / (F.count(F.lit(1)) + F.lit(user_reg))).alias("b_u"),
-        F.count(F.lit(1)).alias("n"))
+        F.count(F.lit(1)).alias("n")), "user-biases")
     return BiasModel(by, mu, items, users)
 
 
@@ -105,27 +110,24 @@ def fit_bias_iterative(triples: DataFrame, sweeps: int = 10, item_reg: float = I
                        user_reg: float = USER_SHRINKAGE) -> DataFrame:
     """Alternating regularized least-squares sweeps of item then user biases, from all zeros.
 
-    The residuals are stored once hash-partitioned by user, so every user
-    update and every join with the user terms runs without a shuffle; only
-    the per-product sums move. Each sweep's terms are checkpointed to the
-    shared checkpoint folder, which keeps the plan from growing with the
-    number of sweeps.
+    The residuals are stored once, and each sweep's terms are written to the
+    shared folder, which keeps the plan from growing with the number of
+    sweeps; every sweep is two grouped aggregates over the stored residuals.
     """
     mu = triples.select(F.avg("rating")).scalar()
-    resid = (triples.select("user_id", "product_id", (F.col("rating") - mu).alias("resid"))
-             .repartition("user_id").checkpoint())
+    resid = materialize(triples.select("user_id", "product_id", (F.col("rating") - mu).alias("resid")),
+                        "residuals")
     users = None
     items = None
     for _ in range(sweeps):
         with_users = (resid.withColumn("b_u", F.lit(0.0)) if users is None
                       else resid.join(users, "user_id", "left"))
-        items = with_users.groupBy("product_id").agg(
+        items = materialize(with_users.groupBy("product_id").agg(
             (F.sum(F.col("resid") - F.coalesce(F.col("b_u"), F.lit(0.0)))
-             / (F.count(F.lit(1)) + F.lit(item_reg))).alias("b_i")).checkpoint()
-        users = (resid.join(items, "product_id")
-                 .groupBy("user_id").agg(
-                     (F.sum(F.col("resid") - F.col("b_i")) / (F.count(F.lit(1)) + F.lit(user_reg))).alias("b_u"))
-                 .checkpoint())
+             / (F.count(F.lit(1)) + F.lit(item_reg))).alias("b_i")), "item-biases")
+        users = materialize(resid.join(items, "product_id").groupBy("user_id").agg(
+            (F.sum(F.col("resid") - F.col("b_i")) / (F.count(F.lit(1)) + F.lit(user_reg))).alias("b_u")),
+            "user-biases")
     return (items.select(F.lit("product").alias("term"), F.col("product_id").alias("id"), F.col("b_i").alias("value"))
             .unionByName(users.select(F.lit("user").alias("term"), F.col("user_id").alias("id"),
                                       F.col("b_u").alias("value"))))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketrec.session import materialize
+
 SCORE_DECIMALS = 9
 ANCHOR_USER = 2712
 TOP_K = 3
@@ -48,15 +50,31 @@ def recommendation_lists(top: DataFrame) -> DataFrame:
 def sorted_candidates(scored: DataFrame) -> DataFrame:
     """All candidates in one total order (rounded score desc, user, product) numbered 1..N.
 
-    The sort is a distributed range sort; positions come from
-    ``zipWithIndex`` over the sorted partitions (one small counting job, then
-    per-partition offsets), so no single task sees every row.
+    The sort is a distributed range sort; positions are then numbered
+    without any single task seeing every row (see ``number_in_order``).
     """
     order = [_rounded_score().desc(), F.col("user_id").asc(), F.col("product_id").asc()]
-    ordered = scored.select("user_id", "product_id", "estimate_score").orderBy(*order)
-    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, *pair[0]))
-    schema = "position long, user_id long, product_id long, estimate_score double"
-    return scored.sparkSession.createDataFrame(numbered, schema)
+    numbered = number_in_order(scored.select("user_id", "product_id", "estimate_score"), order)
+    return numbered.select("position", "user_id", "product_id", "estimate_score")
+
+
+def number_in_order(df: DataFrame, order: list) -> DataFrame:
+    """Add ``position`` 1..N in the total order ``order``, distributed.
+
+    After the range sort, each row records its partition and its index in
+    that partition; the sorted rows are stored so both are fixed. The
+    per-partition row counts (one row per partition, a bounded broadcast)
+    give each partition's offset.
+    """
+    marked = df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"),
+                                       F.monotonically_increasing_id().alias("_id"))
+    marked = materialize(marked, "numbered")
+    sizes = marked.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    index = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return (marked.join(F.broadcast(offsets), "_part")
+            .select((F.col("_offset") + index + 1).alias("position"), *df.columns))
 
 
 def inspected_user(triples: DataFrame, preferred: int = ANCHOR_USER) -> F.Column:

@@ -15,7 +15,7 @@ from basketrec.operators import ratings as rops
 from basketrec.plans import sql
 from basketrec.sources.tables import load_source_tables as _load_source_tables
 from basketrec.sources.tables import read_table
-from basketrec.session import new_run_dir
+from basketrec.session import materialize, new_run_dir
 
 
 def _orders(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +127,8 @@ FROM user_features u LEFT JOIN user_product_stats p ON p.user_id = u.user_id""")
 def user_product_features(spark: SparkSession, root: str) -> DataFrame:
     """User features fanned out to each bought (user, product)."""
     orders = _orders(spark, root)
-    pairs = ops.pair_summary(ops.prior_order_lines(orders, read_table(spark, root, "order_product")))
+    pairs = materialize(ops.pair_summary(ops.prior_order_lines(orders, read_table(spark, root, "order_product"))),
+                        "pair-summary")
     users = ops.user_features(ops.user_order_stats(orders), ops.user_basket_stats(pairs))
     return ops.user_product_features(users, ops.user_product_stats(pairs))
 

@@ -17,7 +17,7 @@ from basketrec.plans import sql
 from basketrec.plans.feature_job import run_feature_job
 from basketrec.plans.history import rating_triples_of
 from basketrec.plans.modelling_job import read_newest_published, run_modelling_job, score_candidates
-from basketrec.session import new_run_dir
+from basketrec.session import materialize, new_run_dir
 from basketrec.sources.tables import read_table
 
 ANCHOR = ranking.ANCHOR_USER
@@ -52,8 +52,8 @@ def bias_sql(body: str) -> str:
 
 
 def _triples(spark: SparkSession, root: str) -> DataFrame:
-    """Rating triples, checkpointed once: every fit reads them several times (mean, biases, scores)."""
-    return rating_triples_of(spark, root).checkpoint()
+    """Rating triples, stored once: every fit reads them several times (mean, biases, scores)."""
+    return materialize(rating_triples_of(spark, root), "rating-triples")
 
 
 BIAS_MODEL_FIT_SQL = bias_sql("""
@@ -130,7 +130,7 @@ def cross_validate_factor_model(spark: SparkSession, root: str, folds: int = bm.
         preds = fm.predict_factor(test, fm.fit_factor_model(train))
         metrics = bm.error_metrics(preds, []).select(F.lit(f).cast("int").alias("fold"),
                                                      F.col("n").alias("n_test"), "rmse", "mae")
-        metrics = metrics.where(F.col("n_test") > 0).checkpoint()
+        metrics = materialize(metrics.where(F.col("n_test") > 0), "fold-metrics")
         results = metrics if results is None else results.unionByName(metrics)
     return results
 

@@ -17,6 +17,7 @@ from basketrec.operators import ranking
 from basketrec.operators.ratings import rating_triples
 from basketrec.plans.feature_job import read_snapshot
 from basketrec.schemas import MODELLING_COLUMNS
+from basketrec.session import materialize
 from basketrec.sources.published import RESULT_PREFIX, read_lists_document, write_lists_document
 
 
@@ -48,8 +49,8 @@ def score_candidates(triples: DataFrame, model, anchor_user: int | None) -> Data
 def recommend(features: DataFrame, anchor_user: int | None = ranking.ANCHOR_USER, factors: bool = True,
               k: int = ranking.TOP_K, **als) -> DataFrame:
     """Top-``k`` already-bought products per user, as (user_id text, products) lists."""
-    # Every fit and score pass reads the triples again; store them once in the checkpoint folder.
-    triples = rating_triples(features).checkpoint()
+    # Every fit and score pass reads the triples again; store them once in the shared folder.
+    triples = materialize(rating_triples(features), "rating-triples")
     model = fit(triples, factors, **als)
     scored = score_candidates(triples, model, anchor_user)
     return ranking.recommendation_lists(ranking.top_k_per_user(scored, k))

@@ -14,7 +14,7 @@ from basketrec.plans.feature_job import read_snapshot
 from basketrec.plans.history import features
 from basketrec.plans.modelling import bias_sql, recommend_top3_bias_only
 from basketrec.plans.modelling_job import read_newest_published
-from basketrec.session import new_run_dir
+from basketrec.session import materialize, new_run_dir
 from basketrec.sources import published as io
 from basketrec.sources.feature_store import write_features_csv
 from basketrec.sources.tables import read_table
@@ -76,7 +76,7 @@ def publish(spark: SparkSession, lists: DataFrame, existing: DataFrame, run_dir:
 def load_into(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
     """Append to the Parquet table at ``table`` the incoming pairs it lacks; return those rows."""
     current = spark.read.schema(schemas.RECOMMENDATION).parquet(table)
-    new_rows = pub.insert_if_absent(incoming, current).checkpoint()
+    new_rows = materialize(pub.insert_if_absent(incoming, current), "new-recommendations")
     new_rows.write.mode("append").option("maxRecordsPerFile", TABLE_FILE_ROWS).parquet(table)
     return new_rows
 

@@ -60,3 +60,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the shared root and continue from the stored copy.
+
+    Unlike an RDD checkpoint this computes the data once, and later readers
+    get column pruning and filter pushdown on the stored table. The lineage
+    is cut, so a lost executor never has to recompute the upstream stages.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

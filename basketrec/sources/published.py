@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from basketrec import schemas
 from basketrec.operators.publishing import insert_if_absent
+from basketrec.session import materialize
 
 RESULT_TIME_FORMAT = "%Y-%m-%d-%H-%M-%S"
 RESULT_PREFIX = "recommendations-"
@@ -104,7 +105,7 @@ def write_recommendations_jdbc(rows: DataFrame, url: str, table: str, properties
     spark = rows.sparkSession
     existing = spark.read.jdbc(url, table, properties=props).select("user_id", "product_id")
     # Materialized before the append, so the anti join sees the table as it was before the load.
-    new_rows = insert_if_absent(rows, existing).checkpoint()
+    new_rows = materialize(insert_if_absent(rows, existing), "jdbc-new-rows")
     (new_rows.coalesce(connections).write.option("batchsize", page_rows).option("isolationLevel", "READ_COMMITTED")
      .jdbc(url, table, mode="append", properties=props))
     return new_rows

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketrec import schemas
 from basketrec.operators import store
 from basketrec.operators.publishing import lookup_responses
-from basketrec.session import new_run_dir, path_exists
+from basketrec.session import materialize, new_run_dir, path_exists
 from basketrec.sources.tables import read_table
 
 LATE_TRAFFIC = "2 hours"
@@ -237,7 +237,7 @@ def refresh_on_arrivals(objects: DataFrame, state: str, checkpoint: str, on_snap
             fresh = complete.join(done, "folder", "left_anti")
         else:
             fresh = complete
-        fresh = fresh.checkpoint()
+        fresh = materialize(fresh, "fresh-snapshots")
         for row in fresh.orderBy("completed_at", "folder").collect():
             on_snapshot(row["folder"], row["completed_at"])
         fresh.write.mode("overwrite").parquet(f"{published}/batch_id={batch_id}")
