@@ -46,8 +46,15 @@ def _fits_int(triples: DataFrame) -> bool:
 
 
 def fit_factor_model(triples: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_ITERATIONS,
-                     reg: float = DEFAULT_REG, seed: int = DEFAULT_SEED, bias: BiasModel | None = None) -> FactorModel:
-    """Fit bias terms, then seeded explicit ALS on the bias residuals."""
+                     reg: float = DEFAULT_REG, seed: int = DEFAULT_SEED, bias: BiasModel | None = None,
+                     blocks: int | None = None) -> FactorModel:
+    """Fit bias terms, then seeded explicit ALS on the bias residuals.
+
+    ``blocks`` (user and item blocks of ALS) defaults to the cluster's
+    default parallelism, so the factor updates spread over every executor
+    instead of ALS's fixed ten blocks.
+    """
+    blocks = blocks or max(10, triples.sparkSession.sparkContext.defaultParallelism)
     bias = bias or fit_bias_model(triples)
     resid = bias_score(triples.select("user_id", "product_id", "rating"), bias).select(
         "user_id", "product_id", (F.col("rating") - F.col("base")).alias("residual"))
@@ -60,7 +67,8 @@ def fit_factor_model(triples: DataFrame, rank: int = DEFAULT_RANK, max_iter: int
         item_index = materialize(_dense_index(triples, "product_id", "i"), "item-index")
         train = resid.join(user_index, "user_id").join(item_index, "product_id").select("u", "i", "residual")
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="u", itemCol="i",
-              ratingCol="residual", implicitPrefs=False, nonnegative=False, coldStartStrategy="nan")
+              ratingCol="residual", implicitPrefs=False, nonnegative=False, coldStartStrategy="nan",
+              numUserBlocks=blocks, numItemBlocks=blocks)
     fitted = als.fit(train)
     users = fitted.userFactors.select(F.col("id").alias("u"), F.col("features").cast("array<double>").alias("factors"))
     items = fitted.itemFactors.select(F.col("id").alias("i"), F.col("features").cast("array<double>").alias("factors"))

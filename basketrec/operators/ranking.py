@@ -88,15 +88,50 @@ def user_scored_rows(scored: DataFrame, triples: DataFrame, preferred: int = ANC
     return scored.where(F.col("user_id") == inspected_user(triples, preferred))
 
 
-def train_order_hits(lists: DataFrame, orders: DataFrame, order_product: DataFrame,
+def listed_with_hits(lists: DataFrame, orders: DataFrame, order_product: DataFrame,
                      eval_set: str = "train") -> DataFrame:
-    """Per user with a list and a held-back order: list length and listed products bought in it."""
+    """List entries of users with a held-back order, each flagged ``hit`` when bought in it.
+
+    Held-back purchases are the distinct (user, product) pairs of the user's
+    lines in orders labelled ``eval_set``; repeated lines count once.
+    """
     held_back = (orders.where(F.col("eval_set") == eval_set).select("order_id", "user_id")
                  .join(order_product.where(F.col("product_id").isNotNull()).select("order_id", "product_id"),
                        "order_id")
                  .select("user_id", "product_id").distinct())
     listed = lists.select(F.col("user_id").cast("long").alias("user_id"), F.explode("products").alias("product_id"))
-    hits = listed.join(held_back.withColumn("hit", F.lit(1)), ["user_id", "product_id"], "left")
-    per_user = hits.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("n_recommended"),
-                                           F.count("hit").cast("int").alias("n_hits"))
-    return per_user.join(held_back.select("user_id").distinct(), "user_id", "left_semi")
+    flagged = listed.join(held_back.withColumn("hit", F.lit(True)), ["user_id", "product_id"], "left")
+    return flagged.join(held_back.select("user_id").distinct(), "user_id", "left_semi") \
+        .select("user_id", "product_id", F.coalesce(F.col("hit"), F.lit(False)).alias("hit"))
+
+
+def train_order_hits(lists: DataFrame, orders: DataFrame, order_product: DataFrame,
+                     eval_set: str = "train") -> DataFrame:
+    """Per user with a list and a held-back order: list length and listed products bought in it."""
+    return listed_with_hits(lists, orders, order_product, eval_set).groupBy("user_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_recommended"), F.count_if("hit").cast("int").alias("n_hits"))
+
+
+def hit_rate_by_department(lists: DataFrame, orders: DataFrame, order_product: DataFrame, products: DataFrame,
+                           departments: DataFrame, eval_set: str = "train") -> DataFrame:
+    """Held-back hits of the list entries per department of the listed product (NULL when unknown)."""
+    entries = listed_with_hits(lists, orders, order_product, eval_set)
+    per_product = entries.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_recommended"),
+                                                    F.count_if("hit").alias("n_hits"))
+    by_department = (per_product.join(products.select("product_id", "department_id"), "product_id", "left")
+                     .groupBy("department_id").agg(F.sum("n_recommended").alias("n_recommended"),
+                                                   F.sum("n_hits").alias("n_hits")))
+    return (by_department.join(departments.select("department_id", "department"), "department_id", "left")
+            .select("department_id", "department", "n_recommended", "n_hits",
+                    (F.col("n_hits") / F.col("n_recommended")).alias("hit_rate")))
+
+
+def recommendation_coverage(lists: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per department: catalog products, how many appear in at least one list, and that share."""
+    recommended = lists.select(F.explode("products").alias("product_id")).distinct().withColumn("listed", F.lit(1))
+    flagged = products.select("product_id", "department_id").join(recommended, "product_id", "left")
+    counts = flagged.groupBy("department_id").agg(F.count(F.lit(1)).alias("n_catalog_products"),
+                                                  F.count("listed").alias("n_recommended_products"))
+    return (counts.join(departments.select("department_id", "department"), "department_id", "left")
+            .select("department_id", "department", "n_catalog_products", "n_recommended_products",
+                    (F.col("n_recommended_products") / F.col("n_catalog_products")).alias("coverage")))

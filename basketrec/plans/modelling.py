@@ -235,3 +235,43 @@ def top3_hit_rate_on_train_orders(spark: SparkSession, root: str) -> DataFrame:
     lists = recommend_top3_bias_only(spark, root)
     return ranking.train_order_hits(lists, read_table(spark, root, "user_orders"),
                                     read_table(spark, root, "order_product"))
+
+
+HELD_BACK = """
+, held AS (SELECT DISTINCT o.user_id, l.product_id FROM user_orders o JOIN order_product l ON l.order_id = o.order_id
+          WHERE o.eval_set = 'train' AND l.product_id IS NOT NULL)
+, entries AS (SELECT t.user_id, t.product_id, h.product_id IS NOT NULL AS hit
+              FROM top_k t LEFT JOIN held h ON h.user_id = t.user_id AND h.product_id = t.product_id
+              WHERE t.user_id IN (SELECT user_id FROM held))"""
+
+HIT_RATE_BY_DEPARTMENT_SQL = bias_sql(HELD_BACK + """
+SELECT p.department_id, d.department, CAST(count(*) AS BIGINT) AS n_recommended,
+       CAST(count(*) FILTER (WHERE e.hit) AS BIGINT) AS n_hits,
+       count(*) FILTER (WHERE e.hit) / count(*) AS hit_rate
+FROM entries e LEFT JOIN products p ON p.product_id = e.product_id
+LEFT JOIN departments d ON d.department_id = p.department_id
+GROUP BY p.department_id, d.department""")
+
+
+def hit_rate_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """How often bias-only list entries were bought in the held-back order, per product department."""
+    return ranking.hit_rate_by_department(
+        recommend_top3_bias_only(spark, root), read_table(spark, root, "user_orders"),
+        read_table(spark, root, "order_product"), read_table(spark, root, "products"),
+        read_table(spark, root, "departments"))
+
+
+RECOMMENDATION_COVERAGE_SQL = bias_sql("""
+, listed AS (SELECT DISTINCT product_id FROM top_k)
+SELECT p.department_id, d.department, CAST(count(*) AS BIGINT) AS n_catalog_products,
+       CAST(count(l.product_id) AS BIGINT) AS n_recommended_products,
+       count(l.product_id) / count(*) AS coverage
+FROM products p LEFT JOIN listed l ON l.product_id = p.product_id
+LEFT JOIN departments d ON d.department_id = p.department_id
+GROUP BY p.department_id, d.department""")
+
+
+def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each department's catalog products that appear in some bias-only top-three list."""
+    return ranking.recommendation_coverage(recommend_top3_bias_only(spark, root), read_table(spark, root, "products"),
+                                           read_table(spark, root, "departments"))

@@ -21,6 +21,8 @@ CASES = [
     (m.top_k_per_user, m.TOP_K_PER_USER_SQL),
     (m.recommend_top3_bias_only, m.RECOMMEND_TOP3_BIAS_ONLY_SQL),
     (m.top3_hit_rate_on_train_orders, m.TOP3_HIT_RATE_ON_TRAIN_ORDERS_SQL),
+    (m.hit_rate_by_department, m.HIT_RATE_BY_DEPARTMENT_SQL),
+    (m.recommendation_coverage, m.RECOMMENDATION_COVERAGE_SQL),
 ]
 
 
@@ -107,7 +109,6 @@ def test_anchor_lists_share_one_product_order(spark, small_root):
 def test_factor_cross_validation_beats_mean(spark, small_root):
     from basketrec.operators.model import with_folds
     from basketrec.plans.history import rating_triples_of
-    from pyspark.sql import functions as F
 
     cv = {r["fold"]: r for r in m.cross_validate_factor_model(spark, small_root).collect()}
     t = with_folds(rating_triples_of(spark, small_root)).collect()
@@ -119,7 +120,6 @@ def test_factor_cross_validation_beats_mean(spark, small_root):
         assert row["n_test"] == len(test)
         assert row["rmse"] <= baseline + 1e-9
         assert row["mae"] <= row["rmse"] + 1e-12
-    assert F is not None
 
 
 def test_factors_beat_biases_on_a_planted_low_rank_matrix(spark):
@@ -155,3 +155,17 @@ def test_unknown_ids_fall_back_to_bias_terms(spark):
         assert math.isclose(value, bias[key])
     mu = sum(r for _, _, r in triples.collect()) / 5
     assert math.isclose(got[(99, 77)], mu)
+
+
+def test_ids_beyond_32_bits_go_through_an_index(spark):
+    """Made-up triples with ids above 2^31: ALS trains on dense indices and predictions map back."""
+    from basketrec.operators import factors
+
+    big = 10**12
+    rows = [(big + u, big + i, float(1 + (u * i) % 5)) for u in range(8) for i in range(6)]
+    triples = spark.createDataFrame(rows, "user_id long, product_id long, rating double")
+    fm = factors.fit_factor_model(triples, rank=2, max_iter=5)
+    assert {r["user_id"] for r in fm.users.collect()} == {big + u for u in range(8)}
+    assert {r["product_id"] for r in fm.items.collect()} == {big + i for i in range(6)}
+    preds = factors.predict_factor(triples, fm).collect()
+    assert len(preds) == len(rows) and all(1.0 <= r["prediction"] <= 5.0 for r in preds)
