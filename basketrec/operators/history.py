@@ -45,6 +45,19 @@ def prior_order_lines(orders: DataFrame, order_product: DataFrame, eval_set: str
     return prior_orders(orders, eval_set).select(*ORDER_COLUMNS).join(lines, "order_id", "left")
 
 
+ORDERS_VIEW, PRIOR_LINES_VIEW = "orders_view", "order_products_prior"
+
+
+def register_views(orders: DataFrame, order_product: DataFrame) -> None:
+    """Expose all orders and the prior lines to ``spark.sql`` (CTE queries included) as temp views.
+
+    The views are lazy plans, so SQL over them is optimized together with
+    the scans like any DataFrame query.
+    """
+    orders.createOrReplaceTempView(ORDERS_VIEW)
+    prior_order_lines(orders, order_product).createOrReplaceTempView(PRIOR_LINES_VIEW)
+
+
 def user_order_stats(orders: DataFrame) -> DataFrame:
     """Per user over every order row (all labels): last order number, total and mean gap in days."""
     return orders.groupBy("user_id").agg(

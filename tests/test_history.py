@@ -44,3 +44,24 @@ def test_orders_preview_is_the_twenty_smallest_ids(spark, odd_root):
     from tests.conftest import duck_rows
     _, expected = duck_rows(odd_root, "SELECT order_id FROM user_orders ORDER BY order_id LIMIT 20")
     assert ids == [r[0] for r in expected]
+
+
+def test_registered_views_answer_cte_queries(spark, odd_root):
+    """SQL over the registered views gives the same product statistics as the DataFrame plan."""
+    from basketrec.operators import history as ops
+    from basketrec.sources.tables import read_table
+    from tests.conftest import assert_same_rows, spark_rows
+
+    orders, lines = read_table(spark, odd_root, "user_orders"), read_table(spark, odd_root, "order_product")
+    ops.register_views(orders, lines)
+    by_sql = spark.sql(f"""
+        WITH ranked AS (
+          SELECT product_id, reordered,
+                 rank() OVER (PARTITION BY user_id, product_id ORDER BY order_number) AS seq
+          FROM {ops.PRIOR_LINES_VIEW})
+        SELECT product_id, count(product_id) AS total_products_by_productid, sum(reordered) AS total_reordered,
+               count_if(seq = 1) AS product_seq_time_1, count_if(seq = 2) AS product_seq_time_2
+        FROM ranked GROUP BY product_id""")
+    by_frames = ops.product_stats(ops.pair_summary(ops.prior_order_lines(orders, lines)))
+    assert_same_rows(spark_rows(by_sql), spark_rows(by_frames))
+    assert spark.table(ops.ORDERS_VIEW).count() == orders.count()
