@@ -118,3 +118,33 @@ def test_own_store_round_trip_picks_newest_complete_run(spark, small_root, tmp_p
     cols, rows = spark_rows(read_snapshot(spark, store_root))
     e_cols, e_rows = duck_rows(small_root, FEATURE_TABLE_SQL)
     assert cols == e_cols and len(rows) == len(e_rows)
+
+
+def test_source_read_fails_on_a_type_that_does_not_fit(spark, tmp_path):
+    """Made-up orders whose order_id is text: the declared BIGINT schema rejects them."""
+    from basketrec.sources.tables import read_table
+
+    bad = tmp_path / "tables"
+    spark.createDataFrame([("x1", 1)], "order_id string, user_id long").write.parquet(str(bad / "user_orders.parquet"))
+    with pytest.raises(Exception):
+        read_table(spark, str(bad), "user_orders").collect()
+
+
+def test_feature_csv_read_fails_on_malformed_rows(spark, small_root, tmp_path):
+    """A made-up part file with text in a numeric column fails the read instead of becoming NULL."""
+    from basketrec.schemas import FEATURES
+    from basketrec.sources.feature_store import read_features_csv
+
+    folder = tmp_path / "snap"
+    folder.mkdir()
+    header = ",".join(FEATURES.fieldNames())
+    row = ",".join(["10", "oops"] + ["1"] * (len(FEATURES.fieldNames()) - 2))
+    (folder / "part-00000-a-c000.csv").write_text(header + "\n" + row + "\n")
+    with pytest.raises(Exception):
+        read_features_csv(spark, str(folder)).collect()
+    renamed = tmp_path / "renamed"
+    renamed.mkdir()
+    (renamed / "part-00000-a-c000.csv").write_text(header.replace("user_id", "customer") + "\n" +
+                                                   ",".join(["1"] * len(FEATURES.fieldNames())) + "\n")
+    with pytest.raises(Exception):
+        read_features_csv(spark, str(renamed)).collect()
