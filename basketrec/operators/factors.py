@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketrec.functions.columns import clip_rating
 from basketrec.operators.model import BiasModel, bias_score, dot, fit_bias_model
-from basketrec.operators.ranking import number_in_order
+from basketrec.operators.ordering import number_in_order
 from basketrec.session import materialize
 
 INT_MAX = 2**31 - 1

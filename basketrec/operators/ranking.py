@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketrec.session import materialize
+from basketrec.operators.ordering import number_in_order
 
 SCORE_DECIMALS = 9
 ANCHOR_USER = 2712
@@ -58,25 +58,6 @@ def sorted_candidates(scored: DataFrame) -> DataFrame:
     return numbered.select("position", "user_id", "product_id", "estimate_score")
 
 
-def number_in_order(df: DataFrame, order: list) -> DataFrame:
-    """Add ``position`` 1..N in the total order ``order``, distributed.
-
-    After the range sort, each row records its partition and its index in
-    that partition; the sorted rows are stored so both are fixed. The
-    per-partition row counts (one row per partition, a bounded broadcast)
-    give each partition's offset.
-    """
-    marked = df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"),
-                                       F.monotonically_increasing_id().alias("_id"))
-    marked = materialize(marked, "numbered")
-    sizes = marked.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    index = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (marked.join(F.broadcast(offsets), "_part")
-            .select((F.col("_offset") + index + 1).alias("position"), *df.columns))
-
-
 def inspected_user(triples: DataFrame, preferred: int = ANCHOR_USER) -> F.Column:
     """``preferred`` if that user has triples, else the smallest user id with triples."""
     return triples.select(F.coalesce(F.max(F.when(F.col("user_id") == preferred, F.col("user_id"))),

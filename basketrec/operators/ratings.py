@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketrec.functions.columns import rating_bucket, reorder_probability
+from basketrec.operators.ordering import first_rows_by_key
 
 MODELLING_ROW_CAP = 2_000_000
 
@@ -31,14 +32,23 @@ def product_reorder_ratings(product_stats: DataFrame) -> DataFrame:
 
 
 def cap_rows(df: DataFrame, n: int, order_by: list) -> DataFrame:
-    """The first ``n`` rows in a total order (a distributed top-n, not an arbitrary cut)."""
+    """The first ``n`` rows in a total order, for small ``n`` such as a preview.
+
+    Spark keeps ``n`` rows per task and merges them in one task, so this is
+    meant for a bounded handful of rows; large caps use ``first_rows_by_key``.
+    """
     return df.orderBy(*order_by).limit(n)
 
 
 def capped_modelling_input(features: DataFrame, n: int = MODELLING_ROW_CAP) -> DataFrame:
-    """The modelling job's bounded read: first ``n`` feature rows by user, then product (NULL first)."""
+    """The modelling job's bounded read: first ``n`` feature rows by user, then product (NULL first).
+
+    A plain ``orderBy().limit(n)`` would merge up to ``n`` rows from every
+    task in one final task; instead only per-user row counts are ordered, and
+    whole users are kept by a semi join (see ``first_rows_by_key``).
+    """
     cols = ["user_id", "product_id", "user_reorder_ratio", "product_seq_time_1", "product_seq_time_2"]
-    return cap_rows(features.select(*cols), n, [F.col("user_id").asc(), F.col("product_id").asc_nulls_first()])
+    return first_rows_by_key(features.select(*cols), "user_id", [F.col("product_id").asc_nulls_first()], n)
 
 
 def distinct_users(ratings: DataFrame) -> DataFrame:

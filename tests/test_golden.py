@@ -139,3 +139,26 @@ def test_lookup_hit_and_misses(spark):
     got = {r["request_id"]: (r["status_code"], json.loads(r["body"])) for r in
            pub.lookup_responses(requests, _injected_lists(spark)).collect()}
     assert got == {1: (200, {"products": [20, 10]}), 2: (200, {"products": None}), 3: (200, {"products": None})}
+
+
+@pytest.mark.parametrize("n", [0, 1, 4, 5, 7, 100])
+def test_first_rows_by_key_matches_sort_and_limit(spark, n):
+    """Made-up rows with uneven keys and NULL second keys: the cap equals a plain sort and limit."""
+    from basketrec.operators.ordering import first_rows_by_key
+
+    rows = [(3, 2), (1, None), (1, 5), (2, 1), (3, None), (3, 1), (1, 2), (5, 9)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(3)
+    def key(row):
+        return row[0], -1 if row[1] is None else row[1]
+
+    got = sorted((tuple(r) for r in first_rows_by_key(df, "k", [F.col("v").asc_nulls_first()], n).collect()),
+                 key=key)
+    assert got == sorted(rows, key=key)[:n]
+
+
+def test_number_in_order_is_one_to_n(spark):
+    from basketrec.operators.ordering import number_in_order
+
+    df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("x")).repartition(7)
+    got = sorted((r["position"], r["x"]) for r in number_in_order(df, [F.col("x").desc()]).collect())
+    assert got == [(i + 1, 999 - i) for i in range(1000)]
