@@ -14,6 +14,7 @@ tables (``trigger(availableNow=True)``) and return its final result.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,22 @@ def latest_versions(spark: SparkSession, out: str, keys: list[str], columns: lis
 
 # --- answering lookups -----------------------------------------------------------------------
 
+def bucketed_lists(lists: DataFrame, path: str) -> DataFrame:
+    """Store the lists bucketed and sorted by user id, and return the stored table.
+
+    A stream-static join re-plans its static side on every micro-batch; with
+    a sort-merge join an unbucketed side would be shuffled again each time.
+    Bucketed into as many buckets as the session's shuffle partitions, only
+    the requests of each micro-batch move.
+    """
+    spark = lists.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "published_lists_" + uuid.uuid4().hex[:12]
+    (lists.select("user_id", "products").write.bucketBy(buckets, "user_id").sortBy("user_id")
+     .option("path", path).saveAsTable(name))
+    return spark.table(name)
+
+
 def serve_lookups(requests: DataFrame, lists: DataFrame, out: str, checkpoint: str,
                   available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Answer a request stream from static published lists into an exactly-once Parquet sink."""
@@ -82,8 +99,8 @@ def answer_lookup_stream(spark: SparkSession, root: str) -> DataFrame:
     from basketrec.plans.modelling import _publish
     from basketrec.plans.modelling_job import read_newest_published
 
-    lists = read_newest_published(spark, _publish(spark, root, factors=False))
     run = new_run_dir(spark, "lookup-stream")
+    lists = bucketed_lists(read_newest_published(spark, _publish(spark, root, factors=False)), f"{run}/lists")
     _run(serve_lookups(table_stream(spark, root, "lookup_requests"), lists, f"{run}/answers", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/answers")
 
