@@ -87,7 +87,7 @@ def pair_summary(lines: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("user_id", "product_id").orderBy("order_number")
     ranked = lines.select("user_id", "product_id", "order_number", "add_to_cart_order", "reordered",
-                          F.rank().over(w).alias("seq"))
+                          F.rank().over(w).alias("seq"), F.dense_rank().over(w).alias("order_seq"))
     return ranked.groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("product_id").alias("n_product_rows"),
@@ -98,6 +98,7 @@ def pair_summary(lines: DataFrame) -> DataFrame:
         F.count("add_to_cart_order").alias("n_add_to_cart"),
         F.count_if(F.col("seq") == 1).alias("n_seq_1"),
         F.count_if(F.col("seq") == 2).alias("n_seq_2"),
+        F.max("order_seq").alias("n_order_numbers"),
     )
 
 
@@ -127,6 +128,21 @@ def user_basket_stats(pairs: DataFrame) -> DataFrame:
     )
 
 
+def user_product_reorder_share(pairs: DataFrame) -> DataFrame:
+    """Per bought (user, product): orders holding it over the user's prior orders since its first purchase.
+
+    Orders are counted by order number: distinct order numbers with the
+    product, over the span from its first order number to the user's last
+    prior order number.
+    """
+    last = pairs.groupBy("user_id").agg(F.max("max_order_number").alias("last_order_number"))
+    since = F.col("last_order_number") - F.col("min_order_number") + 1
+    return (pairs.where(F.col("product_id").isNotNull()).join(last, "user_id")
+            .select("user_id", "product_id", F.col("n_order_numbers").cast("long").alias("n_orders"),
+                    since.cast("long").alias("orders_since_first"),
+                    F.try_divide(F.col("n_order_numbers").cast("double"), since).alias("reorder_share")))
+
+
 def user_reorder_ratio_excluding_first(lines: DataFrame) -> DataFrame:
     """Reorder ratio over real lines after the first order only; NULL when the user has none."""
     counted = (F.col("order_number") > 1) & F.col("product_id").isNotNull()

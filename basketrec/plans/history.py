@@ -79,6 +79,21 @@ def user_reorder_ratio_excluding_first(spark: SparkSession, root: str) -> DataFr
     return ops.user_reorder_ratio_excluding_first(_lines(spark, root))
 
 
+USER_PRODUCT_REORDER_SHARE_SQL = sql.with_ctes([sql.PRIOR_LINES], """
+, pairs AS (SELECT user_id, product_id, count(DISTINCT order_number) AS n, min(order_number) AS first_number
+            FROM prior_lines WHERE product_id IS NOT NULL GROUP BY user_id, product_id)
+, last AS (SELECT user_id, max(order_number) AS last_number FROM prior_lines GROUP BY user_id)
+SELECT p.user_id, p.product_id, CAST(p.n AS BIGINT) AS n_orders,
+       CAST(l.last_number - p.first_number + 1 AS BIGINT) AS orders_since_first,
+       p.n / (l.last_number - p.first_number + 1) AS reorder_share
+FROM pairs p JOIN last l ON l.user_id = p.user_id""")
+
+
+def user_product_reorder_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per bought (user, product): how many of the user's orders since the first purchase hold it."""
+    return ops.user_product_reorder_share(ops.pair_summary(_lines(spark, root)))
+
+
 USER_PRODUCT_STATS_SQL = sql.with_ctes([sql.PRIOR_LINES, sql.USER_PRODUCT_STATS], "SELECT * FROM user_product_stats")
 
 
