@@ -148,3 +148,16 @@ def test_feature_csv_read_fails_on_malformed_rows(spark, small_root, tmp_path):
                                                    ",".join(["1"] * len(FEATURES.fieldNames())) + "\n")
     with pytest.raises(Exception):
         read_features_csv(spark, str(renamed)).collect()
+
+
+def test_catalog_table_read_casts_to_declared_types(spark, small_root):
+    """A table registered in the session catalog comes back with the declared column types."""
+    from basketrec.schemas import DEPARTMENTS
+    from basketrec.sources.tables import read_catalog_table
+
+    spark.read.parquet(f"{small_root}/departments.parquet").selectExpr(
+        "CAST(department_id AS INT) AS department_id", "department", "1 AS extra").createOrReplaceTempView(
+        "departments")
+    got = read_catalog_table(spark, "departments")
+    assert got.schema == DEPARTMENTS
+    assert got.count() == 21
