@@ -143,6 +143,45 @@ def user_product_reorder_share(pairs: DataFrame) -> DataFrame:
                     F.try_divide(F.col("n_order_numbers").cast("double"), since).alias("reorder_share")))
 
 
+HELD_BACK_LABELS = ["train", "test"]
+# Gaps are whole or fractional days; six decimals keep their sums exact.
+GAP_TYPE = "decimal(18,6)"
+
+
+def days_since_last_purchase(orders: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per bought (user, product): days from the last prior order holding it to the user's held-back order.
+
+    The days are the gaps ``days_since_prior_order`` of the orders after that
+    order up to the held-back one (NULL gaps count 0). Rather than a running
+    sum per user, which would put a heavy user's whole history in one task,
+    one distributed running total over (user, order number) is taken and
+    differenced; the other users' totals cancel.
+    """
+    from basketrec.operators.ordering import running_totals
+
+    distinct_orders = orders.dropDuplicates(["order_id"]).select(
+        "user_id", "order_number", "eval_set",
+        F.coalesce(F.col("days_since_prior_order"), F.lit(0)).cast(GAP_TYPE).alias("gap"))
+    totals = running_totals(distinct_orders, [F.col("user_id").asc(), F.col("order_number").asc()], F.col("gap"),
+                            out="before")
+    through = (totals.groupBy("user_id", "order_number")
+               .agg(F.max(F.col("before") + F.col("gap")).alias("through")))
+    target = (distinct_orders.where(F.col("eval_set").isin(*HELD_BACK_LABELS))
+              .groupBy("user_id").agg(F.max("order_number").alias("target_order_number")))
+    at_target = through.select("user_id", F.col("order_number").alias("target_order_number"),
+                               F.col("through").alias("through_target"))
+    at_last = through.select("user_id", F.col("order_number").alias("last_order_number"),
+                             F.col("through").alias("through_last"))
+    bought = pairs.where(F.col("product_id").isNotNull()).select(
+        "user_id", "product_id", F.col("max_order_number").alias("last_order_number"))
+    joined = (bought.join(target, "user_id").join(at_target, ["user_id", "target_order_number"])
+              .join(at_last, ["user_id", "last_order_number"], "left"))
+    days = F.when(F.col("last_order_number") < F.col("target_order_number"),
+                  (F.col("through_target") - F.col("through_last")).cast("double"))
+    return joined.select("user_id", "product_id", "last_order_number", "target_order_number",
+                         days.alias("days_since_last_purchase"))
+
+
 def user_reorder_ratio_excluding_first(lines: DataFrame) -> DataFrame:
     """Reorder ratio over real lines after the first order only; NULL when the user has none."""
     counted = (F.col("order_number") > 1) & F.col("product_id").isNotNull()

@@ -18,8 +18,12 @@ from basketrec.session import materialize
 
 def running_totals(df: DataFrame, order: list[Column], weight: Column | None = None,
                    out: str = "before") -> DataFrame:
-    """Add ``out``: the sum of ``weight`` (default 1) over all rows strictly before each row in ``order``."""
-    w = F.lit(1).cast("long") if weight is None else weight.cast("long")
+    """Add ``out``: the sum of ``weight`` (default 1) over all rows strictly before each row in ``order``.
+
+    The weight keeps its type; pass an exact type (integer or decimal) when
+    differences of totals must be exact.
+    """
+    w = F.lit(1).cast("long") if weight is None else weight
     marked = df.orderBy(*order).select("*", w.alias("_w"), F.spark_partition_id().alias("_part"),
                                        F.monotonically_increasing_id().alias("_id"))
     marked = materialize(marked, "sorted")

@@ -94,6 +94,25 @@ def user_product_reorder_share(spark: SparkSession, root: str) -> DataFrame:
     return ops.user_product_reorder_share(ops.pair_summary(_lines(spark, root)))
 
 
+DAYS_SINCE_LAST_PURCHASE_SQL = sql.with_ctes([sql.PRIOR_LINES], """
+, o AS (SELECT DISTINCT order_id, user_id, eval_set, order_number, days_since_prior_order FROM user_orders)
+, target AS (SELECT user_id, max(order_number) AS t FROM o WHERE eval_set IN ('train', 'test') GROUP BY user_id)
+, pairs AS (SELECT user_id, product_id, max(order_number) AS m FROM prior_lines
+            WHERE product_id IS NOT NULL GROUP BY user_id, product_id)
+SELECT p.user_id, p.product_id, p.m AS last_order_number, t.t AS target_order_number,
+       CAST((SELECT sum(coalesce(o.days_since_prior_order, 0)) FROM o
+             WHERE o.user_id = p.user_id AND o.order_number > p.m AND o.order_number <= t.t) AS DOUBLE)
+       AS days_since_last_purchase
+FROM pairs p JOIN target t ON t.user_id = p.user_id""")
+
+
+def days_since_last_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Per bought (user, product): days from its last prior purchase to the user's held-back order."""
+    orders = _orders(spark, root)
+    pairs = ops.pair_summary(ops.prior_order_lines(orders, read_table(spark, root, "order_product")))
+    return ops.days_since_last_purchase(orders, pairs)
+
+
 USER_PRODUCT_STATS_SQL = sql.with_ctes([sql.PRIOR_LINES, sql.USER_PRODUCT_STATS], "SELECT * FROM user_product_stats")
 
 

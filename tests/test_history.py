@@ -15,6 +15,7 @@ CASES = [
     (h.user_reorder_ratio_excluding_first, h.USER_REORDER_RATIO_EXCLUDING_FIRST_SQL),
     (h.user_product_stats, h.USER_PRODUCT_STATS_SQL),
     (h.user_product_reorder_share, h.USER_PRODUCT_REORDER_SHARE_SQL),
+    (h.days_since_last_purchase, h.DAYS_SINCE_LAST_PURCHASE_SQL),
     (h.purchase_sequence, h.PURCHASE_SEQUENCE_SQL),
     (h.product_stats, h.PRODUCT_STATS_SQL),
     (h.user_features, h.USER_FEATURES_SQL),
