@@ -7,8 +7,8 @@ shrunken means (Koren's baseline predictor):
     b_i = sum(r - mu) / (n_i + 25)        b_u = sum(r - mu - b_i) / (n_u + 10)
 
 Fitting is a handful of grouped aggregates and joins. A ``by`` list fits one
-independent model per group in the same pass, which is how all five
-cross-validation models are fitted at once. Factors come from Spark's ALS on
+independent model per group in the same pass; cross-validation fits all
+five fold models from one set of per-fold sums. Factors come from Spark's ALS on
 the bias residuals with fixed seeds.
 """
 
@@ -137,12 +137,6 @@ def with_folds(triples: DataFrame, folds: int = FOLDS) -> DataFrame:
     return triples.withColumn("fold", fold_of("user_id", "product_id", folds))
 
 
-def training_copies(triples_with_folds: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Each triple once for every model it trains: the models of the folds other than its own."""
-    others = F.filter(F.array(*[F.lit(f) for f in range(folds)]), lambda f: f != F.col("fold"))
-    return triples_with_folds.select("*", F.explode(others).alias("model_fold")).drop("fold")
-
-
 def error_metrics(predictions: DataFrame, by: list[str], prediction: str = "prediction") -> DataFrame:
     """Count, RMSE and MAE of ``prediction`` against ``rating`` per group, in one pass."""
     err = F.col(prediction) - F.col("rating")
@@ -150,14 +144,40 @@ def error_metrics(predictions: DataFrame, by: list[str], prediction: str = "pred
                                         F.avg(F.abs(err)).alias("mae"))
 
 
-def cross_validate_bias(triples: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Per fold: fit on the other folds, predict the fold for its own users, report RMSE and MAE."""
-    t = with_folds(triples, folds)
-    model = fit_bias_model(training_copies(t, folds), by=["model_fold"])
-    test = t.withColumn("model_fold", F.col("fold"))
-    preds = predict_bias(test, model)
-    return (error_metrics(preds, ["fold"])
-            .select("fold", F.col("n").alias("n_test"), "rmse", "mae"))
+def cross_validate_bias(triples: DataFrame, folds: int = FOLDS, item_reg: float = ITEM_SHRINKAGE,
+                        user_reg: float = USER_SHRINKAGE) -> DataFrame:
+    """Per fold: fit on the other folds, predict the fold for its own users, report RMSE and MAE.
+
+    All fold models come from one set of per-fold sums instead of copying
+    each triple into the four models it trains: the fold means from the
+    totals minus the fold, one row per product holding its bias in every
+    model, and one row per user holding its sums for every model. A term
+    unknown to a model's training folds is NULL and counts 0.
+    """
+    t = with_folds(triples.select("user_id", "product_id", "rating"), folds)
+    r, g = F.col("rating"), F.col("fold")
+    trains = [g != f for f in range(folds)]
+    # Fold means, one scalar struct (computed once): mean rating outside each fold.
+    mus = t.agg(F.struct(*[F.try_divide(F.sum(F.when(tr, r)), F.count_if(tr)).alias(f"m{f}")
+                           for f, tr in enumerate(trains)])).scalar()
+    mu = [mus[f"m{f}"] for f in range(folds)]
+    items = t.groupBy("product_id").agg(*[
+        F.try_divide(F.sum(F.when(tr, r)) - mu[f] * F.count_if(tr),
+                     F.when(F.count_if(tr) > 0, F.count_if(tr) + F.lit(item_reg))).alias(f"b_i{f}")
+        for f, tr in enumerate(trains)])
+    item_terms = F.array(*[F.col(f"b_i{f}") for f in range(folds)])
+    with_items = t.join(items, "product_id")
+    users = with_items.groupBy("user_id").agg(*[
+        F.try_divide(F.sum(F.when(tr, r - mu[f] - F.col(f"b_i{f}"))),
+                     F.when(F.count_if(tr) > 0, F.count_if(tr) + F.lit(user_reg))).alias(f"b_u{f}")
+        for f, tr in enumerate(trains)])
+    user_terms = F.array(*[F.col(f"b_u{f}") for f in range(folds)])
+    own = g + 1
+    base = (F.coalesce(F.element_at(F.array(*mu), own), F.lit(0.0))
+            + F.coalesce(F.element_at(user_terms, own), F.lit(0.0))
+            + F.coalesce(F.element_at(item_terms, own), F.lit(0.0)))
+    preds = with_items.join(users, "user_id").select("fold", "rating", clip_rating(base).alias("prediction"))
+    return error_metrics(preds, ["fold"]).select("fold", F.col("n").alias("n_test"), "rmse", "mae")
 
 
 def dot(a: Column, b: Column) -> Column:
