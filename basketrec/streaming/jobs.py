@@ -69,22 +69,26 @@ def latest_versions(spark: SparkSession, out: str, keys: list[str], columns: lis
 
 # --- answering lookups -----------------------------------------------------------------------
 
-def bucketed_lists(lists: DataFrame, path: str) -> DataFrame:
-    """Store the lists bucketed and sorted by user id, and return the stored table.
+def bucketed_table(df: DataFrame, key: str, path: str) -> DataFrame:
+    """Store ``df`` bucketed and sorted by ``key`` under ``path``; return the stored table.
 
     A stream-static join re-plans its static side on every micro-batch; with
-    a sort-merge join an unbucketed side would be shuffled again each time.
-    Bucketed into as many buckets as the session's shuffle partitions, only
-    the requests of each micro-batch move.
+    a sort-merge join an unbucketed side would be recomputed and shuffled
+    again each time. Bucketed into as many buckets as the session's shuffle
+    partitions, only the micro-batch's own rows move.
     """
-    spark = lists.sparkSession
+    spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = "published_lists_" + uuid.uuid4().hex[:12]
-    (lists.select("user_id", "products").write.bucketBy(buckets, "user_id").sortBy("user_id")
-     .option("path", path).saveAsTable(name))
+    name = "static_side_" + uuid.uuid4().hex[:12]
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
     return spark.table(name)
 
 
+def bucketed_lists(lists: DataFrame, path: str) -> DataFrame:
+    """The published lists as a static join side bucketed by user id."""
+    return bucketed_table(lists.select("user_id", "products"), "user_id", path)
+
+
 def serve_lookups(requests: DataFrame, lists: DataFrame, out: str, checkpoint: str,
                   available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Answer a request stream from static published lists into an exactly-once Parquet sink."""
@@ -185,10 +189,17 @@ FROM s GROUP BY user_id, sid"""
 
 # --- product counts ------------------------------------------------------------------------
 
-def product_counts(lines: DataFrame, orders: DataFrame, out: str, checkpoint: str,
-                   available_now: bool = True, eval_set: str = "prior") -> StreamingQuery:
-    """Running per-product counts of prior-order lines and reorders as lines arrive."""
-    prior_ids = orders.where(F.col("eval_set") == eval_set).select("order_id").distinct()
+def prior_order_ids(orders: DataFrame, path: str, eval_set: str = "prior") -> DataFrame:
+    """Distinct ids of the orders labelled ``eval_set``, stored as a static side bucketed by order id."""
+    return bucketed_table(orders.where(F.col("eval_set") == eval_set).select("order_id").distinct(), "order_id", path)
+
+
+def product_counts(lines: DataFrame, prior_ids: DataFrame, out: str, checkpoint: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Running per-product counts of prior-order lines and reorders as lines arrive.
+
+    ``prior_ids`` holds the distinct prior order ids (see ``prior_order_ids``).
+    """
     counts = (lines.where(F.col("product_id").isNotNull()).join(prior_ids, "order_id")
               .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("reordered").alias("n_reordered")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -199,8 +210,8 @@ def product_counts(lines: DataFrame, orders: DataFrame, out: str, checkpoint: st
 def streaming_product_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-product prior-line and reorder counts over the order lines, computed as a stream."""
     run = new_run_dir(spark, "product-counts")
-    _run(product_counts(table_stream(spark, root, "order_product"), read_table(spark, root, "user_orders"),
-                        f"{run}/counts", f"{run}/checkpoint"))
+    prior_ids = prior_order_ids(read_table(spark, root, "user_orders"), f"{run}/prior-orders")
+    _run(product_counts(table_stream(spark, root, "order_product"), prior_ids, f"{run}/counts", f"{run}/checkpoint"))
     return latest_versions(spark, f"{run}/counts", ["product_id"], ["n_lines", "n_reordered"])
 
 

@@ -81,11 +81,11 @@ def test_product_counts_restart_counts_each_line_once(spark, small_root, tmp_pat
     def reader():
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
 
-    orders = read_table(spark, small_root, "user_orders")
+    prior_ids = jobs.prior_order_ids(read_table(spark, small_root, "user_orders"), str(tmp_path / "prior"))
     _land(spark, parts[:1], landing)
-    jobs._run(jobs.product_counts(reader(), orders, out, ck))
+    jobs._run(jobs.product_counts(reader(), prior_ids, out, ck))
     _land(spark, parts[1:], landing)
-    jobs._run(jobs.product_counts(reader(), orders, out, ck))
+    jobs._run(jobs.product_counts(reader(), prior_ids, out, ck))
     got = jobs.latest_versions(spark, out, ["product_id"], ["n_lines", "n_reordered"])
     assert_matches_sql(got, small_root, jobs.STREAMING_PRODUCT_COUNTS_SQL)
 
