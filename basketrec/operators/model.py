@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketrec.functions.columns import clip_rating, fold_of
-from basketrec.session import materialize
+from basketrec.session import materialize, store_bucketed
 
 ITEM_SHRINKAGE = 25.0
 USER_SHRINKAGE = 10.0
@@ -110,13 +110,14 @@ def fit_bias_iterative(triples: DataFrame, sweeps: int = 10, item_reg: float = I
                        user_reg: float = USER_SHRINKAGE) -> DataFrame:
     """Alternating regularized least-squares sweeps of item then user biases, from all zeros.
 
-    The residuals are stored once, and each sweep's terms are written to the
-    shared folder, which keeps the plan from growing with the number of
-    sweeps; every sweep is two grouped aggregates over the stored residuals.
+    The residuals and every sweep's user terms are stored bucketed by user
+    id, so the join with the user terms and the per-user sums run without a
+    shuffle; only the per-product partial sums move. Each sweep's terms are
+    stored, which keeps the plan from growing with the number of sweeps.
     """
     mu = triples.select(F.avg("rating")).scalar()
-    resid = materialize(triples.select("user_id", "product_id", (F.col("rating") - mu).alias("resid")),
-                        "residuals")
+    resid = store_bucketed(triples.select("user_id", "product_id", (F.col("rating") - mu).alias("resid")),
+                           "user_id", "residuals")
     users = None
     items = None
     for _ in range(sweeps):
@@ -125,9 +126,9 @@ def fit_bias_iterative(triples: DataFrame, sweeps: int = 10, item_reg: float = I
         items = materialize(with_users.groupBy("product_id").agg(
             (F.sum(F.col("resid") - F.coalesce(F.col("b_u"), F.lit(0.0)))
              / (F.count(F.lit(1)) + F.lit(item_reg))).alias("b_i")), "item-biases")
-        users = materialize(resid.join(items, "product_id").groupBy("user_id").agg(
+        users = store_bucketed(resid.join(items, "product_id").groupBy("user_id").agg(
             (F.sum(F.col("resid") - F.col("b_i")) / (F.count(F.lit(1)) + F.lit(user_reg))).alias("b_u")),
-            "user-biases")
+            "user_id", "user-biases")
     return (items.select(F.lit("product").alias("term"), F.col("product_id").alias("id"), F.col("b_i").alias("value"))
             .unionByName(users.select(F.lit("user").alias("term"), F.col("user_id").alias("id"),
                                       F.col("b_u").alias("value"))))

@@ -76,3 +76,17 @@ def materialize(df, label: str):
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def store_bucketed(df, key: str, label: str):
+    """Write ``df`` once under the shared root, bucketed and sorted by ``key``; return the stored table.
+
+    Tables bucketed on the same key into the same number of buckets (the
+    session's shuffle partitions) join and group on that key without a
+    shuffle, which repeated joins (iterations, micro-batches) exploit.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", new_run_dir(spark, label)).saveAsTable(name)
+    return spark.table(name)

@@ -14,7 +14,6 @@ tables (``trigger(availableNow=True)``) and return its final result.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketrec import schemas
 from basketrec.operators import store
 from basketrec.operators.publishing import lookup_responses
-from basketrec.session import materialize, new_run_dir, path_exists
+from basketrec.session import materialize, new_run_dir, path_exists, store_bucketed
 from basketrec.sources.tables import read_table
 
 LATE_TRAFFIC = "2 hours"
@@ -69,24 +68,14 @@ def latest_versions(spark: SparkSession, out: str, keys: list[str], columns: lis
 
 # --- answering lookups -----------------------------------------------------------------------
 
-def bucketed_table(df: DataFrame, key: str, path: str) -> DataFrame:
-    """Store ``df`` bucketed and sorted by ``key`` under ``path``; return the stored table.
+def bucketed_lists(lists: DataFrame) -> DataFrame:
+    """The published lists as a static join side bucketed by user id.
 
     A stream-static join re-plans its static side on every micro-batch; with
     a sort-merge join an unbucketed side would be recomputed and shuffled
-    again each time. Bucketed into as many buckets as the session's shuffle
-    partitions, only the micro-batch's own rows move.
+    again each time. Bucketed, only the micro-batch's own rows move.
     """
-    spark = df.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = "static_side_" + uuid.uuid4().hex[:12]
-    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
-    return spark.table(name)
-
-
-def bucketed_lists(lists: DataFrame, path: str) -> DataFrame:
-    """The published lists as a static join side bucketed by user id."""
-    return bucketed_table(lists.select("user_id", "products"), "user_id", path)
+    return store_bucketed(lists.select("user_id", "products"), "user_id", "published-lists")
 
 
 def serve_lookups(requests: DataFrame, lists: DataFrame, out: str, checkpoint: str,
@@ -104,7 +93,7 @@ def answer_lookup_stream(spark: SparkSession, root: str) -> DataFrame:
     from basketrec.plans.modelling_job import read_newest_published
 
     run = new_run_dir(spark, "lookup-stream")
-    lists = bucketed_lists(read_newest_published(spark, _publish(spark, root, factors=False)), f"{run}/lists")
+    lists = bucketed_lists(read_newest_published(spark, _publish(spark, root, factors=False)))
     _run(serve_lookups(table_stream(spark, root, "lookup_requests"), lists, f"{run}/answers", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/answers")
 
@@ -189,9 +178,10 @@ FROM s GROUP BY user_id, sid"""
 
 # --- product counts ------------------------------------------------------------------------
 
-def prior_order_ids(orders: DataFrame, path: str, eval_set: str = "prior") -> DataFrame:
+def prior_order_ids(orders: DataFrame, eval_set: str = "prior") -> DataFrame:
     """Distinct ids of the orders labelled ``eval_set``, stored as a static side bucketed by order id."""
-    return bucketed_table(orders.where(F.col("eval_set") == eval_set).select("order_id").distinct(), "order_id", path)
+    return store_bucketed(orders.where(F.col("eval_set") == eval_set).select("order_id").distinct(), "order_id",
+                          "prior-order-ids")
 
 
 def product_counts(lines: DataFrame, prior_ids: DataFrame, out: str, checkpoint: str,
@@ -210,7 +200,7 @@ def product_counts(lines: DataFrame, prior_ids: DataFrame, out: str, checkpoint:
 def streaming_product_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-product prior-line and reorder counts over the order lines, computed as a stream."""
     run = new_run_dir(spark, "product-counts")
-    prior_ids = prior_order_ids(read_table(spark, root, "user_orders"), f"{run}/prior-orders")
+    prior_ids = prior_order_ids(read_table(spark, root, "user_orders"))
     _run(product_counts(table_stream(spark, root, "order_product"), prior_ids, f"{run}/counts", f"{run}/checkpoint"))
     return latest_versions(spark, f"{run}/counts", ["product_id"], ["n_lines", "n_reordered"])
 

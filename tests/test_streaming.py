@@ -81,7 +81,7 @@ def test_product_counts_restart_counts_each_line_once(spark, small_root, tmp_pat
     def reader():
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
 
-    prior_ids = jobs.prior_order_ids(read_table(spark, small_root, "user_orders"), str(tmp_path / "prior"))
+    prior_ids = jobs.prior_order_ids(read_table(spark, small_root, "user_orders"))
     _land(spark, parts[:1], landing)
     jobs._run(jobs.product_counts(reader(), prior_ids, out, ck))
     _land(spark, parts[1:], landing)
