@@ -88,5 +88,7 @@ def store_bucketed(df, key: str, label: str):
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
-    df.write.bucketBy(buckets, key).sortBy(key).option("path", new_run_dir(spark, label)).saveAsTable(name)
+    # Hash-partitioned like the buckets first, so each task writes one bucket file, not one per bucket.
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+     .option("path", new_run_dir(spark, label)).saveAsTable(name))
     return spark.table(name)
