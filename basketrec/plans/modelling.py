@@ -192,7 +192,8 @@ def top_k_per_user(spark: SparkSession, root: str) -> DataFrame:
     return ranking.top_k_per_user(score_candidates_anchor(spark, root), ranking.TOP_K)
 
 
-def _publish(spark: SparkSession, root: str, factors: bool, anchor_user: int | None = ANCHOR) -> str:
+def recommend_and_publish(spark: SparkSession, root: str, factors: bool,
+                          anchor_user: int | None = ANCHOR) -> str:
     """Run the feature job and the modelling job into fresh folders; return the output root."""
     run = new_run_dir(spark, "recommend")
     store, out = f"{run}/features", f"{run}/published"
@@ -206,12 +207,12 @@ RECOMMEND_TOP3_BIAS_ONLY_SQL = bias_sql("SELECT * FROM lists")
 
 def recommend_top3_bias_only(spark: SparkSession, root: str) -> DataFrame:
     """The modelling job with the factor part off: lists follow exactly from the bias terms."""
-    return read_newest_published(spark, _publish(spark, root, factors=False))
+    return read_newest_published(spark, recommend_and_publish(spark, root, factors=False))
 
 
 def recommend_top3(spark: SparkSession, root: str) -> DataFrame:
     """The whole modelling job: newest snapshot, biased factor model, anchor-user scores, top three."""
-    return read_newest_published(spark, _publish(spark, root, factors=True))
+    return read_newest_published(spark, recommend_and_publish(spark, root, factors=True))
 
 
 def recommend_top3_own_user(spark: SparkSession, root: str) -> DataFrame:

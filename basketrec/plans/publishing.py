@@ -155,9 +155,9 @@ FROM lookup_requests r LEFT JOIN lists l ON l.user_id = r.user_id""")
 
 def lookup_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged request from the newest published lists, as the service's response."""
-    from basketrec.plans.modelling import _publish
+    from basketrec.plans.modelling import recommend_and_publish
 
-    lists = read_newest_published(spark, _publish(spark, root, factors=False))
+    lists = read_newest_published(spark, recommend_and_publish(spark, root, factors=False))
     return pub.lookup_responses(read_table(spark, root, "lookup_requests"), lists)
 
 

@@ -89,11 +89,11 @@ def serve_lookups(requests: DataFrame, lists: DataFrame, out: str, checkpoint: s
 
 def answer_lookup_stream(spark: SparkSession, root: str) -> DataFrame:
     """Serve the whole request log as a stream from the newest published bias-only lists."""
-    from basketrec.plans.modelling import _publish
+    from basketrec.plans.modelling import recommend_and_publish
     from basketrec.plans.modelling_job import read_newest_published
 
     run = new_run_dir(spark, "lookup-stream")
-    lists = bucketed_lists(read_newest_published(spark, _publish(spark, root, factors=False)))
+    lists = bucketed_lists(read_newest_published(spark, recommend_and_publish(spark, root, factors=False)))
     _run(serve_lookups(table_stream(spark, root, "lookup_requests"), lists, f"{run}/answers", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/answers")
 

@@ -49,10 +49,10 @@ def _land(spark, paths, landing):
 
 
 def test_lookup_stream_restart_answers_each_row_once(spark, odd_root, tmp_path):
-    from basketrec.plans.modelling import _publish
+    from basketrec.plans.modelling import recommend_and_publish
     from basketrec.plans.modelling_job import read_newest_published
 
-    lists = read_newest_published(spark, _publish(spark, odd_root, factors=False))
+    lists = read_newest_published(spark, recommend_and_publish(spark, odd_root, factors=False))
     parts = _split_into_arrivals(spark, odd_root, "lookup_requests", str(tmp_path / "parts"), 4, ["received_at"])
     landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
     _land(spark, parts[:2], landing)
