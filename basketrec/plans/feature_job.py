@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketrec.operators import history as ops
 from basketrec.operators import store
@@ -19,12 +20,28 @@ from basketrec.sources.tables import FEATURE_JOB_TABLES, read_table
 
 
 def run_feature_job(spark: SparkSession, source_root: str, store_root: str,
-                    run_ts: dt.datetime | None = None) -> str:
-    """Build the feature table from ``source_root`` and store it; return the snapshot folder name."""
+                    run_ts: dt.datetime | None = None, arrivals_root: str | None = None) -> str:
+    """Build the feature table from ``source_root`` and store it; return the snapshot folder name.
+
+    With ``arrivals_root``, the new snapshot's objects (part files and
+    marker) are appended there as a listing file once the snapshot is
+    committed: the feed that the refresh stream reads as object arrivals.
+    """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     tables = {name: read_table(spark, source_root, name) for name in FEATURE_JOB_TABLES}
     feats = ops.build_features(tables["user_orders"], tables["order_product"])
-    return write_features_csv(feats, store_root, run_ts)
+    folder = write_features_csv(feats, store_root, run_ts)
+    if arrivals_root is not None:
+        announce_snapshot(spark, store_root, folder, arrivals_root)
+    return folder
+
+
+def announce_snapshot(spark: SparkSession, store_root: str, folder: str, arrivals_root: str) -> None:
+    """Append the listing of one snapshot folder (keys relative to the store) to the arrivals feed."""
+    listing = list_objects(spark, f"{store_root.rstrip('/')}/{folder}").select(
+        F.concat(F.lit(folder + "/"), F.col("object_key")).alias("object_key"), "size_bytes", "last_modified",
+        F.lit(None).cast("string").alias("etag"), F.lit(None).cast("string").alias("storage_class"))
+    listing.coalesce(1).write.mode("append").parquet(arrivals_root)
 
 
 def newest_complete_folder(spark: SparkSession, store_root: str) -> tuple[str, list[str]]:

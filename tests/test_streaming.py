@@ -138,7 +138,6 @@ def test_sessions_merge_at_thirty_minutes_and_split_after(spark, tmp_path):
 
 def test_refresh_publishes_newest_snapshot_and_restart_does_nothing(spark, small_root, tmp_path):
     from basketrec.plans.feature_job import run_feature_job
-    from basketrec.sources.feature_store import list_objects
 
     store_root, out = str(tmp_path / "store"), str(tmp_path / "published")
     arrivals, state, ck = str(tmp_path / "arrivals"), str(tmp_path / "state"), str(tmp_path / "ck")
@@ -149,20 +148,13 @@ def test_refresh_publishes_newest_snapshot_and_restart_does_nothing(spark, small
         calls.append(folder)
         refresh(folder, completed_at)
 
-    def arrive():
-        listing = list_objects(spark, store_root)
-        listing.withColumn("etag", F.lit("0" * 32)).withColumn("storage_class", F.lit("STANDARD")) \
-            .coalesce(1).write.mode("append").parquet(arrivals)
-
     def run():
         stream = spark.readStream.schema(spark.read.parquet(arrivals).schema).parquet(arrivals)
         jobs._run(jobs.refresh_on_arrivals(stream, state, ck, counting))
 
-    run_feature_job(spark, small_root, store_root, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
-    arrive()
+    run_feature_job(spark, small_root, store_root, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), arrivals)
     run()
-    run_feature_job(spark, small_root, store_root, dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc))
-    arrive()
+    run_feature_job(spark, small_root, store_root, dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc), arrivals)
     run()
     assert calls == ["2026-01-01-00-00-00", "2026-01-02-00-00-00"]
     run()
