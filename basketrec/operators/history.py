@@ -4,10 +4,12 @@ Shuffle plan of the feature table at scale:
 
 1. ``prior_order_lines``: prior orders left-join order lines on ``order_id``
    (both sides hash-partitioned on the order key; the catalog is not touched).
-2. ``pair_summary``: one exchange of the lines on ``(user_id, product_id)``
-   feeds both the purchase-rank window and the per-pair aggregate, which then
-   runs on the same partitioning with no further exchange. Keying on the pair,
-   not the user, keeps one heavy user from landing in a single task.
+2. ``order_counts``: the lines are aggregated by (user, product, order
+   number) first, so copies collapse map-side; the purchase-rank window then
+   runs over each pair's distinct order numbers, and ``pair_summary``
+   aggregates on the same partitioning. Keying on the pair, not the user,
+   keeps one heavy user from landing in a single task, and the collapse keeps
+   a large group of identical lines from doing so.
 3. User and product statistics are re-aggregations of the pair summary, each
    with a map-side partial aggregate, so the skewed product (about a tenth of
    all lines) reaches its reducer as one row per map task.
@@ -67,15 +69,41 @@ def user_order_stats(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_counts(lines: DataFrame) -> DataFrame:
+    """Per (user, product, order number) of the prior lines: copies and additive sums, NULL product included.
+
+    Identical lines share all three keys, so the map-side partial aggregate
+    collapses a group of copies in every task, however large the group is.
+    ``before`` is the number of the pair's rows with a smaller order number,
+    a running sum over the pair's distinct order numbers only.
+    """
+    per_order = lines.groupBy("user_id", "product_id", "order_number").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.count("product_id").alias("c_product"),
+        F.sum("reordered").alias("s_reordered"),
+        F.sum("add_to_cart_order").alias("s_add_to_cart"),
+        F.count("add_to_cart_order").alias("n_add_to_cart"))
+    earlier = (Window.partitionBy("user_id", "product_id").orderBy("order_number")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return per_order.withColumn("before", F.coalesce(F.sum("c").over(earlier), F.lit(0)))
+
+
 def purchase_sequence(lines: DataFrame) -> DataFrame:
     """Rank each prior line within its (user, product) by order number.
 
     ``product_seq_time`` is SQL ``rank``: equal order numbers share a rank and
     leave a gap (1, 1, 2 rank 1, 1, 3). NULL products of a user form one group.
+    The ranks are computed on the collapsed order counts and joined back to
+    the lines on a NULL-safe key, so a large group of copies is never ranked
+    in one task; a hot key of that join is split by adaptive execution.
     """
-    w = Window.partitionBy("user_id", "product_id").orderBy("order_number")
-    return lines.select("user_id", "order_id", "order_number", "product_id", "reordered",
-                        F.rank().over(w).cast("int").alias("product_seq_time"))
+    ranks = order_counts(lines).select(F.col("user_id").alias("r_user"), F.col("product_id").alias("r_product"),
+                                       F.col("order_number").alias("r_number"),
+                                       (F.col("before") + 1).cast("int").alias("product_seq_time"))
+    on = ((F.col("user_id") == F.col("r_user")) & F.col("product_id").eqNullSafe(F.col("r_product"))
+          & (F.col("order_number") == F.col("r_number")))
+    return lines.join(ranks, on).select("user_id", "order_id", "order_number", "product_id", "reordered",
+                                        "product_seq_time")
 
 
 def pair_summary(lines: DataFrame) -> DataFrame:
@@ -83,22 +111,22 @@ def pair_summary(lines: DataFrame) -> DataFrame:
 
     Carries every additive quantity the user, pair and product statistics
     need, plus how many of the pair's rows rank first and second by order
-    number, so the later groupings never revisit the lines.
+    number, so the later groupings never revisit the lines. It is built from
+    ``order_counts``, so copies are collapsed before any shuffle.
     """
-    w = Window.partitionBy("user_id", "product_id").orderBy("order_number")
-    ranked = lines.select("user_id", "product_id", "order_number", "add_to_cart_order", "reordered",
-                          F.rank().over(w).alias("seq"), F.dense_rank().over(w).alias("order_seq"))
-    return ranked.groupBy("user_id", "product_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("product_id").alias("n_product_rows"),
-        F.sum("reordered").alias("sum_reordered"),
+    counts = order_counts(lines)
+    return counts.groupBy("user_id", "product_id").agg(
+        F.sum("c").alias("n_rows"),
+        F.sum("c_product").alias("n_product_rows"),
+        F.sum("s_reordered").alias("sum_reordered"),
         F.min("order_number").alias("min_order_number"),
         F.max("order_number").alias("max_order_number"),
-        F.sum("add_to_cart_order").alias("sum_add_to_cart"),
-        F.count("add_to_cart_order").alias("n_add_to_cart"),
-        F.count_if(F.col("seq") == 1).alias("n_seq_1"),
-        F.count_if(F.col("seq") == 2).alias("n_seq_2"),
-        F.max("order_seq").alias("n_order_numbers"),
+        F.sum("s_add_to_cart").alias("sum_add_to_cart"),
+        F.sum("n_add_to_cart").alias("n_add_to_cart"),
+        # Rows ranked first: those with no earlier row; ranked second: those with exactly one.
+        F.coalesce(F.sum(F.when(F.col("before") == 0, F.col("c"))), F.lit(0)).alias("n_seq_1"),
+        F.coalesce(F.sum(F.when(F.col("before") == 1, F.col("c"))), F.lit(0)).alias("n_seq_2"),
+        F.count(F.lit(1)).alias("n_order_numbers"),
     )
 
 
