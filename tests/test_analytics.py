@@ -76,3 +76,21 @@ def test_name_normalization_ignores_case_and_spacing(spark):
                                "name string")
     got = [r[0] for r in df.select(normalized_name(F.col("name"))).collect()]
     assert got == ["café au lait", "café au lait", "café au lait", None]
+
+
+def test_quarantine_of_a_large_group_of_copies(spark):
+    """Made-up lines: 1000 copies of one line spread over partitions, plus one distinct line and NULLs."""
+    from basketrec import schemas
+    from basketrec.operators import quality
+
+    rows = [(1, 10, None, 0)] * 1000 + [(1, 11, 2, 1), (2, None, 1, 0), (3, 10, 1, 0)]
+    lines = spark.createDataFrame(rows, schemas.ORDER_PRODUCT).repartition(5)
+    orders = spark.createDataFrame([(1, 1, "prior", 1, 0, 0, None), (2, 1, "prior", 2, 0, 0, 1.0)],
+                                   schemas.USER_ORDERS)
+    products = spark.createDataFrame([(10, "a", None, None), (11, "b", None, None)], schemas.PRODUCTS)
+    accepted, quarantined = quality.quarantine_order_lines(lines, orders, products)
+    assert sorted(tuple(r) for r in accepted.collect()) == [(1, 10, None, 0), (1, 11, 2, 1)]
+    reasons = {}
+    for r in quarantined.collect():
+        reasons[r["reason"]] = reasons.get(r["reason"], 0) + 1
+    assert reasons == {"duplicate": 999, "null_product": 1, "unknown_order": 1}
