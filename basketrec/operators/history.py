@@ -210,6 +210,25 @@ def days_since_last_purchase(orders: DataFrame, pairs: DataFrame) -> DataFrame:
                          days.alias("days_since_last_purchase"))
 
 
+def basket_position_drift(lines: DataFrame) -> DataFrame:
+    """Per (user, product) bought in two or more prior orders: basket position at the first and last one.
+
+    A position is the mean add-to-cart position of the product's lines in an
+    order; first and last are taken over the orders whose position is known.
+    Drift is last minus first, negative when the product moves to the front
+    of the basket, as habitual items do.
+    """
+    counts = order_counts(lines).where(F.col("product_id").isNotNull())
+    position = F.try_divide(F.col("s_add_to_cart").cast("double"), F.col("n_add_to_cart"))
+    known = F.when(position.isNotNull(), F.col("order_number"))
+    per_pair = counts.groupBy("user_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.min_by(position, known).alias("first_position"),
+        F.max_by(position, known).alias("last_position"))
+    return (per_pair.where(F.col("n_orders") >= 2)
+            .withColumn("drift", F.col("last_position") - F.col("first_position")))
+
+
 def user_reorder_ratio_excluding_first(lines: DataFrame) -> DataFrame:
     """Reorder ratio over real lines after the first order only; NULL when the user has none."""
     counted = (F.col("order_number") > 1) & F.col("product_id").isNotNull()

@@ -113,6 +113,22 @@ def days_since_last_purchase(spark: SparkSession, root: str) -> DataFrame:
     return ops.days_since_last_purchase(orders, pairs)
 
 
+BASKET_POSITION_DRIFT_SQL = sql.with_ctes([sql.PRIOR_LINES], """
+, per_order AS (SELECT user_id, product_id, order_number, avg(add_to_cart_order) AS position
+                FROM prior_lines WHERE product_id IS NOT NULL GROUP BY user_id, product_id, order_number)
+SELECT user_id, product_id, CAST(count(*) AS BIGINT) AS n_orders,
+       arg_min(position, order_number) FILTER (WHERE position IS NOT NULL) AS first_position,
+       arg_max(position, order_number) FILTER (WHERE position IS NOT NULL) AS last_position,
+       arg_max(position, order_number) FILTER (WHERE position IS NOT NULL)
+       - arg_min(position, order_number) FILTER (WHERE position IS NOT NULL) AS drift
+FROM per_order GROUP BY user_id, product_id HAVING count(*) >= 2""")
+
+
+def basket_position_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How a repeatedly bought product's basket position moves from its first to its last prior order."""
+    return ops.basket_position_drift(_lines(spark, root))
+
+
 USER_PRODUCT_STATS_SQL = sql.with_ctes([sql.PRIOR_LINES, sql.USER_PRODUCT_STATS], "SELECT * FROM user_product_stats")
 
 

@@ -162,3 +162,10 @@ def test_number_in_order_is_one_to_n(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("x")).repartition(7)
     got = sorted((r["position"], r["x"]) for r in number_in_order(df, [F.col("x").desc()]).collect())
     assert got == [(i + 1, 999 - i) for i in range(1000)]
+
+
+def test_basket_position_drift_of_the_golden_history(tables):
+    orders, lines = tables
+    got = {(r["user_id"], r["product_id"]): (r["n_orders"], r["first_position"], r["last_position"], r["drift"])
+           for r in ops.basket_position_drift(ops.prior_order_lines(orders, lines)).collect()}
+    assert got == {(1, 10): (3, 1.0, 2.0, 1.0), (1, 20): (2, 2.0, 1.0, -1.0), (2, 10): (2, 1.0, 1.0, 0.0)}

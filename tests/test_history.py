@@ -16,6 +16,7 @@ CASES = [
     (h.user_product_stats, h.USER_PRODUCT_STATS_SQL),
     (h.user_product_reorder_share, h.USER_PRODUCT_REORDER_SHARE_SQL),
     (h.days_since_last_purchase, h.DAYS_SINCE_LAST_PURCHASE_SQL),
+    (h.basket_position_drift, h.BASKET_POSITION_DRIFT_SQL),
     (h.purchase_sequence, h.PURCHASE_SEQUENCE_SQL),
     (h.product_stats, h.PRODUCT_STATS_SQL),
     (h.user_features, h.USER_FEATURES_SQL),
