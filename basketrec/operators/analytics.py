@@ -115,3 +115,19 @@ def similar_name_products(products: DataFrame) -> DataFrame:
     return (named.where(F.col("name_norm").isNotNull()).groupBy("name_norm")
             .agg(F.array_sort(F.collect_list("product_id")).alias("product_ids"), F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= 2))
+
+
+def department_share_by_user(pairs: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per user and department (NULL for products without one): prior lines and their share of the user's lines.
+
+    Starts from the per-pair summary (lines already summed per user and
+    product); the per-user total is a window over at most one row per
+    department of that user.
+    """
+    per_dept = (pairs.where(F.col("product_id").isNotNull())
+                .join(products.select("product_id", "department_id"), "product_id", "left")
+                .groupBy("user_id", "department_id").agg(F.sum("n_product_rows").alias("n_lines")))
+    user_total = F.sum("n_lines").over(Window.partitionBy("user_id"))
+    return (per_dept.join(departments.select("department_id", "department"), "department_id", "left")
+            .select("user_id", "department_id", "department", "n_lines",
+                    (F.col("n_lines") / user_total).alias("share")))

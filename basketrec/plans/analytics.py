@@ -209,3 +209,19 @@ def lookup_request_validation(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.parquet(f"{out}/checked")
     stored.where(stored["status"] != quality.KNOWN_USER).write.parquet(f"{out}/quarantine")
     return stored
+
+
+DEPARTMENT_SHARE_BY_USER_SQL = sql.with_ctes([sql.PRIOR_LINES], """
+, per_dept AS (SELECT l.user_id, p.department_id, count(*) AS n
+               FROM prior_lines l LEFT JOIN products p ON p.product_id = l.product_id
+               WHERE l.product_id IS NOT NULL GROUP BY l.user_id, p.department_id)
+SELECT x.user_id, x.department_id, d.department, CAST(x.n AS BIGINT) AS n_lines,
+       x.n / sum(x.n) OVER (PARTITION BY x.user_id) AS share
+FROM per_dept x LEFT JOIN departments d ON d.department_id = x.department_id""")
+
+
+def department_share_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's prior lines per department and their share of the user's lines."""
+    pairs = history.pair_summary(_lines(spark, root))
+    return ops.department_share_by_user(pairs, read_table(spark, root, "products"),
+                                        read_table(spark, root, "departments"))

@@ -20,6 +20,7 @@ CASES = [
     (a.order_history_checks, a.ORDER_HISTORY_CHECKS_SQL),
     (a.order_line_quarantine, a.ORDER_LINE_QUARANTINE_SQL),
     (a.lookup_request_validation, a.LOOKUP_REQUEST_VALIDATION_SQL),
+    (a.department_share_by_user, a.DEPARTMENT_SHARE_BY_USER_SQL),
 ]
 
 
