@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +59,40 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:16]}"
 
 
+# What this process has stored for each application: folders and catalog tables of intermediate results.
+_stored_folders: dict[str, list[str]] = defaultdict(list)
+_stored_tables: dict[str, list[str]] = defaultdict(list)
+
+
+def drop_intermediates(spark: SparkSession) -> None:
+    """Remove the intermediate tables that jobs of this process have stored, files and catalog entries alike.
+
+    Results returned by the jobs read those tables lazily, so call this only
+    once the results have been written or collected. Published snapshots and
+    stream checkpoints are no intermediates and stay.
+    """
+    app = spark.sparkContext.applicationId
+    for name in _stored_tables.pop(app, []):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    for path in _stored_folders.pop(app, []):
+        _remove(spark, path)
+
+
+def discard(df) -> None:
+    """Remove one table stored by ``materialize`` as soon as nothing reads it any more."""
+    spark = df.sparkSession
+    kept = _stored_folders[spark.sparkContext.applicationId]
+    path = getattr(df, "_stored_at", None)
+    if path in kept:
+        kept.remove(path)
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
@@ -74,8 +109,11 @@ def materialize(df, label: str):
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
+    _stored_folders[spark.sparkContext.applicationId].append(path)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored._stored_at = path
+    return stored
 
 
 def store_bucketed(df, key: str, label: str):
@@ -88,7 +126,9 @@ def store_bucketed(df, key: str, label: str):
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    path = new_run_dir(spark, label)
+    _stored_folders[spark.sparkContext.applicationId].append(path)
+    _stored_tables[spark.sparkContext.applicationId].append(name)
     # Hash-partitioned like the buckets first, so each task writes one bucket file, not one per bucket.
-    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-     .option("path", new_run_dir(spark, label)).saveAsTable(name))
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
     return spark.table(name)
