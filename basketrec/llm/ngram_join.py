@@ -45,7 +45,7 @@ BLOCKS = 32
 LANES = 126  # 7 bits each, 7 in a long
 # Rows of one block value or one compared document that a single task takes at most.
 SLICE_ROWS = 2000
-GROUP_SLICE = 200
+GROUP_SLICE = 500
 
 # Shingles in this many documents are frequent if each stretch that counts has at least a few of them.
 FREQUENT, SEVERAL, STRETCH = 50, 4, 4_000_000
@@ -80,8 +80,8 @@ def frequent_shingles(documents: DataFrame) -> np.ndarray:
     """
     counts = documents.select("text").mapInArrow(_frequent, "shingle long, documents long")
     rows = (counts.groupBy("shingle").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= FREQUENT)
-            .orderBy(F.desc("documents"), "shingle").limit(MOST_FREQUENT).select("shingle").toPandas())
-    return np.sort(rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+            .orderBy(F.desc("documents"), "shingle").limit(MOST_FREQUENT).select("shingle").toArrow())
+    return np.sort(rows["shingle"].to_numpy().view(np.uint64))
 
 
 def _levels(n: int) -> list[int]:
@@ -94,19 +94,24 @@ def _levels(n: int) -> list[int]:
 
 
 def _band(shingles: np.ndarray, level: int, blocks: int, family: int) -> dict:
-    """Filled blocks as 64-bit values with their place mixed in, and the first 126 as lanes of 7 bits."""
-    width = level or 5
-    place = (shingles * np.uint64(0x9FB21C651E98DF25)) >> np.uint64(64 - width)
-    near = place < LANES
-    sums = np.zeros(LANES, np.uint64)
-    np.bitwise_xor.at(sums, place[near].astype(np.int64), shingles[near])
+    """Filled blocks as 64-bit values with their place mixed in, and 126 lanes of 7 bits from at least 128 blocks."""
+    spread = shingles * np.uint64(0x9FB21C651E98DF25)
+
+    def sums(width: int, kept: int) -> np.ndarray:
+        place = spread >> np.uint64(64 - width)
+        near = place < kept
+        total = np.zeros(kept, np.uint64)
+        np.bitwise_xor.at(total, place[near].astype(np.int64), shingles[near])
+        return total
+
+    values = shingles
     if level:
-        filled = np.flatnonzero(sums[:blocks])
-        values = sums[filled] + filled.astype(np.uint64)
-    else:
-        values = shingles
+        filled = np.flatnonzero(values := sums(level, blocks))
+        values = values[filled] + filled.astype(np.uint64)
+    width = max(level, 7)
+    lanes = (sums(width, LANES) >> np.uint64(57)).reshape(-1, 7) << _PLACES
     return {"width": 1 << width, "blocks": mix(values + np.uint64((2 * level + family) << 40)).view(np.int64),
-            "lanes": ((sums >> np.uint64(57)).reshape(-1, 7) << _PLACES).sum(axis=1, dtype=np.uint64).view(np.int64)}
+            "lanes": lanes.sum(axis=1, dtype=np.uint64).view(np.int64)}
 
 
 def _without(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -153,7 +158,7 @@ def _may_link(x: str, y: str) -> Column:
 
     Linked sets differ in at most ``limit`` shingles and so in as many blocks.
     Where only the first of many more blocks are kept, these hold their share
-    of the differing ones, plus six standard deviations at most.
+    of the differing ones, plus five standard deviations at most.
     """
     different = F.lit(0)
     for i in range(LANES // 7):
@@ -163,10 +168,21 @@ def _may_link(x: str, y: str) -> Column:
         different = different + F.bit_count(marked.bitwiseAND(F.lit(0x0080808080808080)))
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
     limit = (n + m) / 7
-    share = LANES * (1 - F.exp(-limit / F.col(f"{x}.width"))) + 6 * (LANES / 4) ** 0.5
+    kept = F.exp(-limit / F.col(f"{x}.width"))
+    share = LANES * (1 - kept) + 5 * F.sqrt(LANES * kept * (1 - kept))
     return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (different <= F.least(limit, share))
 
 
+def _first_shared() -> Column:
+    """Whether a joined row is for the first block that both sketches have, so that each pair comes once.
+
+    The higher-order function also keeps the join out of whole-stage code
+    generation, whose single method would be too long for the JVM to compile.
+    """
+    both = F.filter("x.codes", lambda code: F.array_contains("y.codes", code))
+    return F.try_element_at(both, F.lit(1)) == F.col("x.block").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by (left, slice, kind): the left document itself, then those to compare with it."""
     left_id, left = None, np.zeros(0, np.uint64)
@@ -216,8 +232,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                                                   F.first("n_own").alias("n_own"), F.first("bands").alias("bands")),
                            "distinct-sets")
     texts = documents.join(distinct.select("doc_id"), "doc_id", "left_semi")
-    blocks = (distinct.select("doc_id", "n", "n_own", F.explode("bands").alias("band"))
-              .select("doc_id", "n", "n_own", "band.width", "band.lanes", F.explode("band.blocks").alias("block")))
+    bands = distinct.select("doc_id", "n", "n_own", F.posexplode("bands").alias("band", "sketch"))
+    blocks = bands.select("doc_id", "n_own", "band", F.explode("sketch.blocks").alias("block"))
     shared = materialize(blocks.groupBy("block").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("block"),
                          "shared-blocks")
     members = materialize(blocks.join(shared, "block"), "block-members")
@@ -234,14 +250,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     apart = materialize(placed.groupBy("block").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
                                                     F.ceil(F.count(F.lit(1)) / GROUP_SLICE).alias("slices"))
                         .where("low < high").select("block", "slices"), "open-blocks")
-    rest = materialize(placed.join(apart, "block")
-                       .select("block", "slices", "doc_id", "n", "width", "lanes", "component_id"), "open-members")
+    codes = F.transform("sketch.blocks", lambda block: block.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    sketched = bands.select("doc_id", "band", "n", "sketch.width", "sketch.lanes", codes.alias("codes"))
+    rest = materialize(placed.join(apart, "block").select("block", "slices", "doc_id", "band", "component_id")
+                       .join(sketched, ["doc_id", "band"]), "open-members")
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     x = rest.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices")).repartition(tasks, "block", "slice").alias("x")
     y = (rest.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
          .repartition(tasks, "block", "slice").alias("y"))
     pairs = (x.join(y, (F.col("x.block") == F.col("y.block")) & (F.col("x.slice") == F.col("y.slice"))
-                    & (F.col("x.component_id") < F.col("y.component_id")) & _may_link("x", "y"))
+                    & (F.col("x.component_id") < F.col("y.component_id")) & _may_link("x", "y")
+                    & _first_shared())
              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
     more = materialize(verified(materialize(pairs.join(links, ["a", "b"], "left_anti"), "pairs"), texts), "links")
     components = materialize(connected_components(links.unionByName(more), "a", "b"), "components")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -97,26 +98,32 @@ def fit_quality_model(documents: DataFrame, ratings: DataFrame, epochs: int = 12
     rated = ratings.select("doc_id", F.col("grade").cast("int")).where("doc_id IS NOT NULL AND grade IS NOT NULL")
     chosen = rated.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(TRAINING_DOCUMENTS)
     texts = documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-    rows = texts.select("grade", "text").mapInArrow(_training_rows, "grade int, buckets array<int>, values array<float>").toPandas()
+    rows = texts.select("grade", "text").mapInArrow(_training_rows, "grade int, buckets array<int>, values array<float>").toArrow()
     weights = np.zeros(WORD_BUCKETS + PAIR_BUCKETS)
-    if rows["grade"].nunique() < 2:
+    grades = rows["grade"].to_numpy()
+    if len(np.unique(grades)) < 2:
         return QualityModel(weights, np.array([-50.0]))
 
-    grades = rows["grade"].to_numpy()
+    lengths = pc.list_value_length(rows["buckets"]).to_numpy()
+    all_buckets, all_values = (pc.list_flatten(rows[name]).to_numpy() for name in ("buckets", "values"))
+    del rows
+    common = np.bincount(all_buckets, minlength=len(weights))[all_buckets] >= LEAST_DOCUMENTS
+    lengths = np.add.reduceat(np.append(common, False).astype(np.int64), np.cumsum(lengths) - lengths) * (lengths > 0)
+    all_buckets, all_values, ends = all_buckets[common], all_values[common], np.cumsum(lengths)
     top = int(grades.max())
     at_least = (grades[:, None] >= np.arange(1, top + 1)).astype(float)
     shares = np.clip(at_least.mean(axis=0), 1e-4, 1 - 1e-4)
     thresholds = -np.log(shares / (1 - shares))
-    common = np.bincount(np.concatenate(list(rows["buckets"])), minlength=len(weights)) >= LEAST_DOCUMENTS
     squares, threshold_squares = np.full(len(weights), 1e-3), np.full(top, 1e-3)
     # Rows are put in a defined order, so that reruns give the same model.
-    order = np.lexsort(([int(b.sum()) for b in rows["buckets"]], [len(b) for b in rows["buckets"]], grades))
+    sums = np.bincount(np.repeat(np.arange(len(grades)), lengths), weights=all_buckets, minlength=len(grades))
+    order = np.lexsort((sums, lengths, grades))
     draw = np.random.default_rng(seed)
     for _ in range(epochs):
         for batch in np.array_split(draw.permutation(order), max(1, len(order) // 64)):
-            buckets = np.concatenate([rows["buckets"].iloc[i] for i in batch])
-            values = np.concatenate([rows["values"].iloc[i] for i in batch]) * common[buckets]
-            owner = np.repeat(np.arange(len(batch)), [len(rows["buckets"].iloc[i]) for i in batch])
+            places = np.concatenate([np.arange(ends[i] - lengths[i], ends[i]) for i in batch])
+            buckets, values = all_buckets[places], all_values[places]
+            owner = np.repeat(np.arange(len(batch)), lengths[batch])
             scores = np.bincount(owner, weights=weights[buckets] * values, minlength=len(batch))
             error = QualityModel(weights, thresholds).tails(scores) - at_least[batch]
             used, place = np.unique(buckets, return_inverse=True)
