@@ -90,4 +90,4 @@ def normalized_name(name: Column) -> Column:
     """Name for matching: Unicode NFC, outer white space removed, inner runs one blank, lower case."""
     from basketrec.functions.text import nfc
 
-    return F.lower(F.trim(F.regexp_replace(nfc(name), r"\s+", " ")))
+    return F.lower(F.trim(F.regexp_replace(nfc(name), r"(?U)\s+", " ")))

@@ -29,6 +29,8 @@ def run_feature_job(spark: SparkSession, source_root: str, store_root: str,
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     tables = {name: read_table(spark, source_root, name) for name in FEATURE_JOB_TABLES}
+    for name in ("departments", "aisles", "products"):  # small; a wrong type in them fails here
+        tables[name].write.format("noop").mode("overwrite").save()
     feats = ops.build_features(tables["user_orders"], tables["order_product"])
     folder = write_features_csv(feats, store_root, run_ts)
     if arrivals_root is not None:

@@ -17,7 +17,7 @@ from basketrec.operators import ranking
 from basketrec.operators.ratings import rating_triples
 from basketrec.plans.feature_job import read_snapshot
 from basketrec.schemas import MODELLING_COLUMNS
-from basketrec.session import materialize
+from basketrec.session import materialize, path_exists
 from basketrec.sources.published import RESULT_PREFIX, read_lists_document, write_lists_document
 
 
@@ -66,15 +66,19 @@ def run_modelling_job(spark: SparkSession, store_root: str, out_root: str, run_t
 
 
 def newest_published(spark: SparkSession, out_root: str) -> str:
-    """Path of the newest published document under ``out_root`` (names carry the publish time)."""
+    """Path of the newest finished publication under ``out_root`` (names carry the publish time).
+
+    A publication without its completion marker is still being written, or failed.
+    """
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(out_root)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [s.getPath().getName() for s in fs.listStatus(base)]
     names = sorted(n for n in names if n.startswith(RESULT_PREFIX) and n.endswith(".json"))
-    if not names:
-        raise FileNotFoundError(f"no published recommendations under {out_root}")
-    return f"{out_root.rstrip('/')}/{names[-1]}"
+    for name in reversed(names):
+        if path_exists(spark, f"{out_root.rstrip('/')}/{name}/_SUCCESS"):
+            return f"{out_root.rstrip('/')}/{name}"
+    raise FileNotFoundError(f"no published recommendations under {out_root}")
 
 
 def read_newest_published(spark: SparkSession, out_root: str) -> DataFrame:

@@ -20,7 +20,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table, stored as ``<root>/<name>.parquet``, with its declared schema."""
+    """Read one source table, stored as ``<root>/<name>.parquet``, with its declared schema.
+
+    A declared column that the stored table lacks is an error; it would read as NULL otherwise.
+    """
+    missing = set(schemas.SOURCE_TABLES[name].names) - set(spark.read.parquet(table_path(root, name)).columns)
+    if missing:
+        raise ValueError(f"{name} lacks the columns {sorted(missing)}")
     return spark.read.schema(schemas.SOURCE_TABLES[name]).parquet(table_path(root, name))
 
 

@@ -23,8 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from basketrec import schemas
 from basketrec.operators import store
 from basketrec.operators.publishing import lookup_responses
-from basketrec.session import materialize, new_run_dir, path_exists, store_bucketed
-from basketrec.sources.tables import read_table
+from basketrec.session import is_folder, materialize, new_run_dir, path_exists, store_bucketed
+from basketrec.sources.tables import read_table, table_path
 
 LATE_TRAFFIC = "2 hours"
 TRAFFIC_WINDOW = "1 hour"
@@ -34,12 +34,18 @@ SESSION_LATENESS = "48 hours"
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a table arriving in ``folder`` (only ``<name>.parquet`` if named)."""
+    """Stream the Parquet files that arrive in ``folder``, or those of its table ``name`` if given.
+
+    A table is a folder ``<name>.parquet`` of part files, or one file of that
+    name; a file can only be streamed through its parent folder.
+    """
     schema = schemas.SOURCE_TABLES[name] if name in schemas.SOURCE_TABLES else None
     reader = spark.readStream
     if schema is not None:
         reader = reader.schema(schema)
-    if name is not None:
+    if name is not None and is_folder(spark, table_path(folder, name)):
+        folder = table_path(folder, name)
+    elif name is not None:
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

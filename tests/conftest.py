@@ -60,7 +60,7 @@ def duck_rows(root: str, query: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(value):
     if isinstance(value, float):
-        return None if math.isnan(value) else value
+        return "NaN" if math.isnan(value) else value
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
