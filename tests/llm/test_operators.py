@@ -78,7 +78,9 @@ def test_best_two_fit_uses_every_length_once():
     lengths = np.random.default_rng(0).integers(1, 1025, 3000)
     sequences = best_two_fit(lengths)
     assert sorted(x for s in sequences for x in s) == sorted(lengths.tolist())
-    assert max(map(sum, sequences)) <= 1024 and len(sequences) <= 1.02 * -(-lengths.sum() // 1024) + 1
+    # No two pieces of more than half a sequence share one.
+    least = max(-(-lengths.sum() // 1024), (lengths > 512).sum())
+    assert max(map(sum, sequences)) <= 1024 and len(sequences) <= 1.01 * least
     assert best_two_fit(np.array([600, 300, 220, 200])) == [[600, 220, 200], [300]]
 
 
