@@ -25,7 +25,9 @@ PAIR_BUCKETS = 1 << 12
 # At most this many rated documents are used for fitting, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 20_000
 # Features of fewer rated documents keep weight 0: they would only be learned by heart.
-LEAST_DOCUMENTS = 20
+LEAST_DOCUMENTS = 10
+# Pull of every weight towards 0, so that no few words of the fitted documents decide alone.
+WEIGHT_DECAY = 3e-3
 
 # Shorter texts say less about their byte pairs, which count for less accordingly.
 SHORT_BYTES = 400
@@ -127,7 +129,7 @@ def fit_quality_model(documents: DataFrame, ratings: DataFrame, epochs: int = 12
             scores = np.bincount(owner, weights=weights[buckets] * values, minlength=len(batch))
             error = QualityModel(weights, thresholds).tails(scores) - at_least[batch]
             used, place = np.unique(buckets, return_inverse=True)
-            slope = np.bincount(place, weights=error.sum(axis=1)[owner] * values) / len(batch) + 1e-5 * weights[used]
+            slope = np.bincount(place, weights=error.sum(axis=1)[owner] * values) / len(batch) + WEIGHT_DECAY * weights[used]
             squares[used] += slope ** 2
             weights[used] -= 0.1 * slope / np.sqrt(squares[used])
             threshold_slope = -error.mean(axis=0)

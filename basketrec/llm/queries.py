@@ -46,12 +46,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graded_ratings(labels: DataFrame) -> DataFrame:
-    """Grades from the two marks of a rated document: 0 poor, 1 well written but toxic, 2 good.
+    """Grades from the two marks of a rated document: 0 toxic, 1 poor, 2 good.
 
-    Without a quality mark there is no grade; without a toxicity mark a text counts as not toxic.
+    Toxic texts are the lowest grade, not the middle one: a text may hold any
+    number of insults, so their evidence must not be bounded from below.
+    A toxic text needs no quality mark, any other text without one has no
+    grade; without a toxicity mark a text counts as not toxic.
     """
-    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
-    return labels.where("quality IS NOT NULL").select("doc_id", grade.alias("grade"))
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality").isNotNull(), 2)
+    return labels.select("doc_id", grade.alias("grade")).where("grade IS NOT NULL")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketrec.llm import queries
 from basketrec.llm.embedding_dedup import near_duplicate_vectors
@@ -129,6 +130,23 @@ def test_quality_orders_grades(spark, documents):
     assert grade_documents(documents, model).where("top_probability BETWEEN 0 AND 1").count() == documents.count()
 
 
+def test_grades_put_toxic_texts_lowest(spark):
+    marks = [(1, 1, 0), (2, 0, 0), (3, 1, 1), (4, 0, 1), (5, None, 1), (6, None, 0), (7, None, None), (8, 1, None)]
+    labels = spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
+    assert {r["doc_id"]: r["grade"] for r in queries.graded_ratings(labels).collect()} == {1: 2, 2: 1, 3: 0, 4: 0, 5: 0, 8: 2}
+
+
+def test_held_out_good_texts_stay_and_poor_and_toxic_ones_go(spark):
+    from tests.conftest import table_root
+
+    root = table_root("sf0.1")
+    graded = queries.document_quality(spark, root).where("held_out")
+    labels = queries.graded_ratings(spark.read.parquet(f"{root}/labels.parquet"))
+    kept = {r["grade"]: r["kept"] for r in graded.join(labels, "doc_id").groupBy("grade").agg(F.avg(F.col("accepted").cast("int")).alias("kept")).collect()}
+    # The small tables hold about a hundred rated toxic texts in four languages to learn from.
+    assert kept[2] >= 0.95 and kept[1] <= 0.4 and kept[0] <= 0.4, kept
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((30, 16))
