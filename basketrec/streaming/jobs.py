@@ -16,13 +16,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketrec import schemas
 from basketrec.operators import store
-from basketrec.operators.publishing import lookup_responses
+from basketrec.operators.publishing import flatten_recommendations, lookup_responses
 from basketrec.session import is_folder, materialize, new_run_dir, path_exists, store_bucketed
 from basketrec.sources.tables import read_table, table_path
 
@@ -118,11 +118,66 @@ def traffic_windows(requests: DataFrame, out: str, checkpoint: str, available_no
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
+LATEST_ARRIVAL = "struct<received_at: timestamp, sent_at: timestamp, newest_before: timestamp>"
+WINDOW_ARRIVALS = f"window_start timestamp, on_time boolean, latest {LATEST_ARRIVAL}"
+
+
+def window_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Per hour of ``sent_at``: whether some request was on time, and the latest arrival.
+
+    A request is on time if its ``sent_at`` is at most two hours behind the
+    greatest one received strictly before it. That running maximum is taken
+    within each minute of arrival, and over one row per minute before it, so
+    no task sorts all requests.
+    """
+    cells = (arrivals.groupBy("received_at", F.window("sent_at", TRAFFIC_WINDOW).alias("w")).agg(F.max("sent_at").alias("sent_at"))
+             .select("received_at", "sent_at", F.col("w.start").alias("window_start"),
+                     F.date_trunc("minute", "received_at").alias("minute")))
+    minutes = cells.groupBy("minute").agg(F.max("sent_at").alias("newest")).select(
+        "minute", F.max("newest").over(Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)).alias("newest_earlier"))
+    earlier = (Window.partitionBy("minute").orderBy(F.unix_micros("received_at"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    known = (cells.withColumn("newest_within", F.max("sent_at").over(earlier)).join(minutes, "minute")
+             .withColumn("newest_before", F.greatest("newest_within", "newest_earlier")))
+    on_time = F.col("newest_before").isNull() | (F.col("sent_at") >= F.col("newest_before") - F.expr(f"INTERVAL {LATE_TRAFFIC}"))
+    return known.groupBy("window_start").agg(F.bool_or(on_time).alias("on_time"),
+                                             F.max(F.struct("received_at", "sent_at", "newest_before")).alias("latest"))
+
+
+def punctual_windows(requests: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Record for every micro-batch which hours got an on-time request; requests arrive in ``received_at`` order.
+
+    The latest arrival of a batch, and the greatest ``sent_at`` before it, are
+    all that the next batch needs to know of the requests so far.
+    """
+    spark = requests.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrivals = batch.select("received_at", "sent_at")
+        if batch_id > 0:
+            last = (spark.read.schema(WINDOW_ARRIVALS).parquet(f"{out}/batch_id={batch_id - 1}")
+                    .agg(F.max("latest").alias("latest")).select("latest.*"))
+            before = last.select(F.expr("received_at - INTERVAL 1 MICROSECOND").alias("received_at"),
+                                 F.col("newest_before").alias("sent_at"))
+            arrivals = arrivals.unionByName(last.select("received_at", "sent_at")).unionByName(before).dropna()
+        window_arrivals(arrivals).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def punctual_traffic(spark: SparkSession, counts: str, arrivals: str) -> DataFrame:
+    """Current request counts of the hours that have an on-time request."""
+    punctual = spark.read.parquet(arrivals).where("on_time").select("window_start").distinct()
+    return latest_versions(spark, counts, ["window_start"], ["n_requests"]).join(punctual, "window_start", "left_semi")
+
+
 def lookup_traffic_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly request counts of the request log, computed as a stream."""
+    """Hourly request counts of the request log, computed as a stream; hours with late requests only are left out."""
     run = new_run_dir(spark, "traffic")
     _run(traffic_windows(table_stream(spark, root, "lookup_requests"), f"{run}/windows", f"{run}/checkpoint"))
-    return latest_versions(spark, f"{run}/windows", ["window_start"], ["n_requests"])
+    _run(punctual_windows(table_stream(spark, root, "lookup_requests"), f"{run}/arrivals", f"{run}/arrivals-checkpoint"))
+    return punctual_traffic(spark, f"{run}/windows", f"{run}/arrivals")
 
 
 # --- sessions ----------------------------------------------------------------------------
@@ -227,15 +282,24 @@ def record_only(folder: str, completed_at: dt.datetime) -> None:
     """A refresh that only marks the snapshot as published (the listing names no readable data)."""
 
 
-def modelling_refresh(spark: SparkSession, store_root: str, out_root: str, factors: bool = True) -> Refresh:
-    """A refresh that retrains on the completed snapshot and publishes lists named after it."""
+def modelling_refresh(spark: SparkSession, store_root: str, out_root: str, factors: bool = True,
+                      table: str | None = None) -> Refresh:
+    """A refresh that retrains on the completed snapshot and publishes lists named after it.
+
+    With ``table``, the path of a recommendation table, the pairs of the lists
+    just published that it lacks are then added to it. A refresh that is
+    repeated after a failure replaces its lists and adds no pair twice.
+    """
     from basketrec.plans.modelling_job import recommend
     from basketrec.plans.feature_job import read_snapshot
-    from basketrec.sources.published import write_lists_document
+    from basketrec.plans.publishing import load_into
+    from basketrec.sources.published import read_lists_document, write_lists_document
 
     def refresh(folder: str, completed_at: dt.datetime) -> None:
         features = read_snapshot(spark, store_root, folder, columns=schemas.MODELLING_COLUMNS)
-        write_lists_document(recommend(features, factors=factors), out_root, completed_at, mode="overwrite")
+        published = write_lists_document(recommend(features, factors=factors), out_root, completed_at, mode="overwrite")
+        if table is not None:
+            load_into(spark, flatten_recommendations(read_lists_document(spark, published)), table)
     return refresh
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketrec.streaming import jobs
 from basketrec.plans import publishing
+from basketrec.sources.tables import read_table
 from tests.conftest import assert_matches_sql, assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -29,8 +30,6 @@ def test_stream_result_matches_reference_sql(spark, request, root_name, query, r
 
 def _split_into_arrivals(spark, root, name, folder, parts, order):
     """Land a table in ``parts`` Parquet files, in ``order``, as successive arrivals would."""
-    from basketrec.sources.tables import read_table
-
     df = read_table(spark, root, name).withColumn("_k", F.row_number().over(Window.orderBy(*order)))
     n = df.count()
     size = n // parts + 1
@@ -71,8 +70,6 @@ def test_lookup_stream_restart_answers_each_row_once(spark, odd_root, tmp_path):
 
 
 def test_product_counts_restart_counts_each_line_once(spark, small_root, tmp_path):
-    from basketrec.sources.tables import read_table
-
     parts = _split_into_arrivals(spark, small_root, "order_product", str(tmp_path / "parts"), 3,
                                  ["order_id", "product_id", "add_to_cart_order"])
     landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
@@ -90,10 +87,8 @@ def test_product_counts_restart_counts_each_line_once(spark, small_root, tmp_pat
     assert_matches_sql(got, small_root, jobs.STREAMING_PRODUCT_COUNTS_SQL)
 
 
-@pytest.mark.parametrize("root_name", ["small_root", "odd_root"])
-def test_traffic_windows_within_lateness_bounds(spark, request, root_name):
-    root = request.getfixturevalue(root_name)
-    got = {r["window_start"]: r["n_requests"] for r in jobs.lookup_traffic_windows(spark, root).collect()}
+def _requests_by_hour(root):
+    """Distinct request ids by hour of ``sent_at``: all of them, and those on time."""
     _, rows = duck_rows(root, "SELECT DISTINCT request_id, received_at, sent_at FROM lookup_requests "
                               "ORDER BY received_at, request_id")
     best = None
@@ -110,11 +105,34 @@ def test_traffic_windows_within_lateness_bounds(spark, request, root_name):
         if best is None or sent >= best - dt.timedelta(hours=2):
             on_time.setdefault(hour, set()).add(rid)
         pending.append(sent)
-    for hour in on_time:
-        assert hour in got
+    return all_ids, on_time
+
+
+def _assert_traffic(result, root):
+    got = {r["window_start"]: r["n_requests"] for r in result.collect()}
+    all_ids, on_time = _requests_by_hour(root)
+    assert set(got) == set(on_time)
     for hour, n in got.items():
-        assert hour in all_ids
-        assert len(on_time.get(hour, ())) <= n <= len(all_ids[hour])
+        assert len(on_time[hour]) <= n <= len(all_ids[hour])
+
+
+@pytest.mark.parametrize("root_name", ["small_root", "odd_root"])
+def test_traffic_windows_within_lateness_bounds(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    _assert_traffic(jobs.lookup_traffic_windows(spark, root), root)
+
+
+def test_traffic_windows_restart_between_arrivals(spark, small_root, tmp_path):
+    requests = read_table(spark, small_root, "lookup_requests")
+    cuts = requests.selectExpr("percentile(unix_micros(received_at), array(0.3, 0.6)) AS p").first()["p"]
+    landing, counts, arrivals = (str(tmp_path / name) for name in ("landing", "counts", "arrivals"))
+    received = F.unix_micros("received_at")
+    for part in (received <= cuts[0], (received > cuts[0]) & (received <= cuts[1]), received > cuts[1]):
+        requests.where(part).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(requests.schema).parquet(landing)
+        jobs._run(jobs.traffic_windows(stream, counts, str(tmp_path / "ck1")))
+        jobs._run(jobs.punctual_windows(stream, arrivals, str(tmp_path / "ck2")))
+    _assert_traffic(jobs.punctual_traffic(spark, counts, arrivals), small_root)
 
 
 def test_sessions_merge_at_thirty_minutes_and_split_after(spark, tmp_path):
@@ -141,8 +159,10 @@ def test_refresh_publishes_newest_snapshot_and_restart_does_nothing(spark, small
 
     store_root, out = str(tmp_path / "store"), str(tmp_path / "published")
     arrivals, state, ck = str(tmp_path / "arrivals"), str(tmp_path / "state"), str(tmp_path / "ck")
-    calls = []
-    refresh = jobs.modelling_refresh(spark, store_root, out, factors=False)
+    table, calls = str(tmp_path / "recommendation"), []
+    existing = read_table(spark, small_root, "recommendation")
+    existing.write.parquet(table)
+    refresh = jobs.modelling_refresh(spark, store_root, out, factors=False, table=table)
 
     def counting(folder, completed_at):
         calls.append(folder)
@@ -165,3 +185,5 @@ def test_refresh_publishes_newest_snapshot_and_restart_does_nothing(spark, small
                   .getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
                   .listStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)))
     assert len(docs) == 2
+    refresh(*calls[-1:], dt.datetime(2026, 1, 3, tzinfo=dt.timezone.utc))  # repeated after a failure: nothing to add
+    assert_matches_sql(spark.read.schema(existing.schema).parquet(table), small_root, publishing.PUBLISH_RECOMMENDATIONS_SQL)
