@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketrec.functions.text import strict_decimal_id
+from basketrec.session import materialize
 
 ORDER_COLUMNS = ["order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day",
                  "days_since_prior_order"]
@@ -54,25 +55,7 @@ def order_history_checks(orders: DataFrame, eval_set: str = "prior") -> DataFram
 NULL_PRODUCT, UNKNOWN_ORDER, UNKNOWN_PRODUCT, DUPLICATE = "null_product", "unknown_order", "unknown_product", "duplicate"
 
 
-def classify_order_lines(order_product: DataFrame, orders: DataFrame, products: DataFrame,
-                         salts: int | None = None) -> DataFrame:
-    """Every line with the first failed check (NULL reason when it passes the first three).
-
-    With ``salts``, each line also gets ``_salt``, a deterministic spread
-    (its scan position modulo ``salts``) used to split large groups of copies.
-    """
-    known_orders = orders.select("order_id").distinct().withColumn("known_order", F.lit(True))
-    known_products = products.select("product_id").distinct().withColumn("known_product", F.lit(True))
-    lines = order_product.select(*LINE_COLUMNS)
-    extra = []
-    if salts:
-        lines = lines.withColumn("_salt", (F.monotonically_increasing_id() % salts).cast("int"))
-        extra = ["_salt"]
-    checked = lines.join(known_orders, "order_id", "left").join(known_products, "product_id", "left")
-    reason = (F.when(F.col("product_id").isNull(), F.lit(NULL_PRODUCT))
-              .when(F.col("known_order").isNull(), F.lit(UNKNOWN_ORDER))
-              .when(F.col("known_product").isNull(), F.lit(UNKNOWN_PRODUCT)))
-    return checked.select(*LINE_COLUMNS, *extra, reason.alias("reason"))
+COPIES_PER_TASK_ROW = 10_000
 
 
 def quarantine_order_lines(order_product: DataFrame, orders: DataFrame,
@@ -80,36 +63,30 @@ def quarantine_order_lines(order_product: DataFrame, orders: DataFrame,
     """Split the lines into (accepted, quarantined).
 
     Accepted rows are the distinct lines passing every check; quarantined rows
-    carry their reason, one per rejected input row: the failed checks, plus
-    every copy beyond the first of an identical group of passing lines.
-
-    A group of identical lines may be a large share of all lines, so copies
-    are counted per (line, salt): the partial aggregate collapses them
-    map-side, a group has at most one row per salt, the first copy is kept in
-    the group's smallest salt, and the salted counts are spread by salt
-    before the surplus copies are generated, so no task produces a whole
-    group's copies.
+    carry their reason, one per rejected input row: the first failed check, or
+    ``duplicate`` for every copy beyond the first of a passing line.
+
+    Identical lines are counted before anything else, so a large group of
+    copies is one row from then on. The checked lines are stored once and
+    nothing is grouped after the joins, which leaves Spark free to split the
+    lines of a very common product over several tasks.
     """
-    salts = int(order_product.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    classified = classify_order_lines(order_product, orders, products, salts)
-    failed = classified.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
-    salted = (classified.where(F.col("reason").isNull())
-              .groupBy(*LINE_COLUMNS, "_salt").agg(F.count(F.lit(1)).alias("c")))
-    firsts = salted.groupBy(*LINE_COLUMNS).agg(F.min("_salt").alias("_first"))
-    accepted = firsts.select(*LINE_COLUMNS)
-    keys = firsts.select(*[F.col(c).alias(f"_k_{c}") for c in LINE_COLUMNS], "_first")
-    same = None
-    for c in LINE_COLUMNS:
-        cond = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-        same = cond if same is None else same & cond
-    surplus = (salted.join(keys, same)
-               .select(*LINE_COLUMNS, "_salt",
-                       (F.col("c") - F.when(F.col("_salt") == F.col("_first"), 1).otherwise(0)).alias("n"))
-               .where(F.col("n") > 0)
-               .repartition(*LINE_COLUMNS, "_salt"))
-    copies = (surplus.select(*LINE_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"))
-              .select(*LINE_COLUMNS, F.lit(DUPLICATE).alias("reason")))
-    return accepted, failed.unionByName(copies)
+    known_orders = orders.select("order_id").distinct().withColumn("known_order", F.lit(True))
+    known_products = products.select("product_id").distinct().withColumn("known_product", F.lit(True))
+    counted = order_product.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    reason = (F.when(F.col("product_id").isNull(), F.lit(NULL_PRODUCT))
+              .when(F.col("known_order").isNull(), F.lit(UNKNOWN_ORDER))
+              .when(F.col("known_product").isNull(), F.lit(UNKNOWN_PRODUCT)))
+    checked = materialize(counted.join(known_orders, "order_id", "left").join(known_products, "product_id", "left")
+                          .select(*LINE_COLUMNS, reason.alias("reason"), "n"), "checked-lines")
+    accepted = checked.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
+    rejected = checked.select(*LINE_COLUMNS, F.coalesce("reason", F.lit(DUPLICATE)).alias("reason"),
+                              (F.col("n") - F.col("reason").isNull().cast("long")).alias("n")).where(F.col("n") > 0)
+    # Rejected lines are repeated in runs, spread over the tasks, so that no task writes all copies of one line.
+    runs = (rejected.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / COPIES_PER_TASK_ROW))))
+            .repartition(*LINE_COLUMNS, "run"))
+    copies = F.least(F.lit(COPIES_PER_TASK_ROW), F.col("n") - F.col("run") * COPIES_PER_TASK_ROW).cast("int")
+    return accepted, runs.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies))).select(*LINE_COLUMNS, "reason")
 
 
 MISSING, MALFORMED, UNKNOWN_USER, KNOWN_USER = "missing", "malformed", "unknown_user", "known_user"

@@ -8,6 +8,8 @@ once per product and joined back, not once per row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +75,8 @@ def listed_with_hits(lists: DataFrame, orders: DataFrame, order_product: DataFra
                      eval_set: str = "train") -> DataFrame:
     """List entries of users with a held-back order, each flagged ``hit`` when bought in it.
 
+    Further columns of ``lists`` are kept.
+
     Held-back purchases are the distinct (user, product) pairs of the user's
     lines in orders labelled ``eval_set``; repeated lines count once.
     """
@@ -80,10 +84,11 @@ def listed_with_hits(lists: DataFrame, orders: DataFrame, order_product: DataFra
                  .join(order_product.where(F.col("product_id").isNotNull()).select("order_id", "product_id"),
                        "order_id")
                  .select("user_id", "product_id").distinct())
-    listed = lists.select(F.col("user_id").cast("long").alias("user_id"), F.explode("products").alias("product_id"))
+    further = [c for c in lists.columns if c not in ("user_id", "products")]
+    listed = lists.select(F.col("user_id").cast("long").alias("user_id"), F.explode("products").alias("product_id"), *further)
     flagged = listed.join(held_back.withColumn("hit", F.lit(True)), ["user_id", "product_id"], "left")
     return flagged.join(held_back.select("user_id").distinct(), "user_id", "left_semi") \
-        .select("user_id", "product_id", F.coalesce(F.col("hit"), F.lit(False)).alias("hit"))
+        .select("user_id", "product_id", F.coalesce(F.col("hit"), F.lit(False)).alias("hit"), *further)
 
 
 def train_order_hits(lists: DataFrame, orders: DataFrame, order_product: DataFrame,
@@ -93,6 +98,32 @@ def train_order_hits(lists: DataFrame, orders: DataFrame, order_product: DataFra
         F.count(F.lit(1)).cast("int").alias("n_recommended"), F.count_if("hit").cast("int").alias("n_hits"))
 
 
+def compare_train_order_hits(rankings: dict[str, DataFrame], orders: DataFrame, order_product: DataFrame) -> DataFrame:
+    """Per user with lists and a held-back order: list length, and each ranking's hits as ``hits_<name>``."""
+    lists = reduce(DataFrame.unionByName, [lists.withColumn("ranking", F.lit(name)) for name, lists in rankings.items()])
+    entries = listed_with_hits(lists, orders, order_product)
+    return entries.groupBy("user_id").agg(
+        F.count_if(F.col("ranking") == next(iter(rankings))).cast("int").alias("n_recommended"),
+        *[F.count_if((F.col("ranking") == name) & F.col("hit")).cast("int").alias(f"hits_{name}") for name in rankings])
+
+
+def held_out_list_hits(predicted: DataFrame, k: int = TOP_K) -> DataFrame:
+    """One row: users with more than ``k`` held-out triples, and how many of their ``k`` best predicted ones are best rated.
+
+    A triple is a hit if fewer than ``k`` of its user's triples have a higher
+    rating, that is, if its rating reaches the user's k-th highest.
+    """
+    by_rating = Window.partitionBy("user_id").orderBy(F.col("rating").desc())
+    bars = (predicted.select("user_id", "rating", F.row_number().over(by_rating).alias("place")).where(F.col("place") <= k + 1)
+            .groupBy("user_id").agg(F.max(F.when(F.col("place") == k, F.col("rating"))).alias("bar"), F.max("place").alias("places"))
+            .where(F.col("places") > k).select("user_id", "bar"))
+    by_prediction = Window.partitionBy("user_id").orderBy(F.round("prediction", 9).desc(), F.col("product_id").asc())
+    listed = (predicted.select("user_id", "rating", F.row_number().over(by_prediction).alias("position"))
+              .where(F.col("position") <= k))
+    return listed.join(bars, "user_id").agg(F.count_if(F.col("position") == 1).alias("n_users"),
+                                            F.count_if(F.col("rating") >= F.col("bar")).alias("n_hits"))
+
+
 def hit_rate_by_department(lists: DataFrame, orders: DataFrame, order_product: DataFrame, products: DataFrame,
                            departments: DataFrame, eval_set: str = "train") -> DataFrame:
     """Held-back hits of the list entries per department of the listed product (NULL when unknown)."""

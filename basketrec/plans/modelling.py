@@ -7,6 +7,8 @@ exact reference SQL. The factor-model queries are checked by their laws
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -238,6 +240,31 @@ def top3_hit_rate_on_train_orders(spark: SparkSession, root: str) -> DataFrame:
                                     read_table(spark, root, "order_product"))
 
 
+def factor_top3_hit_rate_on_train_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Held-back hits of the factor model's lists, for the anchor user and each own user, beside the bias-only lists."""
+    triples = _triples(spark, root)
+    biases, factors = bm.fit_bias_model(triples), fm.fit_factor_model(triples)
+    scored = {"bias_only": score_candidates(triples, biases, ANCHOR), "anchor": score_candidates(triples, factors, ANCHOR),
+              "own_user": score_candidates(triples, factors, None)}
+    lists = {name: ranking.recommendation_lists(ranking.top_k_per_user(scores)) for name, scores in scored.items()}
+    return ranking.compare_train_order_hits(lists, read_table(spark, root, "user_orders"),
+                                            read_table(spark, root, "order_product"))
+
+
+def own_user_cross_validation_lists(spark: SparkSession, root: str, factors: bool = True) -> DataFrame:
+    """Per fold: how many of each user's three best predicted held-out products are among their best rated."""
+    triples = materialize(bm.with_folds(_triples(spark, root)), "folded-triples")
+    folds = []
+    for fold in range(bm.FOLDS):
+        held_out, known = triples.where(F.col("fold") == fold).drop("fold"), triples.where(F.col("fold") != fold).drop("fold")
+        predicted = (fm.predict_factor(held_out, fm.fit_factor_model(known)) if factors
+                     else bm.predict_bias(held_out, bm.fit_bias_model(known)))
+        hits = ranking.held_out_list_hits(predicted).where("n_users > 0")
+        folds.append(materialize(hits.select(F.lit(fold).cast("int").alias("fold"), "n_users", "n_hits",
+                                             (F.col("n_hits") / (3 * F.col("n_users"))).alias("hit_rate")), "fold-hits"))
+    return reduce(DataFrame.unionByName, folds)
+
+
 HELD_BACK = """
 , held AS (SELECT DISTINCT o.user_id, l.product_id FROM user_orders o JOIN order_product l ON l.order_id = o.order_id
           WHERE o.eval_set = 'train' AND l.product_id IS NOT NULL)

@@ -51,6 +51,7 @@ def write_lists_document(lists: DataFrame, out_root: str, run_ts: dt.datetime, m
     """
     path = f"{out_root.rstrip('/')}/{result_name(run_ts)}"
     spark = lists.sparkSession
+    lists = materialize(lists.select("user_id", "products"), "published-lists")  # read twice below
     first_user = lists.select(F.min("user_id")).scalar()
     entry = F.to_json(F.create_map(F.col("user_id"), F.col("products")))
     body = F.substring(entry, F.lit(2), F.length(entry) - 2)

@@ -169,3 +169,36 @@ def test_ids_beyond_32_bits_go_through_an_index(spark):
     assert {r["product_id"] for r in fm.items.collect()} == {big + i for i in range(6)}
     preds = factors.predict_factor(triples, fm).collect()
     assert len(preds) == len(rows) and all(1.0 <= r["prediction"] <= 5.0 for r in preds)
+
+
+def test_factor_lists_hit_held_back_orders_like_bias_lists(spark, small_root):
+    rows = m.factor_top3_hit_rate_on_train_orders(spark, small_root).collect()
+    known = {r["user_id"]: (r["n_recommended"], r["n_hits"]) for r in m.top3_hit_rate_on_train_orders(spark, small_root).collect()}
+    assert {r["user_id"]: (r["n_recommended"], r["hits_bias_only"]) for r in rows} == known
+    total = sum(r["n_recommended"] for r in rows)
+    bias, anchor, own = (sum(r[f"hits_{name}"] for r in rows) / total for name in ("bias_only", "anchor", "own_user"))
+    assert len(rows) < 50 or min(anchor, own) >= bias - 0.1
+
+
+def test_held_out_lists_equal_brute_force(spark):
+    """Made-up ratings and predictions with many ties, for users with 1 to 9 products."""
+    from basketrec.operators import ranking
+
+    rows = [(u, p, float(1 + (u * 7 + p * 5) % 4), float((u * 3 + p * p) % 5)) for u in range(1, 30) for p in range(1 + u % 9)]
+    users = hits = 0
+    for u in {r[0] for r in rows}:
+        own = [r for r in rows if r[0] == u]
+        if len(own) >= 4:
+            users += 1
+            for r in sorted(own, key=lambda r: (-r[3], r[1]))[:3]:
+                hits += sum(o[2] > r[2] for o in own) < 3
+    table = spark.createDataFrame(rows, "user_id long, product_id long, rating double, prediction double")
+    assert tuple(ranking.held_out_list_hits(table).first()) == (users, hits)
+
+
+def test_own_user_lists_find_best_rated_held_out_products(spark, small_root):
+    factor, bias = ({r["fold"]: r for r in m.own_user_cross_validation_lists(spark, small_root, factors=f).collect()} for f in (True, False))
+    assert factor.keys() == bias.keys() and factor
+    for fold, row in factor.items():
+        assert row["n_users"] == bias[fold]["n_users"]
+        assert row["hit_rate"] >= bias[fold]["hit_rate"] - 0.05
