@@ -23,9 +23,6 @@ def build_session(master: str = "local[*]", app_name: str = "basketrec", shuffle
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Merge each partition's session windows before the shuffle, so a requester
-        # behind a large share of all requests reaches its reducer pre-merged.
-        .config("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,20 +74,31 @@ def latest_versions(spark: SparkSession, out: str, keys: list[str], columns: lis
 
 # --- answering lookups -----------------------------------------------------------------------
 
+# A requester's lookups are spread over this many keys, as one requester may send a large share of them.
+LOOKUP_SALTS = 16
+
+
+def _salted(user_id: Column, salt: Column) -> Column:
+    return F.concat(user_id, F.lit("/"), salt.cast("string"))
+
+
 def bucketed_lists(lists: DataFrame) -> DataFrame:
-    """The published lists as a static join side bucketed by user id.
+    """The published lists as a static join side, once per salt and bucketed by salted user id.
 
     A stream-static join re-plans its static side on every micro-batch; with
     a sort-merge join an unbucketed side would be recomputed and shuffled
     again each time. Bucketed, only the micro-batch's own rows move.
     """
-    return store_bucketed(lists.select("user_id", "products"), "user_id", "published-lists")
+    salted = lists.select("user_id", "products", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))).alias("salt"))
+    return store_bucketed(salted.select(_salted(F.col("user_id"), F.col("salt")).alias("user_id"), "products"), "user_id",
+                          "published-lists")
 
 
 def serve_lookups(requests: DataFrame, lists: DataFrame, out: str, checkpoint: str,
                   available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
-    """Answer a request stream from static published lists into an exactly-once Parquet sink."""
-    answers = lookup_responses(requests, lists)
+    """Answer a request stream from published lists into an exactly-once Parquet sink."""
+    salt = F.pmod(F.xxhash64("request_id"), F.lit(LOOKUP_SALTS))
+    answers = lookup_responses(requests.withColumn("user_id", _salted(F.col("user_id"), salt)), bucketed_lists(lists))
     writer = answers.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start(out)
@@ -99,7 +110,7 @@ def answer_lookup_stream(spark: SparkSession, root: str) -> DataFrame:
     from basketrec.plans.modelling_job import read_newest_published
 
     run = new_run_dir(spark, "lookup-stream")
-    lists = bucketed_lists(read_newest_published(spark, recommend_and_publish(spark, root, factors=False)))
+    lists = read_newest_published(spark, recommend_and_publish(spark, root, factors=False))
     _run(serve_lookups(table_stream(spark, root, "lookup_requests"), lists, f"{run}/answers", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/answers")
 
@@ -194,7 +205,12 @@ def _sessions(events: DataFrame) -> DataFrame:
 
 
 def closed_sessions(requests: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Sessions of each raw user header, emitted once closed (no event within 30 min, 48 h late allowed)."""
+    """Sessions of each raw user header, emitted once closed (no event within 30 min, 48 h late allowed).
+
+    Each partition merges its sessions before the shuffle, so a requester
+    behind a large share of all requests reaches its task already merged.
+    """
+    requests.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     events = (requests.where(F.col("user_id").isNotNull())
               .withWatermark("sent_at", SESSION_LATENESS)
               .dropDuplicatesWithinWatermark(["request_id"]))
