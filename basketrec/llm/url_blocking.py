@@ -44,42 +44,49 @@ def _address(url: Column) -> Column:
     return F.concat(url_host(url), F.regexp_replace(F.regexp_replace(plain, r"(?s)^.*?://[^/?#]*", ""), r"[/?&]+$", ""))
 
 
-def page_links(pages: DataFrame) -> DataFrame:
-    """``(page_id, address)``: each page's own address and those that its canonical link and its redirect name.
+def link_targets(url: Column, html: Column) -> Column:
+    """The urls that a page's canonical link and its redirect name.
 
     A target without ``://`` that begins with ``/`` is on the page's own host; other
     relative targets are left out.
     """
-    html = F.coalesce("html", F.lit(""))
+    html = F.coalesce(html, F.lit(""))
     canonical = F.regexp_extract(F.regexp_extract(html, r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0),
                                  r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     redirect = F.regexp_extract(html, r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*?\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     absolute = F.transform(F.array(canonical, redirect), lambda target: F.when(target.contains("://"), target)
-                           .when(target.startswith("/"), F.concat(F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0), target)))
-    targets = F.filter(F.concat(F.array("url"), absolute), lambda target: target.contains("://"))
-    return (pages.where("page_id IS NOT NULL").select(F.col("page_id").cast("long"), F.explode(F.array_distinct(targets)).alias("target"))
-            .select("page_id", _address(F.col("target")).alias("address")).distinct())
+                           .when(target.startswith("/"), F.concat(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), target)))
+    return F.filter(absolute, lambda target: target.contains("://"))
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Without a rule, a page is blocked if an alias is blocked by one, and
-    allowed otherwise. Pages that share an address are aliases; an address that
+    allowed otherwise. Pages that share an address are aliases, and so is every
+    address that a page names, whether it has a row of its own or not. An address that
     a third of all pages name only ties each of them to the smallest page id.
     """
-    host, path = url_host(F.col("url")), url_path(F.col("url"))
-    judged = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path")).withColumn(
-        "rule", fitting_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.create_map(F.lit(""), F.lit(""))
-    judged = materialize(judged.withColumn("verdict", F.try_element_at(verdicts, F.col("rule"))), "judged-pages")
 
-    named = materialize(page_links(pages), "page-addresses")
+    def is_blocked(target: Column) -> Column:
+        return F.coalesce(F.try_element_at(verdicts, fitting_rule(url_host(target), url_path(target), rules)) == "block", F.lit(False))
+
+    linked = pages.select(F.col("page_id").cast("long"), "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
+                          link_targets(F.col("url"), F.col("html")).alias("targets"))
+    ruled = linked.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
+    judged = materialize(ruled.withColumn("verdict", F.try_element_at(verdicts, F.col("rule")))
+                         .withColumn("names_blocked", F.exists("targets", is_blocked)), "judged-pages")
+
+    urls = F.filter(F.concat(F.array("url"), "targets"), lambda target: target.contains("://"))
+    named = materialize(judged.where("page_id IS NOT NULL").select("page_id", F.explode(urls).alias("target"))
+                        .select("page_id", _address(F.col("target")).alias("address")).distinct(), "page-addresses")
     first = materialize(named.groupBy("address").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
                         .drop("n"), "shared-addresses")
     aliases = materialize(connected_components(named.join(first, "address"), "page_id", "first"), "aliases")
     placed = judged.join(aliases, judged["page_id"] == aliases["id"])
-    blocked = materialize(placed.where("verdict = 'block'").select("component_id").distinct(), "blocked-components")
+    blocked = materialize(placed.where("verdict = 'block' OR names_blocked").select("component_id").distinct(), "blocked-components")
     spread = materialize(aliases.join(blocked, "component_id").select(F.col("id").alias("page_id"), F.lit("block").alias("by_alias")), "blocked-aliases")
+    by_target = F.when(F.col("names_blocked"), "block")
     return judged.join(spread, "page_id", "left").select(
-        "page_id", "host", "path", "rule", F.coalesce("verdict", "by_alias", F.lit("allow")).alias("verdict"))
+        "page_id", "host", "path", "rule", F.coalesce("verdict", by_target, "by_alias", F.lit("allow")).alias("verdict"))

@@ -192,6 +192,19 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
                    5: ("", None, "allow"), 6: ("a.net", None, "allow"), 7: ("q.org", None, "block")}
 
 
+def page_verdicts(spark, pages: list[tuple]) -> dict:
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    return {r["page_id"]: r["verdict"] for r in judge_pages(table, queries.URL_RULES).collect()}
+
+
+def test_blocked_targets_without_a_row_block_their_aliases(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [(1, "http://x.org/b", link.format("http://bad.net/a")), (2, "http://y.org/c", link.format("http://x.org/b")),
+             (3, "http://y.org/fr/c", link.format("http://bad.net/b")), (4, "http://z.org/d", link.format("http://fine.org/a")),
+             (None, "http://q.org/e", '<meta http-equiv="refresh" content="0; url=http://bad.net/c">')]
+    assert page_verdicts(spark, pages) == {1: "block", 2: "block", 3: "allow", 4: "allow", None: "block"}
+
+
 def test_preference_prompt_is_the_common_prefix(spark):
     schema = "conv_id long, turn int, role string, text string"
     start = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "Why?")]
