@@ -9,6 +9,8 @@ rule of their own are blocked too. An address that a rule allows stays allowed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,19 +46,83 @@ def _address(url: Column) -> Column:
     return F.concat(url_host(url), F.regexp_replace(F.regexp_replace(plain, r"(?s)^.*?://[^/?#]*", ""), r"[/?&]+$", ""))
 
 
+# A tag up to its end; a ``>`` in a quoted value does not end it.
+_LINK_TAG = r"""(?i)<(?:link|meta|base)\b(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _unquoted(value: Column) -> Column:
+    return F.regexp_replace(value, r"""(?s)^(["'])(.*?)(?:\1.*)?\z""", "$2")
+
+
+def _attribute(tag: Column, name: str) -> Column:
+    """The value of a tag's attribute, character references decoded; empty if it has none."""
+    value = _unquoted(F.regexp_extract(tag, rf"""(?i)[\s"'/]{name}\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", 1))
+
+    def decoded(text: Column, reference: Column) -> Column:
+        number = F.regexp_extract(reference, r"(?i)^&#x?0*([0-9a-f]+)", 1)
+        code = F.when(reference.rlike("(?i)^&#x"), F.conv(number, 16, 10)).otherwise(number).cast("int")
+        return F.replace(text, reference, F.char(code))
+
+    # Only ASCII characters are written as numbers in addresses; others are percent-encoded.
+    numbers = F.lit(r"(?i)&#(?:0*(?:3[2-9]|[4-9][0-9]|1[01][0-9]|12[0-6])|x0*[2-7][0-9a-f]);")
+    return _once(value, lambda text: F.regexp_replace(
+        F.reduce(F.array_distinct(F.regexp_extract_all(text, numbers, F.lit(0))), text, decoded), r"(?i)&amp;", "&"))
+
+
+def _without_dots(url: Column) -> Column:
+    """``url`` with the ``.`` and ``..`` steps of its path taken."""
+    origin = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    path = F.regexp_replace(url_path(url), r"(/\.\.?)\z", "$1/")
+
+    def step(taken: Column, name: Column) -> Column:
+        return (F.when(name == ".", taken).when(name == "..", F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(1))))
+                .otherwise(F.concat(taken, F.array(name))))
+
+    steps = F.reduce(F.split(path, "/"), F.array().cast("array<string>"), step)
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(.*)\z", 1)
+    return F.when(path.rlike(r"/\.\.?/"), F.concat(origin, F.array_join(steps, "/"), rest)).otherwise(url)
+
+
+def _resolved(base: Column, target: Column) -> Column:
+    """The full url that ``target`` means on a page at ``base``; ``base`` itself if it is empty."""
+    origin = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_replace(url_path(base), r"[^/]*\z", "")
+    full = (F.when(target == "", base)
+            .when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+            .when(target.startswith("/"), F.concat(origin, target))
+            .when(target.startswith("?"), F.concat(origin, url_path(base), target))
+            .when(target.startswith("#"), F.concat(F.regexp_replace(base, r"(?s)#.*\z", ""), target))
+            .otherwise(F.concat(origin, F.when(folder == "", "/").otherwise(folder), target)))
+    return _once(full, _without_dots)
+
+
 def link_targets(url: Column, html: Column) -> Column:
-    """The urls that a page's canonical link and its redirect name.
+    """The full urls that a page's canonical links and its redirects name.
 
-    A target without ``://`` that begins with ``/`` is on the page's own host; other
-    relative targets are left out.
+    Relative targets start from the page's folder, or from the address in its
+    ``base`` tag. Targets that are no web addresses are left out.
     """
-    html = F.coalesce(html, F.lit(""))
-    canonical = F.regexp_extract(F.regexp_extract(html, r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0),
-                                 r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    redirect = F.regexp_extract(html, r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*?\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    absolute = F.transform(F.array(canonical, redirect), lambda target: F.when(target.contains("://"), target)
-                           .when(target.startswith("/"), F.concat(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), target)))
-    return F.filter(absolute, lambda target: target.contains("://"))
+    def named(tag: Column) -> Column:
+        # A redirect's content is a number of seconds and a url, like ``0; url=http://example.com``.
+        content = F.regexp_replace(_attribute(tag, "content"), r"(?i)^\s*[\d.]*\s*[;,]?\s*(url\s*=\s*)?", "")
+        return F.trim(F.when(tag.rlike("(?i)^<link") & _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)"), _attribute(tag, "href"))
+                      .when(tag.rlike("(?i)^<meta") & _attribute(tag, "http-equiv").rlike(r"(?i)^\s*refresh\s*$"), _unquoted(content)))
+
+    def found(tags: Column) -> Column:
+        base_tag = F.get(F.filter(tags, lambda tag: tag.rlike(r"""(?i)^<base\b.*[\s"'/]href\s*=""")), F.lit(0))
+        base = F.coalesce(F.trim(_attribute(base_tag, "href")), F.lit(""))
+        targets = F.filter(F.transform(tags, named), lambda target: target != "")
+        return F.when(F.size(targets) > 0, _once(_once(base, lambda href: _resolved(url, href)), lambda start: F.transform(
+            targets, lambda target: _resolved(start, target)))).otherwise(F.array().cast("array<string>"))
+
+    tags = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_LINK_TAG), F.lit(0))
+    return F.filter(_once(tags, found), lambda target: target.rlike("(?i)^https?://"))
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -78,7 +144,7 @@ def judge_pages(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     judged = materialize(ruled.withColumn("verdict", F.try_element_at(verdicts, F.col("rule")))
                          .withColumn("names_blocked", F.exists("targets", is_blocked)), "judged-pages")
 
-    urls = F.filter(F.concat(F.array("url"), "targets"), lambda target: target.contains("://"))
+    urls = F.filter(F.concat(F.array(_without_dots(F.col("url"))), "targets"), lambda target: target.contains("://"))
     named = materialize(judged.where("page_id IS NOT NULL").select("page_id", F.explode(urls).alias("target"))
                         .select("page_id", _address(F.col("target")).alias("address")).distinct(), "page-addresses")
     first = materialize(named.groupBy("address").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")

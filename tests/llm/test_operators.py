@@ -20,7 +20,7 @@ from basketrec.llm.preference import preference_pairs
 from basketrec.llm.quality import fit_quality_model, grade_documents
 from basketrec.llm.token_lengths import length_histogram, suffix_sums, truncated_total
 from basketrec.llm.tokens import document_ids, tokenizer_dir
-from basketrec.llm.url_blocking import judge_pages
+from basketrec.llm.url_blocking import judge_pages, link_targets
 
 DOCUMENT = "doc_id long, text string, lang string, source string, rep string, size string"
 
@@ -205,6 +205,23 @@ def test_blocked_targets_without_a_row_block_their_aliases(spark):
     assert page_verdicts(spark, pages) == {1: "block", 2: "block", 3: "allow", 4: "allow", None: "block"}
 
 
+def test_link_targets_in_every_notation(spark):
+    refresh, link = '<META content={} http-equiv="refresh">', "<link href={} rel=canonical>"
+    cases = [(refresh.format('"0; url=http://bad.net/a"'), ["http://bad.net/a"]), (refresh.format("\"0;URL='//bad.net/a b'\""), ["https://bad.net/a b"]),
+             (refresh.format('"30"'), []), (refresh.format('"5; 2.html"'), ["https://x.org/en/2.html"]), (link.format("page2.html"), ["https://x.org/en/page2.html"]),
+             (link.format('"../a"'), ["https://x.org/a"]), (link.format("'../../../b/./c/..'"), ["https://x.org/b/"]), (link.format("/d?a=1&amp;b&#x3D;2"), ["https://x.org/d?a=1&b=2"]),
+             (link.format('"?p=2"'), ["https://x.org/en/1.html?p=2"]), (link.format('"/go?u=http://bad.net/"'), ["https://x.org/go?u=http://bad.net/"]),
+             ('<base href="/fr/"><meta name="a" content="x > y">' + link.format("e"), ["https://x.org/fr/e"]), (link.format('"mailto:a@x.org"'), []),
+             ('<link rel="stylesheet" href="a.css"><link rel="icon" href="b">' + "<p>" * 9, []), ('<meta content="' + "a=b " * 50_000 + '">' + link.format("f"), ["https://x.org/en/f"]),
+             (None, [])]
+    table = spark.createDataFrame([(i, "https://x.org/en/1.html?p=1#top", html) for i, (html, _) in enumerate(cases)], "id int, url string, html string")
+    got = {r["id"]: r["targets"] for r in table.select("id", link_targets(F.col("url"), F.col("html")).alias("targets")).collect()}
+    assert got == {i: targets for i, (_, targets) in enumerate(cases)}
+    pages = [(1, "http://x.org/en/b", refresh.format('"0; url=//bad.net/a"')), (2, "http://y.org/c?a=1&b=2", link.format("http://bad.net/")),
+             (3, "http://y.org/d/e", link.format('"../c?a=1&amp;b=2"'))]
+    assert page_verdicts(spark, pages) == {1: "block", 2: "block", 3: "block"}
+
+
 def test_preference_prompt_is_the_common_prefix(spark):
     schema = "conv_id long, turn int, role string, text string"
     start = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "Why?")]
