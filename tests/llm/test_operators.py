@@ -75,6 +75,17 @@ def test_packing_is_a_gapless_round_trip(documents):
     assert (placed.offset == before).all() and placed.groupby("sequence_id").length.sum().max() <= 1024
 
 
+def test_ids_of_long_white_space_and_of_special_names():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(f"{tokenizer_dir()}/byte_bpe_50k.json")
+    plain.encode_special_tokens = True
+    long = 1_000_000
+    for text in ("a" + " " * long + "word", "\n" * long + "word", "one\t" + "\n" * long + "x " + "\u3000 " * long + "\x1c.", "end" + " " * long,
+                 "a  <|endoftext|> b"):
+        assert document_ids(text, tokenizer_dir()).tolist() == plain.encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_best_two_fit_uses_every_length_once():
     lengths = np.random.default_rng(0).integers(1, 1025, 3000)
     sequences = best_two_fit(lengths)
