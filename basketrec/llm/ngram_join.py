@@ -13,12 +13,13 @@ exact sets.
   compared. Documents that hold little besides such shingles are sketched a
   second time with them, and compared with each other.
 * Sets of up to ``SMALL`` shingles use each shingle as a block of its own:
-  no linked pair can be missed.
+  no linked pair can be missed whose smaller set has ``EXACT`` shingles or fewer.
 * Larger sets are spread over 2^level blocks (one to 2.7 shingles in each), of
   which the first ``BLOCKS`` are kept, and up to three times as many where shared
   shingles were left out. A pair at exactly 0.75 agrees in each with a chance
-  of at least 0.42, so the chance to miss it in all of them is below one in
-  ten million.
+  of at least 0.42 if no shingles were left out, so the chance to miss it in all
+  of them is below one in ten million. It is highest, about one in two thousand, where
+  one set contains the other and nearly two thirds of the larger one were left out.
 
 Groups of any size are handled without listing their pairs. Equal sets are
 one document from the start. Then each document of a block group is compared
@@ -40,7 +41,8 @@ from basketrec.llm.components import connected_components
 from basketrec.llm.hashing import mix, shingle_sets, text_slices
 from basketrec.session import materialize
 
-SMALL = 43
+EXACT = 128
+SMALL = 4 * EXACT // 3
 BLOCKS = 32
 LANES = 126  # 7 bits each, 7 in a long
 # Rows of one block value or one compared document that a single task takes at most.
@@ -87,7 +89,7 @@ def frequent_shingles(documents: DataFrame) -> np.ndarray:
 def _levels(n: int) -> list[int]:
     """The block levels of a set of ``n`` shingles; sets within a factor of 4/3 share one. 0: a block each."""
     level = n.bit_length() - 1
-    levels = [level] if n > 32 else []
+    levels = [level] if n > EXACT else []
     if n > SMALL and 3 * n < 4 << level:
         levels.append(level - 1)
     return levels + [0] * (n <= SMALL)

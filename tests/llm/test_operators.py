@@ -14,7 +14,7 @@ from basketrec.llm.embedding_dedup import near_duplicate_vectors
 from basketrec.llm.fingerprints import fingerprints_with_edits, likeness, signatures
 from basketrec.llm.language import fit_language_model, predict_language
 from basketrec.llm.mixing import mix_sources
-from basketrec.llm.ngram_join import near_duplicates
+from basketrec.llm.ngram_join import _bands, near_duplicates
 from basketrec.llm.packing import best_two_fit, pack_documents
 from basketrec.llm.preference import preference_pairs
 from basketrec.llm.quality import fit_quality_model, grade_documents
@@ -59,6 +59,17 @@ def test_near_duplicates_equal_brute_force(documents):
     assert component[1] == component[3] == 0 and component[5] == 4
 
 
+def test_short_documents_of_shared_passages_have_a_common_block():
+    draw = np.random.default_rng(4)
+    for trial in range(6000):
+        n = 58 + trial % 24
+        larger = draw.integers(1, 1 << 63, n).astype(np.uint64)
+        # The smaller set is contained in the larger one, of which 65 % are frequent shingles.
+        smaller, frequent = larger[:-(-3 * n // 4)], int(0.65 * n)
+        one, other = ({b for band in _bands(s, s[frequent:]) for b in band["blocks"].tolist()} for s in (larger, smaller))
+        assert one & other, n
+
+
 def test_packing_is_a_gapless_round_trip(documents):
     from tokenizers import Tokenizer
 
