@@ -2,8 +2,8 @@
 
 Texts are lower-cased and everything but letters counts as a blank, so only
 letters and word ends decide. Trigram counts of all labelled texts are summed
-per language; the resulting matrix of log-probabilities has a fixed width and
-a bounded number of languages and is broadcast to the tasks that score.
+per language; the resulting log-probabilities are broadcast to the tasks that
+score, in matrices of a fixed width and a bounded number of languages each.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketrec.llm.hashing import text_slices
+from basketrec.session import discard, materialize
 
 BUCKETS = 1 << 15
-MOST_LANGUAGES = 200
+# Languages of one matrix; texts are scored once for each matrix.
+LANGUAGES_AT_ONCE = 200
 # A text of more trigrams is scored as one of this many: neighbouring trigrams are no independent evidence.
 EVIDENCE = 50
 PIECE_CHARACTERS = 1 << 20
@@ -30,7 +32,7 @@ UNDETERMINED = "und"
 
 @dataclass
 class LanguageModel:
-    """``log_probability[i, j]``: of trigram bucket j in ``languages[i]``; ``log_prior[i]``: of the language."""
+    """Some of the languages. ``log_probability[i, j]``: of trigram bucket j in ``languages[i]``; ``log_prior[i]``: of the language."""
 
     languages: list[str]
     log_prior: np.ndarray
@@ -64,15 +66,19 @@ def trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return mixed >> np.uint32(17), owner
 
 
-def fit_language_model(documents: DataFrame) -> LanguageModel:
-    """Learn from every row of ``documents`` (``text``, ``lang``) that has a text and a language.
+def fit_language_model(documents: DataFrame) -> list[LanguageModel]:
+    """Learn every language from the rows of ``documents`` (``text``, ``lang``) that have a text and a language.
 
-    The up to ``MOST_LANGUAGES`` languages with the most rows are learned.
+    The result has a part for each ``LANGUAGES_AT_ONCE`` languages, and none if no row has a language.
     """
     labelled = documents.select(F.col("text"), F.col("lang").cast("string")).where("text IS NOT NULL AND lang IS NOT NULL")
-    common = (labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-              .orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect())
-    rows = sorted((r["lang"], r["n"]) for r in common)
+    rows = sorted((r["lang"], r["n"]) for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect())
+    total = sum(n for _, n in rows)
+    return [_fit_part(labelled, rows[at:at + LANGUAGES_AT_ONCE], total) for at in range(0, len(rows), LANGUAGES_AT_ONCE)]
+
+
+def _fit_part(labelled: DataFrame, rows: list[tuple[str, int]], total: int) -> LanguageModel:
+    """The languages of ``rows``, neighbours in sorted order, with their numbers of the ``total`` texts."""
     languages = [lang for lang, _ in rows]
     place = {lang: i for i, lang in enumerate(languages)}
 
@@ -87,41 +93,61 @@ def fit_language_model(documents: DataFrame) -> LanguageModel:
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(totals[filled])], ["cell", "n"])
 
     counts = np.zeros((len(languages), BUCKETS))
-    if languages:
-        cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-        counts.reshape(-1)[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(np.float64)
+    own = labelled.where(F.col("lang").between(languages[0], languages[-1]))
+    cells = own.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts.reshape(-1)[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(np.float64)
     smooth = counts + 0.5
-    priors = np.array([n for _, n in rows], dtype=float)
-    return LanguageModel(languages, np.log(priors / max(1.0, priors.sum())),
+    return LanguageModel(languages, np.log(np.array([n for _, n in rows], dtype=float) / total),
                          np.log(smooth / smooth.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
-def _score(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+def _score(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Each text's best language, its log-probability, and the log of the sum over all languages of ``model``."""
     buckets, rows = trigrams(texts)
     n = np.bincount(rows, minlength=len(texts))
-    if not model.languages:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     logs = np.stack([np.bincount(rows, weights=column[buckets], minlength=len(texts)) for column in model.log_probability], 1)
     logs = logs * np.minimum(1, EVIDENCE / np.maximum(n, 1))[:, None] + model.log_prior
-    best = logs.argmax(axis=1)
-    scores = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-    return ([model.languages[b] if k else UNDETERMINED for b, k in zip(best.tolist(), n.tolist())], np.where(n > 0, scores, 0.0))
+    best = logs.max(axis=1)
+    languages = [model.languages[b] if k else UNDETERMINED for b, k in zip(logs.argmax(axis=1).tolist(), n.tolist())]
+    return languages, np.where(n > 0, best, -np.inf), best + np.log(np.exp(logs - best[:, None]).sum(axis=1))
 
 
-def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def predict_language(documents: DataFrame, model: list[LanguageModel]) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score`` (0 to 1, the probability of ``lang_pred``) added.
 
     Only ``text`` is read for it. A text that is NULL or has no letter gets
-    ``und`` and score 0; columns of these two names are replaced.
+    ``und`` and score 0, and so does every text if the model has no language;
+    columns of these two names are replaced.
     """
-    known = documents.sparkSession.sparkContext.broadcast(model)
     kept = documents.drop("lang_pred", "score")
+    scored = kept.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    for number, part in enumerate(model):
+        before = scored
+        scored = _with_part(kept if number == 0 else before, part, number == 0)
+        if number + 1 < len(model):
+            # Stored, so that no task holds more than one part.
+            scored = materialize(scored, "scored-languages")
+            discard(before)
+    return scored.withColumn("score", F.exp(F.col("score.best") - F.col("score.total"))) if model else scored
+
+
+def _with_part(documents: DataFrame, part: LanguageModel, first: bool) -> DataFrame:
+    """``documents`` with the best language so far, and as ``score`` its log-probability and the log of the sum so far."""
+    known = documents.sparkSession.sparkContext.broadcast(part)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            languages, scores = _score(known.value, batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(scores)],
-                                             [*batch.schema.names, "lang_pred", "score"])
-
-    schema = StructType(list(kept.schema)).add("lang_pred", "string").add("score", "double")
-    return kept.mapInArrow(predict, schema)
+            languages, best, total = _score(known.value, batch.column("text").to_pylist())
+            columns = dict(zip(batch.schema.names, batch.columns))
+            if not first:
+                earlier = columns["score"].field("best").to_numpy(zero_copy_only=False)
+                languages = [old if keep else new for old, new, keep in zip(columns["lang_pred"].to_pylist(), languages, earlier >= best)]
+                best = np.maximum(best, earlier)
+                total = np.logaddexp(total, columns["score"].field("total").to_numpy(zero_copy_only=False))
+            columns["lang_pred"] = pa.array(languages, pa.string())
+            columns["score"] = pa.StructArray.from_arrays([pa.array(best), pa.array(total)], ["best", "total"])
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    fields = [f for f in documents.schema if f.name not in ("lang_pred", "score")]
+    schema = StructType(fields).add("lang_pred", "string").add("score", StructType().add("best", "double").add("total", "double"))
+    return documents.mapInArrow(predict, schema)

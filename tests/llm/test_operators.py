@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketrec.llm import queries
+from basketrec.llm import language, queries
 from basketrec.llm.embedding_dedup import near_duplicate_vectors
 from basketrec.llm.fingerprints import fingerprints_with_edits, likeness, signatures
 from basketrec.llm.language import fit_language_model, predict_language
@@ -127,6 +127,23 @@ def test_languages_and_odd_texts(spark, documents):
     assert predict_language(text, model).first()["lang_pred"] == "de"
 
 
+def test_every_language_is_learned(spark, documents, monkeypatch):
+    rows = [(i, " ".join(w.translate(str.maketrans("0123456789", "abcdefghij")) for w in words(i % 5, 20)), f"l{i % 5}", "", "", "") for i in range(25)]
+    table = spark.createDataFrame(rows, DOCUMENT)
+    whole = predict_language(table.unionByName(documents), fit_language_model(table)).select("doc_id", "text", "lang_pred", "score").collect()
+    monkeypatch.setattr(language, "LANGUAGES_AT_ONCE", 2)
+    model = fit_language_model(table)
+    assert [part.languages for part in model] == [["l0", "l1"], ["l2", "l3"], ["l4"]]
+    parts = predict_language(table.unionByName(documents), model).select("doc_id", "text", "lang_pred", "score").collect()
+
+    def key(row) -> tuple:
+        return str(row["doc_id"]), row["text"] or ""
+
+    for a, b in zip(sorted(whole, key=key), sorted(parts, key=key), strict=True):
+        assert a[:3] == b[:3] and a["score"] == pytest.approx(b["score"])
+    assert all(r["lang_pred"] == f"l{r['doc_id'] % 5}" for r in predict_language(table, model).collect())
+
+
 def test_held_out_accuracy(spark, table_root_01):
     languages = queries.document_languages(spark, table_root_01).where("held_out")
     truth = spark.read.parquet(f"{table_root_01}/documents.parquet").select("doc_id", "lang")
