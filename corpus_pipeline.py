@@ -47,8 +47,14 @@ def select_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def select_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents in a known language; those without letters or of an unclear language go."""
-    predicted = predict_language(_wrapped(docs), fit_language_model(docs))
+    """Keep documents in a known language; those without letters or of an unclear language go.
+
+    If no document names its language, none can be learned, and all documents with letters stay.
+    """
+    model = fit_language_model(docs)
+    if not model:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    predicted = predict_language(_wrapped(docs), model)
     clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return predicted.where(clear).select("row.*")
 

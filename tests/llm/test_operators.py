@@ -21,6 +21,7 @@ from basketrec.llm.quality import fit_quality_model, grade_documents
 from basketrec.llm.token_lengths import length_histogram, suffix_sums, truncated_total
 from basketrec.llm.tokens import document_ids, tokenizer_dir
 from basketrec.llm.url_blocking import judge_pages, link_targets
+from corpus_pipeline import select_language
 
 DOCUMENT = "doc_id long, text string, lang string, source string, rep string, size string"
 
@@ -144,6 +145,13 @@ def test_every_language_is_learned(spark, documents, monkeypatch):
     assert all(r["lang_pred"] == f"l{r['doc_id'] % 5}" for r in predict_language(table, model).collect())
 
 
+def test_documents_with_letters_stay_if_no_language_is_known(spark, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = select_language(spark, unlabelled, "")
+    assert kept.columns == documents.columns
+    assert {r["doc_id"] for r in kept.collect()} == {None, *range(14)} - {6, 7, 8, 10}
+
+
 def test_held_out_accuracy(spark, table_root_01):
     languages = queries.document_languages(spark, table_root_01).where("held_out")
     truth = spark.read.parquet(f"{table_root_01}/documents.parquet").select("doc_id", "lang")
