@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketrec.llm.byte_bpe import decode_ids, encode_texts
 from basketrec.llm.embedding_dedup import near_duplicate_vectors
 from basketrec.llm.fingerprints import fingerprints_with_edits
 from basketrec.llm.language import fit_language_model, predict_language
@@ -12,9 +13,12 @@ from basketrec.llm.mixing import mix_sources
 from basketrec.llm.ngram_join import near_duplicates
 from basketrec.llm.packing import pack_documents
 from basketrec.llm.quality import fit_quality_model, grade_documents
+from basketrec.llm.source_divergence import compare_sources
 from basketrec.llm.token_lengths import length_histogram, suffix_sums
 from basketrec.llm.tokens import tokenizer_dir
 from basketrec.llm.url_blocking import judge_pages
+from basketrec.llm.vector_codes import codebook_digest, compress_vectors
+from basketrec.session import materialize
 from basketrec.sources.tables import table_path
 
 
@@ -95,3 +99,28 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint, beside those of an edited copy and of the next document."""
     return fingerprints_with_edits(_table(spark, root, "documents"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes decoded from them."""
+    path = f"{tokenizer_dir()}/byte_bpe_50k.json"
+    decoded = decode_ids(encode_texts(_table(spark, root, "documents"), path), path)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code with its error, beside the error of all vectors of its label."""
+    codes, codebooks = compress_vectors(_table(spark, root, "embeddings"))
+    stored = materialize(codes, "vector-codes")
+    per_label = stored.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    return (stored.join(per_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", code.alias("code"), "error", "label_error",
+                    F.lit(codebook_digest(codebooks)).alias("codebooks_sha256")))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of every language differ from each other, and the words that mark each."""
+    return compare_sources(_table(spark, root, "documents"))
