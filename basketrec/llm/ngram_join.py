@@ -13,13 +13,19 @@ exact sets.
   compared. Documents that hold little besides such shingles are sketched a
   second time with them, and compared with each other.
 * Sets of up to ``SMALL`` shingles use each shingle as a block of its own:
-  no linked pair can be missed whose smaller set has ``EXACT`` shingles or fewer.
+  no linked pair can be missed.
 * Larger sets are spread over 2^level blocks (one to 2.7 shingles in each), of
   which the first ``BLOCKS`` are kept, and up to three times as many where shared
   shingles were left out. A pair at exactly 0.75 agrees in each with a chance
   of at least 0.42 if no shingles were left out, so the chance to miss it in all
-  of them is below one in ten million. It is highest, about one in two thousand, where
-  one set contains the other and nearly two thirds of the larger one were left out.
+  of them is below one in ten million.
+* Where more than a fifth of the shingles were left out, too few blocks may be left to agree. Such a set also
+  has its lowest shingle hashes as blocks, a quarter of the set and one more:
+  as the other set of a linked pair lacks a quarter at most, the lowest hash they share is among them in both.
+  So a pair can only be missed if one of its sets keeps four fifths of its
+  shingles, with a chance of about three in a million at worst.
+* ``exact`` uses the lowest hashes for all sets. Then no linked pair can be
+  missed, but near copies that are not linked are compared far more often.
 
 Groups of any size are handled without listing their pairs. Equal sets are
 one document from the start. Then each document of a block group is compared
@@ -39,11 +45,12 @@ from pyspark.sql import functions as F
 
 from basketrec.llm.components import connected_components
 from basketrec.llm.hashing import mix, shingle_sets, text_slices
-from basketrec.session import materialize
+from basketrec.session import discard, materialize
 
-EXACT = 128
-SMALL = 4 * EXACT // 3
+SMALL = 43
 BLOCKS = 32
+# Below this share of shingles that are not frequent, single shingles are blocks as well.
+FEW_OWN = 0.8
 LANES = 126  # 7 bits each, 7 in a long
 # Rows of one block value or one compared document that a single task takes at most.
 SLICE_ROWS = 2000
@@ -89,14 +96,17 @@ def frequent_shingles(documents: DataFrame) -> np.ndarray:
 def _levels(n: int) -> list[int]:
     """The block levels of a set of ``n`` shingles; sets within a factor of 4/3 share one. 0: a block each."""
     level = n.bit_length() - 1
-    levels = [level] if n > EXACT else []
+    levels = [level] if n > 32 else []
     if n > SMALL and 3 * n < 4 << level:
         levels.append(level - 1)
     return levels + [0] * (n <= SMALL)
 
 
 def _band(shingles: np.ndarray, level: int, blocks: int, family: int) -> dict:
-    """Filled blocks as 64-bit values with their place mixed in, and 126 lanes of 7 bits from at least 128 blocks."""
+    """Filled blocks as 64-bit values with their place mixed in, and 126 lanes of 7 bits from at least 128 blocks.
+
+    At level 0 the first ``blocks`` shingles are the blocks.
+    """
     spread = shingles * np.uint64(0x9FB21C651E98DF25)
 
     def sums(width: int, kept: int) -> np.ndarray:
@@ -106,7 +116,7 @@ def _band(shingles: np.ndarray, level: int, blocks: int, family: int) -> dict:
         np.bitwise_xor.at(total, place[near].astype(np.int64), shingles[near])
         return total
 
-    values = shingles
+    values = shingles[:blocks]
     if level:
         filled = np.flatnonzero(values := sums(level, blocks))
         values = values[filled] + filled.astype(np.uint64)
@@ -122,12 +132,17 @@ def _without(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return shingles[frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] != shingles]
 
 
-def _bands(shingles: np.ndarray, own: np.ndarray) -> list[dict]:
+def _bands(shingles: np.ndarray, own: np.ndarray, exact: bool) -> list[dict]:
     n = len(shingles)
-    blocks = min(3 * BLOCKS, BLOCKS * n // max(1, len(own)))
-    bands = [_band(own, level, blocks, 0) for level in _levels(n)]
+    lowest = n if n <= SMALL else n // 4 + 1
+    levels = [level for level in _levels(n) if level and not exact]
+    bands = [_band(own, level, min(3 * BLOCKS, BLOCKS * n // max(1, len(own))), 0) for level in levels]
+    if exact or n <= SMALL or len(own) < FEW_OWN * n:
+        bands.append(_band(own, 0, lowest, 0))
     if 3 * len(own) <= n:
-        bands += [_band(shingles, level, BLOCKS, 1) for level in _levels(n)]
+        bands += [_band(shingles, level, BLOCKS, 1) for level in levels]
+        if exact or n <= SMALL:
+            bands.append(_band(shingles, 0, lowest, 1))
     return bands
 
 
@@ -135,7 +150,7 @@ _PLACES = np.arange(0, 56, 8, dtype=np.uint64)
 _BANDS = pa.list_(pa.struct([("width", pa.int32()), ("blocks", pa.list_(pa.int64())), ("lanes", pa.list_(pa.int64()))]))
 
 
-def sketches(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
+def sketches(documents: DataFrame, frequent: np.ndarray, exact: bool = False) -> DataFrame:
     """One row per document: set size, a digest that equal sets share, and the parity sketches of its size bands."""
     known = documents.sparkSession.sparkContext.broadcast(frequent)
 
@@ -147,7 +162,7 @@ def sketches(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([len(s) for s in own], pa.int64()), pa.array(digests, pa.string()),
-                 pa.array([_bands(s, o) if len(s) else [] for s, o in zip(sets, own)], _BANDS)],
+                 pa.array([_bands(s, o, exact) if len(s) else [] for s, o in zip(sets, own)], _BANDS)],
                 ["doc_id", "n_shingles", "n_own", "digest", "bands"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -155,12 +170,12 @@ def sketches(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
                 "bands array<struct<width:int,blocks:array<long>,lanes:array<long>>>")
 
 
-def _may_link(x: str, y: str) -> Column:
+def _may_link(x: str, y: str, exact: bool) -> Column:
     """Whether sizes and sketches of two rows allow a similarity of 0.75.
 
     Linked sets differ in at most ``limit`` shingles and so in as many blocks.
     Where only the first of many more blocks are kept, these hold their share
-    of the differing ones, plus five standard deviations at most.
+    of the differing ones, plus five standard deviations at most (not used if ``exact``).
     """
     different = F.lit(0)
     for i in range(LANES // 7):
@@ -172,7 +187,7 @@ def _may_link(x: str, y: str) -> Column:
     limit = (n + m) / 7
     kept = F.exp(-limit / F.col(f"{x}.width"))
     share = LANES * (1 - kept) + 5 * F.sqrt(LANES * kept * (1 - kept))
-    return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (different <= F.least(limit, share))
+    return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (different <= (limit if exact else F.least(limit, share)))
 
 
 def _first_shared() -> Column:
@@ -220,7 +235,7 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return ordered.select("left", "doc_id", "text").mapInArrow(_compare, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, exact: bool = False) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: the near-duplicate component of every row of ``documents``.
 
     ``component_id`` is the smallest ``doc_id`` that links reach, the document
@@ -228,11 +243,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nothing. Rows without a ``doc_id`` have a NULL component. Rows that repeat
     a ``doc_id`` are expected to repeat its text too.
     """
-    stored = materialize(sketches(documents, frequent_shingles(documents)), "sketches")
-    distinct = materialize(stored.where("doc_id IS NOT NULL AND digest IS NOT NULL")
+    sketched = materialize(sketches(documents, frequent_shingles(documents), exact), "sketches")
+    distinct = materialize(sketched.where("doc_id IS NOT NULL AND digest IS NOT NULL")
                            .groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
                                                   F.first("n_own").alias("n_own"), F.first("bands").alias("bands")),
                            "distinct-sets")
+    stored = materialize(sketched.select("doc_id", "n_shingles", "digest"), "documents")
+    discard(sketched)
     texts = documents.join(distinct.select("doc_id"), "doc_id", "left_semi")
     bands = distinct.select("doc_id", "n", "n_own", F.posexplode("bands").alias("band", "sketch"))
     blocks = bands.select("doc_id", "n_own", "band", F.explode("sketch.blocks").alias("block"))
@@ -242,6 +259,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     typical = materialize(members.groupBy("block").agg(F.min(F.struct("n_own", "doc_id")).alias("typical"))
                           .select("block", F.col("typical.doc_id").alias("a")), "typical-members")
+    discard(shared)
     with_typical = members.join(typical, "block").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
     links = materialize(verified(materialize(with_typical, "pairs"), texts), "links")
     tied = materialize(connected_components(links, "a", "b"), "components")
@@ -249,6 +267,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # What is still apart: block groups with more than one component, cut into slices that are joined one by one.
     placed = materialize(members.join(tied.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                          .withColumn("component_id", F.coalesce("component_id", "doc_id")), "placed-members")
+    discard(members)
+    discard(typical)
     apart = materialize(placed.groupBy("block").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
                                                     F.ceil(F.count(F.lit(1)) / GROUP_SLICE).alias("slices"))
                         .where("low < high").select("block", "slices"), "open-blocks")
@@ -256,15 +276,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sketched = bands.select("doc_id", "band", "n", "sketch.width", "sketch.lanes", codes.alias("codes"))
     rest = materialize(placed.join(apart, "block").select("block", "slices", "doc_id", "band", "component_id")
                        .join(sketched, ["doc_id", "band"]), "open-members")
+    discard(placed)
+    discard(apart)
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     x = rest.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices")).repartition(tasks, "block", "slice").alias("x")
     y = (rest.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
          .repartition(tasks, "block", "slice").alias("y"))
     pairs = (x.join(y, (F.col("x.block") == F.col("y.block")) & (F.col("x.slice") == F.col("y.slice"))
-                    & (F.col("x.component_id") < F.col("y.component_id")) & _may_link("x", "y")
+                    & (F.col("x.component_id") < F.col("y.component_id")) & _may_link("x", "y", exact)
                     & _first_shared())
              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    more = materialize(verified(materialize(pairs.join(links, ["a", "b"], "left_anti"), "pairs"), texts), "links")
+    candidates = materialize(pairs.join(links, ["a", "b"], "left_anti"), "pairs")
+    discard(rest)
+    more = materialize(verified(candidates, texts), "links")
     components = materialize(connected_components(links.unionByName(more), "a", "b"), "components")
 
     named = materialize(distinct.select("digest", F.col("doc_id").alias("id"))
