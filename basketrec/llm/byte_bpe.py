@@ -3,16 +3,16 @@
 A byte-level vocabulary writes each of the 256 byte values as one printable
 character, so every text can be encoded without an unknown token, and a
 token may hold only a part of a character. Encoding cuts texts by the
-vocabulary's pattern, writes each different piece in those characters and has
-the ``tokenizers`` library merge it, once while it is remembered. Decoding
-looks up the bytes behind the ids.
+vocabulary's pattern, writes every piece in those characters and has the
+``tokenizers`` library merge it; pieces that were met before are not merged
+again. Decoding looks up the bytes behind the ids.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from basketrec.llm.tokens import PATTERN
 
 PIECES = regex.compile(PATTERN)
 # Encoded pieces that a process remembers at most, and the characters of the longest one.
-KNOWN_PIECES, LONGEST_KNOWN = 1 << 19, 64
+KNOWN_PIECES, LONGEST_KNOWN = 1 << 18, 64
 
 
 def byte_characters() -> dict[str, int]:
@@ -36,13 +36,13 @@ def byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-class Vocabulary:
-    """One vocabulary file with the pieces encoded so far and the bytes of every token."""
+class Vocabulary(dict):
+    """One vocabulary file with the bytes of every token and, as a dictionary, the ids of the pieces met so far."""
 
     def __init__(self, path: str):
+        super().__init__()
         tokenizer = Tokenizer.from_file(path)
         self.model = tokenizer.model
-        self.known: dict[str, list[int]] = {}
         byte_of = byte_characters()
         self.characters = {byte: character for character, byte in byte_of.items()}
         special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
@@ -54,21 +54,20 @@ class Vocabulary:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of every text. Names of special tokens in a text are ordinary text."""
-        cut = [PIECES.findall(text) for text in texts]
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        new = set(chain.from_iterable(cut)).difference(self.known)
-        for piece in new:
-            written = piece.encode().decode("latin-1").translate(self.characters)
-            self.known[piece] = [token.id for token in self.model.tokenize(written)]
-        ids = [np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.int32) for pieces in cut]
-        for piece in new:
-            if len(piece) > LONGEST_KNOWN:
-                del self.known[piece]
+    def __missing__(self, piece: str) -> bytes:
+        """The ids of a new piece, four bytes each, remembered unless it is long."""
+        written = piece.encode().decode("latin-1").translate(self.characters)
+        ids = array("i", [token.id for token in self.model.tokenize(written)]).tobytes()
+        if len(piece) <= LONGEST_KNOWN:
+            self[piece] = ids
         return ids
 
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text. Names of special tokens in it are ordinary text."""
+        if len(self) > KNOWN_PIECES:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, PIECES.findall(text))), np.int32)
+
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes behind ``ids``, one after another."""
         lengths = self.lengths[ids]
@@ -89,30 +88,33 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+def _lists(values: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, values)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, int), *values]), kind))
+    flat = np.concatenate([np.zeros(0, np.int32), *values], dtype=np.int32, casting="same_kind")
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
-def encode_texts(documents: DataFrame, path: str) -> DataFrame:
+def encode_texts(documents: DataFrame, path: str, offsets: bool = True) -> DataFrame:
     """``(doc_id, ids, first, beyond)``: every text's token ids and the characters ``first`` to ``beyond`` - 1 of each.
 
     ``path`` is the vocabulary's file, to be found on every machine. A NULL or
     empty text has no tokens. Every row gives one row, repeated ones included;
-    columns other than ``doc_id`` and ``text`` play no part.
+    columns other than ``doc_id`` and ``text`` play no part. Without ``offsets`` the last two columns are left out.
     """
+    columns = ["ids", "first", "beyond"] if offsets else ["ids"]
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(path)
         for batch in text_slices(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            ids = words.encode(texts)
-            places = [words.offsets(text.encode(), found) for text, found in zip(texts, ids)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), _lists(ids, pa.int32()), _lists([p[0] for p in places], pa.int32()),
-                 _lists([p[1] for p in places], pa.int32())], ["doc_id", "ids", "first", "beyond"])
+            found = [(words.encode(text),) for text in texts]
+            if offsets:
+                found = [(ids, *words.offsets(text.encode(), ids)) for text, (ids,) in zip(texts, found)]
+            lists = [_lists([row[i] for row in found]) for i in range(len(columns))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], ["doc_id", *columns])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id long, ids array<int>, first array<int>, beyond array<int>")
+        encode, ", ".join(["doc_id long", *[f"{name} array<int>" for name in columns]]))
 
 
 def decode_ids(encoded: DataFrame, path: str) -> DataFrame:

@@ -104,7 +104,7 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them."""
     path = f"{tokenizer_dir()}/byte_bpe_50k.json"
-    decoded = decode_ids(encode_texts(_table(spark, root, "documents"), path), path)
+    decoded = decode_ids(encode_texts(_table(spark, root, "documents"), path, offsets=False), path)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
