@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,58 +28,84 @@ from basketrec.session import materialize
 
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
-# Postings (one per term and source) and bytes of terms that a block holds before it is handed on.
-BLOCK_POSTINGS, BLOCK_BYTES = 300_000, 32 << 20
-# Rows of a run that are turned into Arrow at once, and pairs of sources corrected at once.
-RUN_ROWS, CORRECTED = 20_000, 1 << 20
-SCALE = 1_000_000_000
+# Postings (one per term and source) and bytes of text that a block takes in before it is handed on.
+BLOCK_POSTINGS, BLOCK_BYTES = 600_000, 128 << 20
+# Bytes of a text that are cut into terms at once, and pairs of sources corrected at once.
+STRETCH, CORRECTED = 4 << 20, 1 << 20
+ROWS = 20_000  # in a record batch
 
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _POSTINGS = "lang string, term string, documents long, sources array<string>, counts array<long>"
 
 
-def terms(text: str) -> list[bytes]:
-    """The runs of letters A-Z and non-ASCII characters, in UTF-8, with only A-Z lower-cased."""
-    return text.encode().translate(_LETTERS).split(b" ")
+def terms(text: str) -> Iterator[list[bytes]]:
+    """The runs of letters A-Z and non-ASCII characters, in UTF-8, with only A-Z lower-cased, a few megabytes at a time."""
+    letters, start = text.encode().translate(_LETTERS), 0
+    while start < len(letters):
+        end = letters.find(b" ", start + STRETCH)
+        end = len(letters) if end < 0 else end
+        yield letters[start:end].split()
+        start = end
+
+
+def _lists(ends: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
+
+def _added_up(rows: pa.Table) -> pa.Table:
+    """One row for each run of rows with equal terms, with their postings added up."""
+    if not len(rows):
+        return rows
+    lang, term, documents, sources, counts = (column.combine_chunks() for column in rows.columns)
+    new = np.ones(len(rows), bool)
+    new[1:] = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(term[1:], term[:-1])).to_numpy(zero_copy_only=False)
+    firsts = np.flatnonzero(new)
+    names = sources.flatten().dictionary_encode()
+    key = np.repeat(np.cumsum(new) - 1, sources.value_lengths()) * len(names.dictionary) + names.indices.to_numpy()
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    postings = np.flatnonzero(np.diff(key, prepend=-1))
+    row, name = np.divmod(key[postings], len(names.dictionary))
+    ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(firsts)))])
+    return pa.table([lang.take(pa.array(firsts)), term.take(pa.array(firsts)), np.add.reduceat(documents.to_numpy(), firsts),
+                     _lists(ends, names.dictionary.take(pa.array(name))),
+                     _lists(ends, pa.array(np.add.reduceat(counts.flatten().to_numpy()[order], postings)))], rows.column_names)
 
 
 class Block:
-    """Postings of one language and term after another, until memory is full."""
+    """Occurrences and documents of every term by language and source, until memory is full."""
 
     def __init__(self):
-        self.postings: dict[tuple[str, bytes], dict[str, int]] = defaultdict(dict)
-        self.documents: Counter[tuple[str, bytes]] = Counter()
-        self.size = self.bytes = 0
+        self.counts, self.documents = defaultdict(Counter), defaultdict(Counter)
+        self.postings = self.bytes = 0
 
     def add(self, lang: str, source: str, text: str) -> None:
-        counts = Counter(terms(text))
-        counts.pop(b"", None)
-        for term, count in counts.items():
-            sources = self.postings[lang, term]
-            if source not in sources:
-                self.size += 1
-                self.bytes += len(term)
-            sources[source] = sources.get(source, 0) + count
-            self.documents[lang, term] += 1
+        counts, found = self.counts[lang, source], set()
+        self.postings -= len(counts)
+        for words in terms(text):
+            counts.update(words)
+            found.update(words)
+        self.documents[lang, source].update(found)
+        self.postings += len(counts)
+        self.bytes += len(text)
 
     def full(self) -> bool:
-        return self.size >= BLOCK_POSTINGS or self.bytes >= BLOCK_BYTES
+        return self.postings >= BLOCK_POSTINGS or self.bytes >= BLOCK_BYTES
 
     def run(self) -> Iterator[pa.RecordBatch]:
-        """All postings in term order."""
-        keys = sorted(self.postings)
-        for start in range(0, len(keys), RUN_ROWS):
-            part = keys[start:start + RUN_ROWS]
-            yield _postings([(lang, term.decode(), self.documents[lang, term], self.postings[lang, term])
-                             for lang, term in part])
-
-
-def _postings(rows: list[tuple[str, str, int, dict[str, int]]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({
-        "lang": pa.array([row[0] for row in rows], pa.string()), "term": pa.array([row[1] for row in rows], pa.string()),
-        "documents": pa.array([row[2] for row in rows], pa.int64()),
-        "sources": pa.array([list(row[3]) for row in rows], pa.list_(pa.string())),
-        "counts": pa.array([list(row[3].values()) for row in rows], pa.list_(pa.int64()))})
+        """The block's postings in the order of their terms."""
+        tables = []
+        for (lang, source), counts in self.counts.items():
+            n, documents = len(counts), self.documents[lang, source]
+            ends = np.arange(n + 1)
+            tables.append(pa.table({
+                "lang": pa.array([lang] * n, pa.string()), "term": pa.array(list(counts), pa.binary()).cast(pa.string()),
+                "documents": pa.array([documents[term] for term in counts], pa.int64()),
+                "sources": _lists(ends, pa.array([source] * n, pa.string())),
+                "counts": _lists(ends, pa.array(list(counts.values()), pa.int64()))}))
+        if tables:
+            rows = pa.concat_tables(tables)
+            yield from _added_up(rows.sort_by([("lang", "ascending"), ("term", "ascending")])).to_batches(ROWS)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,21 +120,18 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the postings of equal terms, which come one after another."""
-    current, documents, sources, done = None, 0, Counter(), []
+    """Add up the postings of equal terms, which come one after another, and keep those of enough documents."""
+    def kept(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        return iter(rows.filter(pc.greater_equal(rows["documents"], LEAST_DOCUMENTS)).to_batches())
+
+    last = None
     for batch in batches:
-        for lang, term, n, names, counts in zip(*(column.to_pylist() for column in batch.columns)):
-            if (lang, term) != current:
-                if documents >= LEAST_DOCUMENTS:
-                    done.append((*current, documents, sources))
-                current, documents, sources = (lang, term), 0, Counter()
-            documents += n
-            for name, count in zip(names, counts):
-                sources[name] += count
-        yield _postings(done)
-        done = []
-    if documents >= LEAST_DOCUMENTS:
-        yield _postings([(*current, documents, sources)])
+        rows = pa.Table.from_batches([batch])
+        rows = _added_up(pa.concat_tables([last, rows]) if last else rows)
+        yield from kept(rows[:-1])
+        last = rows[-1:]
+    if last:
+        yield from kept(last)
 
 
 def term_frequencies(documents: DataFrame) -> DataFrame:
