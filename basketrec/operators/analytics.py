@@ -42,6 +42,26 @@ def reorder_rates_by(lines: DataFrame, products: DataFrame, names: DataFrame, ke
             .select(key, name, "n_lines", "n_reordered", "reorder_rate"))
 
 
+CATALOG_LEVELS = ["all", "department", "aisle", "product"]
+
+
+def reorder_rates_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Reorder rates of the prior lines overall, per department, per aisle within it and per product.
+
+    ``level`` tells a total from a group of lines without a department or
+    aisle, whose ids are NULL as well. The lines are counted per product
+    first, so only one row a product is repeated for the four levels.
+    """
+    keys = ["department_id", "aisle_id", "product_id"]
+    counts = per_product_counts(lines).join(products.select(*keys), "product_id", "left")
+    # One bit per id that is left out, the last id's lowest: 7 for all, 3, 1 and 0 for a product.
+    level = F.element_at(F.array(*map(F.lit, CATALOG_LEVELS)), (4 - F.bit_count(F.grouping_id())).cast("int"))
+    rates = counts.rollup(*keys).agg(level.alias("level"), F.sum("n_lines").alias("n_lines"),
+                                     F.sum("n_reordered").alias("n_reordered"))
+    return rates.select("level", *keys, "n_lines", "n_reordered",
+                        F.try_divide(F.col("n_reordered").cast("double"), F.col("n_lines")).alias("reorder_rate"))
+
+
 def product_popularity_top(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products on the most prior lines (ties to the lower id), with names and positions."""
     top = per_product_counts(lines).orderBy(F.col("n_lines").desc(), F.col("product_id").asc()).limit(k)

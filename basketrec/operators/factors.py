@@ -39,11 +39,19 @@ def _dense_index(ids: DataFrame, column: str, index: str) -> DataFrame:
     return numbered.select(column, (F.col("position") - 1).cast("int").alias(index))
 
 
+def dense_indexes(triples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored 32-bit numbers of all users and of all products, for one or more fits."""
+    return (materialize(_dense_index(triples, "user_id", "u"), "user-index"),
+            materialize(_dense_index(triples, "product_id", "i"), "item-index"))
+
+
 def fit_factor_model(triples: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_ITERATIONS,
                      reg: float = DEFAULT_REG, seed: int = DEFAULT_SEED, bias: BiasModel | None = None,
-                     blocks: int | None = None) -> FactorModel:
+                     blocks: int | None = None, indexes: tuple[DataFrame, DataFrame] | None = None) -> FactorModel:
     """Fit bias terms, then seeded explicit ALS on the bias residuals.
 
+    Several fits on parts of the same triples can share their ``bias`` and ``indexes``.
+
     ``blocks`` (user and item blocks of ALS) defaults to the cluster's
     default parallelism, so the factor updates spread over every executor
     instead of ALS's fixed ten blocks.
@@ -52,8 +60,7 @@ def fit_factor_model(triples: DataFrame, rank: int = DEFAULT_RANK, max_iter: int
     bias = bias or fit_bias_model(triples)
     resid = bias_score(triples.select("user_id", "product_id", "rating"), bias).select(
         "user_id", "product_id", (F.col("rating") - F.col("base")).alias("residual"))
-    user_index = materialize(_dense_index(triples, "user_id", "u"), "user-index")
-    item_index = materialize(_dense_index(triples, "product_id", "i"), "item-index")
+    user_index, item_index = indexes or dense_indexes(triples)
     train = resid.join(user_index, "user_id").join(item_index, "product_id").select("u", "i", "residual")
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="u", itemCol="i",
               ratingCol="residual", implicitPrefs=False, nonnegative=False, coldStartStrategy="nan",

@@ -60,3 +60,16 @@ def first_rows_by_key(df: DataFrame, key: str, within: list[Column], n: int) ->
                .where(F.col("_before") + F.col("_n") <= n)
                .select(*df.columns))
     return kept.unionByName(partial)
+
+
+def running_maximum(df: DataFrame, order: list[Column], value: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` up to and including each row in ``order``; NULL before the first one."""
+    marked = materialize(df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"),
+                                                   F.monotonically_increasing_id().alias("_id")), "sorted")
+    # One row per partition of the sorted rows.
+    parts = marked.groupBy("_part").agg(F.max(value).alias("_greatest"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select("_part", F.max("_greatest").over(earlier).alias("_before"))
+    inside = Window.partitionBy("_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (marked.join(F.broadcast(before), "_part")
+            .select(*df.columns, F.greatest(F.col("_before"), F.max(value).over(inside)).alias(out)))

@@ -24,11 +24,18 @@ def rating_triples(features: DataFrame, closed_top: bool = False) -> DataFrame:
             .where(F.col("rating").isNotNull()))
 
 
-def product_reorder_ratings(product_stats: DataFrame) -> DataFrame:
+def pair_ratings(pairs: DataFrame, product_stats: DataFrame, closed_top: bool = False) -> DataFrame:
+    """The same triples straight from the purchase pairs: each pair takes its product's rating, in one join."""
+    rated = product_reorder_ratings(product_stats, closed_top).where(F.col("rating").isNotNull())
+    return (pairs.where(F.col("product_id").isNotNull()).select("user_id", "product_id")
+            .join(rated.select("product_id", "rating"), "product_id").select("user_id", "product_id", "rating"))
+
+
+def product_reorder_ratings(product_stats: DataFrame, closed_top: bool = False) -> DataFrame:
     """Per product: repeat-buyer share and the rating it implies (shared by all its buyers)."""
     p = reorder_probability("product_seq_time_1", "product_seq_time_2")
     return (product_stats.where(F.col("product_id").isNotNull())
-            .select("product_id", p.alias("reorder_prob"), rating_bucket(p).alias("rating")))
+            .select("product_id", p.alias("reorder_prob"), rating_bucket(p, closed_top).alias("rating")))
 
 
 def cap_rows(df: DataFrame, n: int, order_by: list) -> DataFrame:

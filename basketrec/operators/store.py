@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketrec.functions.columns import (
     feature_folder_name, key_file_name, key_folder, parse_utc, result_file_name,
 )
+from basketrec.operators.ordering import running_maximum
 
 MARKER = "_SUCCESS"
 TEMPORARY = "_temporary/"
@@ -103,3 +104,21 @@ def snapshot_names(listing: DataFrame) -> DataFrame:
     ts = F.col("last_modified")
     return listing.select("object_key", feature_folder_name(ts).alias("feature_folder"),
                           result_file_name(ts).alias("result_name"))
+
+
+def requests_with_snapshot(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every request with the newest snapshot that was complete when it arrived, and that snapshot's age.
+
+    Requests and completions are put in one order of time, and the newest
+    completion so far is carried along it: no request meets more than one
+    snapshot, however many there are. ``snapshots`` are those of ``complete_snapshots``.
+    """
+    completed = F.struct("completed_at", "folder")
+    events = requests.select("request_id", "received_at", F.col("received_at").alias("at"), F.lit(1).alias("is_request"),
+                             F.lit(None).cast("struct<completed_at: timestamp, folder: string>").alias("completed"))
+    marks = snapshots.select(F.lit(None).cast("long").alias("request_id"), F.lit(None).cast("timestamp").alias("received_at"),
+                             F.col("completed_at").alias("at"), F.lit(0).alias("is_request"), completed.alias("completed"))
+    order = [F.col("at").asc(), F.col("is_request").asc(), F.col("request_id").asc()]
+    known = running_maximum(events.unionByName(marks), order, "completed", "newest").where("is_request = 1")
+    age = F.floor((F.unix_micros("received_at") - F.unix_micros("newest.completed_at")) / 1_000_000)
+    return known.select("request_id", "received_at", "newest.folder", "newest.completed_at", age.alias("age_seconds"))

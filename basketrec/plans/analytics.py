@@ -44,6 +44,19 @@ def aisle_reorder_rates(spark: SparkSession, root: str) -> DataFrame:
                                 read_table(spark, root, "aisles"), "aisle_id", "aisle")
 
 
+REORDER_RATES_ROLLUP_SQL = sql.with_ctes([sql.PRIOR_LINES], """
+SELECT CASE GROUPING(department_id, aisle_id, l.product_id) WHEN 7 THEN 'all' WHEN 3 THEN 'department' WHEN 1 THEN 'aisle'
+       ELSE 'product' END AS level, department_id, aisle_id, l.product_id, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(sum(reordered) AS BIGINT) AS n_reordered, CAST(sum(reordered) AS DOUBLE) / count(*) AS reorder_rate
+FROM prior_lines l LEFT JOIN products p ON p.product_id = l.product_id WHERE l.product_id IS NOT NULL
+GROUP BY ROLLUP (department_id, aisle_id, l.product_id)""")
+
+
+def reorder_rates_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder rates at every level of the catalog in one report."""
+    return ops.reorder_rates_rollup(_lines(spark, root), read_table(spark, root, "products"))
+
+
 PRODUCT_POPULARITY_TOP10_SQL = sql.with_ctes([sql.PRIOR_LINES], """
 SELECT CAST(row_number() OVER (ORDER BY c.n_lines DESC, c.product_id) AS INTEGER) AS position,
        c.product_id, p.product_name, c.n_lines

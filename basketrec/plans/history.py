@@ -32,7 +32,9 @@ def features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_triples_of(spark: SparkSession, root: str, closed_top: bool = False) -> DataFrame:
-    return rops.rating_triples(features(spark, root), closed_top)
+    """Rating triples from the pair summary, without the feature table, of which they need nothing else."""
+    pairs = materialize(ops.pair_summary(_lines(spark, root)), "pair-summary")
+    return rops.pair_ratings(pairs, ops.product_stats(pairs), closed_top)
 
 
 PRIOR_ORDERS_SQL = "SELECT * FROM user_orders WHERE eval_set = 'prior'"

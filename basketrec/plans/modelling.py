@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from basketrec.operators import factors as fm
 from basketrec.operators import model as bm
-from basketrec.operators import ranking
+from basketrec.operators import next_order, ranking, tuning
 from basketrec.plans import sql
 from basketrec.plans.feature_job import run_feature_job
-from basketrec.plans.history import rating_triples_of
+from basketrec.plans.history import features, rating_triples_of
 from basketrec.plans.modelling_job import read_newest_published, run_modelling_job, score_candidates
 from basketrec.session import materialize, new_run_dir
 from basketrec.sources.tables import read_table
@@ -137,6 +137,32 @@ def cross_validate_factor_model(spark: SparkSession, root: str, folds: int = bm.
     return results
 
 
+def tune_factor_model(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated errors of every setting of the factor model; the best one is fitted on all triples and stored."""
+    triples = _triples(spark, root)
+    results = tuning.cross_validate_settings(triples, tuning.SETTINGS)
+    schema = "factors int, regularization double, n_test long, rmse double, mae double, chosen boolean"
+    if not results:
+        return spark.createDataFrame([], schema)
+    best = tuning.best_setting(results)
+    tuning.write_model(tuning.fit_setting(triples, best), new_run_dir(spark, "tuned-model"))
+    return spark.createDataFrame([(*row.values(), tuning.Setting(row["factors"], row["regularization"]) == best)
+                                  for row in results], schema)
+
+
+def predict_next_order(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each bought product is in its user's next order; the fitted models are stored for later orders."""
+    orders = read_table(spark, root, "user_orders")
+    labelled = next_order.labelled_candidates(features(spark, root), orders, read_table(spark, root, "order_product"))
+    candidates = materialize(next_order.with_predictors(labelled), "next-order-candidates")
+    models = next_order.fit_next_order_models(candidates)
+    kept = new_run_dir(spark, "next-order-models")
+    for fold, model in enumerate(models):
+        if not isinstance(model, float):
+            model.write().save(f"{kept}/fold-{fold}")
+    return next_order.score_next_order(candidates, models)
+
+
 SCORE_CANDIDATES_ANCHOR_SQL = bias_sql("SELECT * FROM scored_anchor")
 
 

@@ -235,3 +235,22 @@ FROM s"""
 def snapshot_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot folder: files, bytes, completeness, failed attempts and late copies."""
     return store.snapshot_audit(_listing(spark, root))
+
+
+LOOKUPS_WITH_SNAPSHOT_SQL = """
+WITH k AS (SELECT split_part(object_key, '/', 1) AS folder, last_modified, object_key,
+                  substr(object_key, strpos(object_key, '/') + 1) AS rest
+           FROM feature_objects WHERE strpos(object_key, '/') > 0),
+f AS (SELECT folder, max(last_modified) FILTER (WHERE rest = '_SUCCESS') AS completed_at FROM k GROUP BY folder
+      HAVING completed_at IS NOT NULL
+         AND count(*) FILTER (WHERE rest LIKE 'part-%.csv' AND strpos(rest, '/') = 0) > 0),
+newest AS (SELECT completed_at, max(folder) AS folder FROM f GROUP BY completed_at)
+SELECT r.request_id, r.received_at, n.folder, n.completed_at,
+       CAST(floor((epoch_us(r.received_at) - epoch_us(n.completed_at)) / 1000000) AS BIGINT) AS age_seconds
+FROM lookup_requests r ASOF LEFT JOIN newest n ON r.received_at >= n.completed_at"""
+
+
+def lookups_with_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Which feature snapshot was the newest complete one when each lookup arrived, and how old it was."""
+    return store.requests_with_snapshot(read_table(spark, root, "lookup_requests"),
+                                        store.complete_snapshots(_listing(spark, root)))
