@@ -10,6 +10,7 @@ from tests.conftest import assert_matches_sql, duck_rows
 CASES = [
     (a.department_reorder_rates, a.DEPARTMENT_REORDER_RATES_SQL),
     (a.aisle_reorder_rates, a.AISLE_REORDER_RATES_SQL),
+    (a.reorder_rates_rollup, a.REORDER_RATES_ROLLUP_SQL),
     (a.product_popularity_top10, a.PRODUCT_POPULARITY_TOP10_SQL),
     (a.reorder_rate_by_weekday_hour, a.REORDER_RATE_BY_WEEKDAY_HOUR_SQL),
     (a.days_between_orders_distribution, a.DAYS_BETWEEN_ORDERS_DISTRIBUTION_SQL),

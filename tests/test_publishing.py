@@ -15,6 +15,7 @@ from tests.conftest import assert_matches_sql, duck_rows, spark_rows
 CASES = [
     (p.flatten_recommendations, p.FLATTEN_RECOMMENDATIONS_SQL),
     (p.insert_if_absent, p.INSERT_IF_ABSENT_SQL),
+    (p.lookups_with_snapshot, p.LOOKUPS_WITH_SNAPSHOT_SQL),
     (p.publish_recommendations, p.PUBLISH_RECOMMENDATIONS_SQL),
     (p.stale_recommendation_rows, p.STALE_RECOMMENDATION_ROWS_SQL),
     (p.recommendations_with_names, p.RECOMMENDATIONS_WITH_NAMES_SQL),
