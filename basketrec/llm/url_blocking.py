@@ -41,9 +41,13 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _address(url: Column) -> Column:
-    """An address without what does not change the page: scheme, fragment, tracking parameters and a last slash."""
-    plain = F.regexp_replace(F.regexp_replace(url, r"(?s)#.*$", ""), r"(?<=[?&])(utm_[a-z]+|ref|fbclid|gclid)=[^&]*(&|$)", "")
-    return F.concat(url_host(url), F.regexp_replace(F.regexp_replace(plain, r"(?s)^.*?://[^/?#]*", ""), r"[/?&]+$", ""))
+    """An address without its scheme and fragment, which never lead to another page.
+
+    Addresses that merely look alike, by a last slash or a parameter, stay
+    apart unless a page links them.
+    """
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]+)", 1)
+    return F.concat(url_host(url), F.coalesce(F.nullif(url_path(url), F.lit("")), F.lit("/")), query)
 
 
 # A tag up to its end; a ``>`` in a quoted value does not end it.

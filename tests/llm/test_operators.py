@@ -67,10 +67,37 @@ def test_short_documents_of_shared_passages_have_a_common_block():
         larger = draw.integers(1, 1 << 63, n).astype(np.uint64)
         # The smaller set is contained in the larger one, of which 65 % are frequent shingles.
         smaller, frequent = larger[:-(-3 * n // 4)], int(0.65 * n)
-        one, other = ({b for band in _bands(s, s[frequent:]) for b in band["blocks"].tolist()} for s in (larger, smaller))
+        one, other = ({b for band in _bands(np.sort(s), np.sort(s[frequent:]), False) for b in band["blocks"].tolist()} for s in (larger, smaller))
         assert one & other, n
 
 
+def test_exact_blocks_miss_no_linked_pair():
+    draw = np.random.default_rng(5)
+    for trial in range(1500):
+        n = int(draw.integers(1, 60 if trial % 2 else 1500))
+        union = draw.integers(1, 1 << 63, n).astype(np.uint64)
+        # Of all shingles, a quarter at most are in one of the two sets only.
+        apart = int(draw.integers(0, n // 4 + 1))
+        cut = int(draw.integers(0, apart + 1))
+        one, other = union[cut:], np.concatenate([union[:cut], union[apart:]])
+        frequent = union[draw.random(n) < draw.random()]
+        codes = [{b for band in _bands(np.sort(s), np.sort(np.setdiff1d(s, frequent)), True) for b in band["blocks"].tolist()}
+                 for s in (one, other)]
+        assert codes[0] & codes[1], (n, apart, cut)
+
+
+def test_exact_mode_equals_the_default(documents):
+    assert set(near_duplicates(documents, exact=True).collect()) == set(near_duplicates(documents).collect())
+
+
+def test_a_last_slash_does_not_carry_a_block(spark):
+    pages = spark.createDataFrame([(1, "http://example.com/de/", None), (2, "http://example.com/de", None), (3, "http://example.com/de?a=1", None),
+                                   (4, "http://a.org/x", '<link rel="canonical" href="http://example.com/de/">')],
+                                  "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in judge_pages(pages, {"example.com/de/": "block"}).collect()}
+    assert got == {1: "block", 2: "allow", 3: "allow", 4: "block"}
+
+
 def test_packing_is_a_gapless_round_trip(documents):
     from tokenizers import Tokenizer
 
