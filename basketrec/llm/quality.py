@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketrec.llm.hashing import text_bytes, text_slices, word_hashes
+from basketrec.llm.hashing import mix, text_bytes, text_slices, word_hashes
+from basketrec.session import discard, materialize
 
 WORD_BUCKETS = 1 << 18  # half for whole words, half for their first four bytes
 PAIR_BUCKETS = 1 << 12
@@ -26,6 +27,9 @@ PAIR_BUCKETS = 1 << 12
 TRAINING_DOCUMENTS = 20_000
 # Features of fewer rated documents keep weight 0: they would only be learned by heart.
 LEAST_DOCUMENTS = 10
+# At most this many features of a rated text are used for fitting, chosen by a hash. With eight bytes each,
+# the driver never receives more than 330 MB, however long the texts are.
+TRAINING_FEATURES = 2048
 # Pull of every weight towards 0, so that no few words of the fitted documents decide alone.
 WEIGHT_DECAY = 3e-3
 
@@ -91,16 +95,52 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                           pa.array(values, pa.list_(pa.float32()))], ["grade", "buckets", "values"])
 
 
+def _chosen(common: np.ndarray):
+    """Of each training row, the features that ``common`` marks, a bounded number of them."""
+    rank = np.argsort(np.argsort(mix(np.arange(1, len(common) + 1, dtype=np.uint64))))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, values = [], []
+            for b, v in zip(batch.column("buckets"), batch.column("values")):
+                b, v = b.values.to_numpy(), v.values.to_numpy()
+                kept = np.flatnonzero(common[b])
+                if len(kept) > TRAINING_FEATURES:
+                    kept = np.sort(kept[np.argsort(rank[b[kept]])[:TRAINING_FEATURES]])
+                buckets.append(b[kept])
+                values.append(v[kept])
+            yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array(buckets, pa.list_(pa.int32())),
+                                              pa.array(values, pa.list_(pa.float32()))], ["grade", "buckets", "values"])
+    return choose
+
+
+def training_features(texts: DataFrame) -> pa.Table:
+    """``(grade, buckets, values)`` of rated texts, with the features that enough of them have.
+
+    The documents behind each feature are counted in Spark, so that the many
+    features of few documents never reach the driver.
+    """
+    schema = "grade int, buckets array<int>, values array<float>"
+    rows = materialize(texts.select("grade", "text").mapInArrow(_training_rows, schema), "rated-features")
+    counts = rows.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    common = np.zeros(WORD_BUCKETS + PAIR_BUCKETS, bool)
+    common[counts.where(F.col("n") >= LEAST_DOCUMENTS).select("bucket").toArrow()["bucket"].to_numpy()] = True
+    chosen = rows.mapInArrow(_chosen(common), schema).toArrow()
+    discard(rows)
+    return chosen
+
+
 def fit_quality_model(documents: DataFrame, ratings: DataFrame, epochs: int = 12, seed: int = 7) -> QualityModel:
     """Fit on ``documents`` (``doc_id``, ``text``) rated by ``ratings`` (``doc_id``, ``grade`` from 0).
 
-    Rows without an id, text or grade are left out. Without any rated text,
+    At most ``TRAINING_DOCUMENTS`` ratings are used, and ``TRAINING_FEATURES``
+    features of each text. Rows without an id, text or grade are left out. Without any rated text,
     and where all have one grade, all scores are 0 and the highest grade is certain.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("int")).where("doc_id IS NOT NULL AND grade IS NOT NULL")
     chosen = rated.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(TRAINING_DOCUMENTS)
     texts = documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-    rows = texts.select("grade", "text").mapInArrow(_training_rows, "grade int, buckets array<int>, values array<float>").toArrow()
+    rows = training_features(texts)
     weights = np.zeros(WORD_BUCKETS + PAIR_BUCKETS)
     grades = rows["grade"].to_numpy()
     if len(np.unique(grades)) < 2:
@@ -109,9 +149,7 @@ def fit_quality_model(documents: DataFrame, ratings: DataFrame, epochs: int = 12
     lengths = pc.list_value_length(rows["buckets"]).to_numpy()
     all_buckets, all_values = (pc.list_flatten(rows[name]).to_numpy() for name in ("buckets", "values"))
     del rows
-    common = np.bincount(all_buckets, minlength=len(weights))[all_buckets] >= LEAST_DOCUMENTS
-    lengths = np.add.reduceat(np.append(common, False).astype(np.int64), np.cumsum(lengths) - lengths) * (lengths > 0)
-    all_buckets, all_values, ends = all_buckets[common], all_values[common], np.cumsum(lengths)
+    ends = np.cumsum(lengths)
     top = int(grades.max())
     at_least = (grades[:, None] >= np.arange(1, top + 1)).astype(float)
     shares = np.clip(at_least.mean(axis=0), 1e-4, 1 - 1e-4)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketrec.llm import language, queries
+from basketrec.llm import language, quality, queries
 from basketrec.llm.embedding_dedup import near_duplicate_vectors
 from basketrec.llm.fingerprints import fingerprints_with_edits, likeness, signatures
 from basketrec.llm.language import fit_language_model, predict_language
@@ -204,6 +204,14 @@ def test_quality_orders_grades(spark, documents):
     assert grade_documents(documents, model).where("top_probability BETWEEN 0 AND 1").count() == documents.count()
 
 
+def test_long_rated_texts_send_a_bounded_number_of_features(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_FEATURES", 50)
+    long = " ".join(f"word{i}" for i in range(5000))
+    texts = spark.createDataFrame([(i % 2, long) for i in range(12)] + [(1, "seldom seen")], "grade int, text string")
+    rows = quality.training_features(texts)
+    assert sorted(len(b) for b in rows["buckets"].to_pylist())[1:] == [50] * 12
+
+
 def test_grades_put_toxic_texts_lowest(spark):
     marks = [(1, 1, 0), (2, 0, 0), (3, 1, 1), (4, 0, 1), (5, None, 1), (6, None, 0), (7, None, None), (8, 1, None)]
     labels = spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
