@@ -18,7 +18,7 @@ from basketrec.llm.packing import pack_documents
 from basketrec.llm.quality import fit_quality_model, grade_documents
 from basketrec.llm.queries import MIX_SHARE, SOURCE_WEIGHTS, graded_ratings
 from basketrec.llm.tokens import tokenizer_dir
-from basketrec.session import materialize
+from basketrec.session import discard, materialize
 from basketrec.sources.tables import table_path
 
 LEAST_TOP_PROBABILITY = 0.5
@@ -103,5 +103,7 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the ``documents`` of ``root``, each stored before the next one reads it."""
     docs = spark.read.parquet(table_path(root, "documents"))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, root), name.replace(" ", "-"))
+        kept = materialize(stage(spark, docs, root), name.replace(" ", "-"))
+        discard(docs)
+        docs = kept
     return docs
