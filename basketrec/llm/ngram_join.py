@@ -264,28 +264,32 @@ def near_duplicates(documents: DataFrame, exact: bool = False) -> DataFrame:
     links = materialize(verified(materialize(with_typical, "pairs"), texts), "links")
     tied = materialize(connected_components(links, "a", "b"), "components")
 
-    # What is still apart: block groups with more than one component, cut into slices that are joined one by one.
+    # What is still apart: in block groups of several components, all documents outside the largest one are compared
+    # with the others, in slices that are joined one by one.
     placed = materialize(members.join(tied.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                          .withColumn("component_id", F.coalesce("component_id", "doc_id")), "placed-members")
     discard(members)
     discard(typical)
-    apart = materialize(placed.groupBy("block").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
-                                                    F.ceil(F.count(F.lit(1)) / GROUP_SLICE).alias("slices"))
-                        .where("low < high").select("block", "slices"), "open-blocks")
+    sizes = placed.groupBy("block", "component_id").agg(F.count(F.lit(1)).alias("n"))
+    apart = materialize(sizes.groupBy("block").agg(F.max(F.struct("n", "component_id")).alias("largest"), F.sum("n").alias("rows"))
+                        .where("rows > largest.n")
+                        .select("block", F.col("largest.component_id").alias("main"),
+                                F.ceil((F.col("rows") - F.col("largest.n")) / GROUP_SLICE).alias("slices")), "open-blocks")
     codes = F.transform("sketch.blocks", lambda block: block.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
     sketched = bands.select("doc_id", "band", "n", "sketch.width", "sketch.lanes", codes.alias("codes"))
-    rest = materialize(placed.join(apart, "block").select("block", "slices", "doc_id", "band", "component_id")
+    rest = materialize(placed.join(apart, "block").select("block", "main", "slices", "doc_id", "band", "component_id")
                        .join(sketched, ["doc_id", "band"]), "open-members")
     discard(placed)
     discard(apart)
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    x = rest.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices")).repartition(tasks, "block", "slice").alias("x")
+    x = (rest.where("component_id <> main").withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+         .repartition(tasks, "block", "slice").alias("x"))
     y = (rest.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
          .repartition(tasks, "block", "slice").alias("y"))
-    pairs = (x.join(y, (F.col("x.block") == F.col("y.block")) & (F.col("x.slice") == F.col("y.slice"))
-                    & (F.col("x.component_id") < F.col("y.component_id")) & _may_link("x", "y", exact)
-                    & _first_shared())
-             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+    once = (F.col("x.component_id") < F.col("y.component_id")) | (F.col("y.component_id") == F.col("y.main"))
+    pairs = (x.join(y, (F.col("x.block") == F.col("y.block")) & (F.col("x.slice") == F.col("y.slice")) & once
+                    & (F.col("x.component_id") != F.col("y.component_id")) & _may_link("x", "y", exact) & _first_shared())
+             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
     candidates = materialize(pairs.join(links, ["a", "b"], "left_anti"), "pairs")
     discard(rest)
     more = materialize(verified(candidates, texts), "links")
