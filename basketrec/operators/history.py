@@ -88,22 +88,36 @@ def order_counts(lines: DataFrame) -> DataFrame:
     return per_order.withColumn("before", F.coalesce(F.sum("c").over(earlier), F.lit(0)))
 
 
+COPIES_AT_ONCE = 4096
+
+
+def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
+    """Every row as often as its count ``copies`` (long) says, without that column; none for 0.
+
+    Rows are repeated in blocks, so no task ever holds a large group of copies.
+    """
+    columns = [c for c in df.columns if c != copies]
+    starts = F.sequence(F.lit(0).cast("long"), F.col(copies) - 1, F.lit(COPIES_AT_ONCE).cast("long"))
+    in_block = F.least(F.col(copies) - F.col("_start"), F.lit(COPIES_AT_ONCE)).cast("int")
+    return (df.where(F.col(copies) > 0).select("*", F.explode(starts).alias("_start"))
+            .select(*columns, F.explode(F.array_repeat(F.lit(True), in_block)).alias("_copy")).select(*columns))
+
+
 def purchase_sequence(lines: DataFrame) -> DataFrame:
     """Rank each prior line within its (user, product) by order number.
 
     ``product_seq_time`` is SQL ``rank``: equal order numbers share a rank and
     leave a gap (1, 1, 2 rank 1, 1, 3). NULL products of a user form one group.
-    The ranks are computed on the collapsed order counts and joined back to
-    the lines on a NULL-safe key, so a large group of copies is never ranked
-    in one task; a hot key of that join is split by adaptive execution.
+    Equal lines are counted before the shuffle and ranked as one row, which is
+    then repeated by its count: the lines are read once, and a large group of
+    copies is never sorted.
     """
-    ranks = order_counts(lines).select(F.col("user_id").alias("r_user"), F.col("product_id").alias("r_product"),
-                                       F.col("order_number").alias("r_number"),
-                                       (F.col("before") + 1).cast("int").alias("product_seq_time"))
-    on = ((F.col("user_id") == F.col("r_user")) & F.col("product_id").eqNullSafe(F.col("r_product"))
-          & (F.col("order_number") == F.col("r_number")))
-    return lines.join(ranks, on).select("user_id", "order_id", "order_number", "product_id", "reordered",
-                                        "product_seq_time")
+    kept = ["user_id", "order_id", "order_number", "product_id", "reordered"]
+    counted = lines.groupBy(*kept).agg(F.count(F.lit(1)).alias("copies"))
+    earlier = (Window.partitionBy("user_id", "product_id").orderBy("order_number")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    rank = (F.coalesce(F.sum("copies").over(earlier), F.lit(0)) + 1).cast("int").alias("product_seq_time")
+    return repeat_rows(counted.select(*kept, "copies", rank), "copies")
 
 
 def pair_summary(lines: DataFrame) -> DataFrame:

@@ -35,10 +35,24 @@ def running_totals(df: DataFrame, order: list[Column], weight: Column | None = N
             .select(*df.columns, (F.col("_offset") + F.coalesce(F.sum("_w").over(inside), F.lit(0))).alias(out)))
 
 
+# The low bits of ``monotonically_increasing_id`` count the rows of a partition from 0.
+ROW_BITS = (1 << 33) - 1
+
+
 def number_in_order(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Add ``position`` 1..N in the total order ``order``."""
-    totals = running_totals(df, order, out="_before")
-    return totals.select((F.col("_before") + 1).alias("position"), *df.columns)
+    """Add ``position`` 1..N in the total order ``order``.
+
+    The sorted rows carry their place within their partition, so only the
+    partitions' row counts are added up and no second sort is needed.
+    """
+    sort = df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"),
+                                     F.monotonically_increasing_id().bitwiseAND(F.lit(ROW_BITS)).alias("_place"))
+    placed = materialize(sort, "sorted")
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .select((F.col("_offset") + F.col("_place") + 1).alias("position"), *df.columns))
 
 
 def first_rows_by_key(df: DataFrame, key: str, within: list[Column], n: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketrec.functions.columns import rating_bucket, reorder_probability
 from basketrec.operators.ordering import first_rows_by_key
+from basketrec.session import materialize
 
 MODELLING_ROW_CAP = 2_000_000
 
@@ -52,10 +53,12 @@ def capped_modelling_input(features: DataFrame, n: int = MODELLING_ROW_CAP) -> D
 
     A plain ``orderBy().limit(n)`` would merge up to ``n`` rows from every
     task in one final task; instead only per-user row counts are ordered, and
-    whole users are kept by a semi join (see ``first_rows_by_key``).
+    whole users are kept by a semi join (see ``first_rows_by_key``). The five
+    columns are stored first, since counting and both parts of the result read them.
     """
     cols = ["user_id", "product_id", "user_reorder_ratio", "product_seq_time_1", "product_seq_time_2"]
-    return first_rows_by_key(features.select(*cols), "user_id", [F.col("product_id").asc_nulls_first()], n)
+    rows = materialize(features.select(*cols), "modelling-rows")
+    return first_rows_by_key(rows, "user_id", [F.col("product_id").asc_nulls_first()], n)
 
 
 def distinct_users(ratings: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketrec.operators import history as ops
 from basketrec.operators import store
+from basketrec.session import completed_folders
 from basketrec.sources.feature_store import list_objects, read_features_csv, write_features_csv
 from basketrec.sources.tables import FEATURE_JOB_TABLES, read_table
 
@@ -47,11 +48,19 @@ def announce_snapshot(spark: SparkSession, store_root: str, folder: str, arrival
 
 
 def newest_complete_folder(spark: SparkSession, store_root: str) -> tuple[str, list[str]]:
-    """Folder and part keys of the newest complete snapshot; raises when the store has none."""
-    picked = store.latest_complete_snapshot(list_objects(spark, store_root)).first()
-    if picked is None:
-        raise FileNotFoundError(f"no complete feature snapshot under {store_root}")
-    return picked["folder"], list(picked["part_keys"])
+    """Folder and part keys of the newest complete snapshot; raises when the store has none.
+
+    Only the snapshots' markers are looked up, newest first; part files are
+    listed for the chosen snapshot alone, however many the store holds.
+    """
+    for folder in completed_folders(spark, store_root):
+        listing = list_objects(spark, f"{store_root.rstrip('/')}/{folder}")
+        keys = listing.select(F.concat(F.lit(folder + "/"), F.col("object_key")).alias("object_key"),
+                              "size_bytes", "last_modified")
+        picked = store.latest_complete_snapshot(keys).first()
+        if picked is not None:
+            return picked["folder"], list(picked["part_keys"])
+    raise FileNotFoundError(f"no complete feature snapshot under {store_root}")
 
 
 def read_snapshot(spark: SparkSession, store_root: str, folder: str | None = None,

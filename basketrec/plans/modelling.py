@@ -285,7 +285,8 @@ def own_user_cross_validation_lists(spark: SparkSession, root: str, factors: boo
         held_out, known = triples.where(F.col("fold") == fold).drop("fold"), triples.where(F.col("fold") != fold).drop("fold")
         predicted = (fm.predict_factor(held_out, fm.fit_factor_model(known)) if factors
                      else bm.predict_bias(held_out, bm.fit_bias_model(known)))
-        hits = ranking.held_out_list_hits(predicted).where("n_users > 0")
+        # Ranked once by prediction and once by rating.
+        hits = ranking.held_out_list_hits(materialize(predicted, "fold-predictions")).where("n_users > 0")
         folds.append(materialize(hits.select(F.lit(fold).cast("int").alias("fold"), "n_users", "n_hits",
                                              (F.col("n_hits") / (3 * F.col("n_users"))).alias("hit_rate")), "fold-hits"))
     return reduce(DataFrame.unionByName, folds)

@@ -56,14 +56,13 @@ TABLE_FILE_ROWS = 10_000
 
 def publish(spark: SparkSession, lists: DataFrame, existing: DataFrame, run_dir: str,
             run_ts: dt.datetime | None = None) -> str:
-    """Store the lists (JSON document and headed CSV), then load only new pairs into the table.
+    """Store published lists as headed CSV rows, then load only new pairs into the table.
 
     The recommendation table is a Parquet folder under ``run_dir``; the load
     appends its new rows in one job commit, files of at most 10,000 rows.
     Returns the table's path.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    io.write_lists_document(lists, f"{run_dir}/published", run_ts)
     rows_path = io.write_recommendations_csv(pub.flatten_recommendations(lists),
                                              f"{run_dir}/rows/{io.result_name(run_ts, '.csv')}")
     table = f"{run_dir}/recommendation"

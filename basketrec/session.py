@@ -104,6 +104,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def completed_folders(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[str]:
+    """Names of the folders directly under ``root`` that hold ``marker``: the newest marker first, ties by greater name."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    base = hpath(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(base) if fs.exists(base) else []:
+        done = hpath(status.getPath(), marker)
+        if status.isDirectory() and fs.exists(done):
+            found.append((fs.getFileStatus(done).getModificationTime(), status.getPath().getName()))
+    return [name for _, name in sorted(found, reverse=True)]
+
+
 def materialize(df, label: str):
     """Write ``df`` once as Parquet under the shared root and continue from the stored copy.
 

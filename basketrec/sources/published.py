@@ -98,13 +98,21 @@ def write_recommendations_jdbc(rows: DataFrame, url: str, table: str, properties
                                page_rows: int = JDBC_PAGE_ROWS, connections: int = 8) -> DataFrame:
     """Append to a relational table only the (user_id, product_id) pairs it does not hold yet.
 
-    The existing keys are read through JDBC, the new rows computed with an
-    anti join, and appended in ``page_rows``-row batches over at most
-    ``connections`` parallel connections. Returns the rows that were loaded.
+    The existing keys are read over ``connections`` connections, each taking a
+    range of user ids, the new rows computed with an anti join, and appended
+    in ``page_rows``-row batches over at most as many connections. Each task
+    commits its own rows, so a task that is retried after its commit inserts
+    them twice unless the table has a unique key. Returns the rows that were loaded.
     """
     props = dict(properties or {})
     spark = rows.sparkSession
-    existing = spark.read.jdbc(url, table, properties=props).select("user_id", "product_id")
+    rows = materialize(rows, "jdbc-rows")
+    first, last = rows.agg(F.min("user_id"), F.max("user_id")).first()
+    if first is None:
+        return rows
+    # The bounds only place the ranges; the outer ranges also take all keys beyond them.
+    existing = (spark.read.jdbc(url, table, column="user_id", lowerBound=first, upperBound=last + 1,
+                                numPartitions=connections, properties=props).select("user_id", "product_id"))
     # Materialized before the append, so the anti join sees the table as it was before the load.
     new_rows = materialize(insert_if_absent(rows, existing), "jdbc-new-rows")
     (new_rows.coalesce(connections).write.option("batchsize", page_rows).option("isolationLevel", "READ_COMMITTED")

@@ -210,13 +210,19 @@ def closed_sessions(requests: DataFrame, out: str, checkpoint: str, available_no
     Each partition merges its sessions before the shuffle, so a requester
     behind a large share of all requests reaches its task already merged.
     """
-    requests.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    conf, merge = requests.sparkSession.conf, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = conf.get(merge)
     events = (requests.where(F.col("user_id").isNotNull())
               .withWatermark("sent_at", SESSION_LATENESS)
               .dropDuplicatesWithinWatermark(["request_id"]))
     writer = (_sessions(events).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start(out)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    conf.set(merge, "true")
+    try:
+        return writer.start(out)  # the stream runs with a copy of the settings at its start
+    finally:
+        conf.set(merge, before)
 
 
 def final_sessions(spark: SparkSession, closed: DataFrame, requests: DataFrame) -> DataFrame:
