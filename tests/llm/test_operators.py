@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from itertools import combinations
 
@@ -254,6 +255,21 @@ def test_fingerprints_find_shifted_passages(documents):
     assert rows[0]["fingerprint"] == rows[3]["fingerprint"] and 0.3 < rows[0]["near_edited"] < 1
 
 
+def test_edited_texts_continue_with_the_next_document(spark, monkeypatch):
+    """Made-up texts over several ranges; the first document follows the last one."""
+    monkeypatch.setattr("basketrec.llm.fingerprints.RANGE_DOCUMENTS", 5)
+    texts = {3 * i: " ".join(words(i, 5 + 7 * i % 40)) + "é" * (i % 3) for i in range(23)} | {12: None, 30: ""}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: (r["n_chars"], r["edited_sha256"]) for r in fingerprints_with_edits(rows).collect()}
+    ids, expected = sorted(texts), {}
+    for i, doc_id in enumerate(ids):
+        text, following = texts[doc_id] or "", texts[ids[(i + 1) % len(ids)]] or ""
+        kept = len(text) - len(text) // 4
+        edited = text[:kept] + following[:len(text) // 4]
+        expected[doc_id] = (len(text), hashlib.sha256(edited.encode()).hexdigest())
+    assert got == expected
+
+
 def test_token_totals_for_every_limit(documents):
     lengths = [len(document_ids(r["text"], tokenizer_dir())) for r in documents.collect()]
     sums = suffix_sums(length_histogram(documents, tokenizer_dir()))
