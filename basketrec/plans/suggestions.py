@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketrec.operators import baskets as ops
+from basketrec.operators import suggestion_rules as rules
 from basketrec.session import materialize
 from basketrec.sources.tables import read_table
 
@@ -45,3 +46,32 @@ def recommend_new_products(spark: SparkSession, root: str) -> DataFrame:
     purchases = ops.user_purchases(read_table(spark, root, "user_orders"), read_table(spark, root, "order_product"))
     related = materialize(related_products(spark, root), "related-products")
     return ops.new_products(materialize(purchases, "purchases"), related)
+
+
+BASKET_SUGGESTION_RULES_SQL = """
+WITH RECURSIVE baskets AS (SELECT DISTINCT order_id, product_id FROM order_product
+                           WHERE product_id IS NOT NULL AND order_id IN (SELECT order_id FROM user_orders WHERE eval_set = 'prior')),
+total AS (SELECT count(DISTINCT order_id) AS n FROM baskets),
+common AS (SELECT product_id, list(order_id) AS orders FROM baskets GROUP BY product_id
+           HAVING 100 * count(*) >= (SELECT n FROM total)),
+sets AS (SELECT [product_id] AS products, orders FROM common
+         UNION ALL
+         SELECT list_append(s.products, c.product_id), list_intersect(s.orders, c.orders)
+         FROM sets s JOIN common c ON c.product_id > s.products[-1]
+         WHERE 100 * len(list_intersect(s.orders, c.orders)) >= (SELECT n FROM total)),
+counted AS (SELECT products, len(orders) AS n_baskets FROM sets),
+rules AS (SELECT list_filter(products, lambda p: p <> suggested) AS basket_products, suggested AS suggested_product_id, n_baskets
+          FROM (SELECT *, unnest(products) AS suggested FROM counted WHERE len(products) > 1))
+SELECT r.basket_products, r.suggested_product_id, CAST(r.n_baskets AS BIGINT) AS n_baskets,
+       r.n_baskets / given.n_baskets AS confidence,
+       r.n_baskets / given.n_baskets / (alone.n_baskets / (SELECT n FROM total)) AS lift
+FROM rules r JOIN counted given ON given.products = r.basket_products
+JOIN counted alone ON alone.products = [r.suggested_product_id]"""
+
+
+def basket_suggestion_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which product to suggest with the products already in a basket, from all sets in at least 1% of past baskets."""
+    lines = ops.basket_products(read_table(spark, root, "user_orders"), read_table(spark, root, "order_product"))
+    baskets = materialize(lines, "baskets")
+    n_baskets = baskets.select("order_id").distinct().count()
+    return rules.suggestion_rules(materialize(rules.common_sets(baskets, n_baskets), "common-sets"), n_baskets)
