@@ -54,7 +54,7 @@ def apportion(cells: DataFrame, key: str) -> DataFrame:
     ``cells`` has ``key``, ``votes`` (blocks wanted, a double) and ``most``.
     Rounding the votes gives quotas that are right for a slightly different
     total; the few blocks over or short go to, or come from, the next quotients
-    in line. Only those quotients are ranked.
+    in line. Only those quotients are ranked; of equal ones, the smaller key's comes first.
     """
     rounded = materialize(cells.withColumn("base", F.least(F.round("votes").cast("long"), "most")), "cells")
     wanted, given, n = rounded.agg(F.round(F.sum("votes")).cast("long"), F.sum("base"), F.count(F.lit(1))).first()
@@ -70,7 +70,7 @@ def apportion(cells: DataFrame, key: str) -> DataFrame:
     else:
         steps = rounded.where("base > 0").select(key, "votes", F.explode(F.sequence(F.greatest(F.col("base") - reach, F.lit(1)), F.col("base"))).alias("seat"))
         line = steps.select(key, (F.col("votes") / (2 * F.col("seat") - 1)).alias("quotient"), "seat")
-        order = [F.asc("quotient"), F.asc(key), F.desc("seat")]
+        order = [F.asc("quotient"), F.desc(key), F.desc("seat")]
     moved = line.orderBy(*order).limit(abs(change)).groupBy(key).agg(F.count(F.lit(1)).alias("moved"))
     return rounded.join(moved, key, "left").withColumn(
         "quota", F.col("base") + F.coalesce("moved", F.lit(0)) * (1 if change > 0 else -1))
