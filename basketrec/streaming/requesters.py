@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from basketrec.session import new_run_dir
+from basketrec.session import new_run_dir, path_exists, remove_folder
 from basketrec.streaming.jobs import latest_versions, table_stream
 
 RETRY_MINUTES = 5
@@ -87,55 +84,66 @@ def retried_lookups(spark: SparkSession, root: str) -> DataFrame:
     return final_repeats(spark, f"{run}/repeats")
 
 
-SILENCES = "user_id string, last_received long, n_requests long"
+REPORTS = "user_id string, last_received_at timestamp, n_requests long"
+STATE = ("user_id string, received_at timestamp, ids array<long>, n_requests long, silent boolean, reported boolean, "
+         "following timestamp")
 
 
-STATE = "last long, ids array<long>, n long, reported boolean"
+def requesters_after(batch: DataFrame, before: DataFrame, clock: dt.datetime) -> DataFrame:
+    """Each requester's last request of every stretch of 30 days, after a batch.
 
-
-def watch_requester(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One requester's new silences.
-
-    The state is the time of the last request, the ids of the requests at that
-    time (to know a repeated delivery), the requests so far and whether their silence was reported.
+    ``before`` holds the result of the batch before, of which each
+    requester's last row is taken up, and ``clock`` is the latest arrival of any request so far.
+    Within a stretch no silence can be long enough, so one row per stretch
+    tells all: a requester behind a large share of all requests is counted in many tasks.
+    ``ids`` are the requests at that time, by which a repeated delivery is known.
     """
-    last, ids, n, reported = state.getOption or (None, [], 0, False)
-    found = []
-    if state.hasTimedOut:
-        found, reported = [(last, n)], True
-    else:
-        rows = pd.concat([batch[["request_id", "received"]] for batch in batches]).drop_duplicates("request_id")
-        rows = rows[~((rows["received"] == last) & rows["request_id"].isin(list(ids)))]
-        times = np.sort(rows["received"].to_numpy())
-        known = times if last is None else np.concatenate([[last], times])
-        gaps = np.flatnonzero(np.diff(known) > SILENCE_DAYS * _DAY)
-        before = n + (last is None)  # requests up to and including known[0]
-        found = [(int(known[i]), int(before + i)) for i in gaps if not (reported and i == 0)]
-        if len(times):
-            kept = list(ids) if times[-1] == last else []
-            ids = kept + rows.loc[rows["received"] == times[-1], "request_id"].tolist()
-            last, n, reported = int(times[-1]), int(n + len(times)), False
-    state.update((last, list(ids), n, reported))
-    if not reported:
-        state.setTimeoutTimestamp((last + SILENCE_DAYS * _DAY) // 1000)
-    if found and key[0] is not None:
-        yield pd.DataFrame({"user_id": key[0], "last_received": [f[0] for f in found], "n_requests": [f[1] for f in found]})
+    known = before.where("following IS NULL").select(
+        "user_id", "received_at", "ids", (F.col("n_requests") - F.size("ids")).alias("earlier"), (F.col("silent") | F.col("reported")).alias("reported"))
+    new = batch.groupBy("user_id", "received_at").agg(F.collect_set("request_id").alias("ids")).select(
+        "user_id", "received_at", "ids", F.lit(0).cast("long").alias("earlier"), F.lit(False).alias("reported"))
+    moments = known.unionByName(new).groupBy("user_id", "received_at").agg(
+        F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"), F.sum("earlier").alias("earlier"),
+        F.bool_or("reported").alias("reported"))
+    stretch = F.floor(F.unix_micros("received_at") / (SILENCE_DAYS * _DAY))
+    stretches = moments.groupBy("user_id", stretch.alias("stretch")).agg(
+        F.min("received_at").alias("first"), F.max(F.struct("received_at", "ids", "reported")).alias("last"),
+        F.sum(F.col("earlier") + F.size("ids")).alias("n"))
+    in_order = Window.partitionBy("user_id").orderBy("stretch")
+    following = F.lead("first").over(in_order)
+    silent = F.coalesce(following, F.lit(clock)) > F.col("last.received_at") + F.expr(f"INTERVAL {SILENCE_DAYS * 24} HOURS")
+    return stretches.select("user_id", "last.received_at", "last.ids", F.sum("n").over(in_order).alias("n_requests"),
+                            (silent & ~F.col("last.reported")).alias("silent"), "last.reported", following.alias("following"))
 
 
 def silences(requests: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Report each requester's silence of more than 30 days once, as soon as it has lasted that long.
 
-    Requests arrive in ``received_at`` order. Each requester has a small
-    state and a timer, which runs on the arrival time of all requests, those without a header included.
+    Requests arrive in ``received_at`` order. Time runs on the arrival of all
+    requests, those without a header included. What is known of the requesters
+    after each batch is kept beside the stream's progress; a replayed batch
+    starts from the one before it and adds only the reports that are missing.
     """
-    events = (requests.withWatermark("received_at", "0 seconds")
-              .select("user_id", "request_id", "received_at", F.unix_micros("received_at").alias("received")))
-    found = events.groupBy("user_id").applyInPandasWithState(
-        watch_requester, SILENCES, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    reports = found.select("user_id", F.timestamp_micros("last_received").alias("last_received_at"), "n_requests")
-    writer = (reports.writeStream.format("parquet").outputMode("append").option("path", out)
-              .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now)
+    spark = requests.sparkSession
+    kept: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{checkpoint}/requesters"
+        before = (spark.read.schema(STATE).parquet(f"{folder}/{batch_id - 1}") if batch_id > 0
+                  else spark.createDataFrame([], STATE))
+        clock = batch.select("received_at").unionByName(before.select("received_at")).agg(F.max("received_at")).first()[0]
+        after = requesters_after(batch, before, clock)
+        after.write.mode("overwrite").parquet(f"{folder}/{batch_id}")
+        found = (spark.read.schema(STATE).parquet(f"{folder}/{batch_id}").where("silent AND user_id IS NOT NULL")
+                 .select("user_id", F.col("received_at").alias("last_received_at"), "n_requests"))
+        if path_exists(spark, out):
+            found = found.join(spark.read.schema(REPORTS).parquet(out), ["user_id", "last_received_at"], "left_anti")
+        found.write.mode("append").parquet(out)
+        kept.append(f"{folder}/{batch_id}")
+        if len(kept) > 2:
+            remove_folder(spark, kept.pop(0))
+
+    return _start(requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
 
 
 IDLE_REQUESTERS_SQL = """
@@ -150,4 +158,4 @@ def idle_requesters(spark: SparkSession, root: str) -> DataFrame:
     """Requesters who sent no lookup for more than 30 days, once per silence, reported by a stream."""
     run = new_run_dir(spark, "silences")
     silences(table_stream(spark, root, "lookup_requests"), f"{run}/reports", f"{run}/checkpoint").awaitTermination()
-    return spark.read.schema("user_id string, last_received_at timestamp, n_requests long").parquet(f"{run}/reports")
+    return spark.read.schema(REPORTS).parquet(f"{run}/reports")

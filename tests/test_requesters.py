@@ -52,3 +52,17 @@ def test_a_late_request_becomes_the_previous_one(spark, odd_root):
             (4, "7", at + dt.timedelta(minutes=10, microseconds=1)), (5, None, at), (6, "", at), (7, "", at)]
     got = {r["request_id"]: r["previous_request_id"] for r in requesters.repeated_requests(spark.createDataFrame(rows, schema)).collect()}
     assert got == {2: 3, 3: 1, 7: 6}
+
+
+def test_a_batch_taken_again_adds_no_request_and_no_silence(spark):
+    """Made-up requests: a silence is found once, and a repeated delivery changes no count."""
+    at = dt.datetime(2026, 1, 1, 12, 0)
+    schema = "request_id long, user_id string, received_at timestamp"
+    first = spark.createDataFrame([(1, "7", at), (2, "7", at + dt.timedelta(days=1)), (3, None, at + dt.timedelta(days=40))], schema)
+    again = spark.createDataFrame([(2, "7", at + dt.timedelta(days=1)), (4, "7", at + dt.timedelta(days=41))], schema)
+    nothing = spark.createDataFrame([], requesters.STATE)
+    known = requesters.requesters_after(first, nothing, at + dt.timedelta(days=40))
+    later = requesters.requesters_after(again, known, at + dt.timedelta(days=41))
+    found = [[(r["n_requests"]) for r in state.where("silent AND user_id IS NOT NULL").collect()] for state in (known, later)]
+    assert found == [[2], []]
+    assert later.where("user_id = '7' AND following IS NULL").first()["n_requests"] == 3
