@@ -4,17 +4,18 @@ Shuffle plan of the feature table at scale:
 
 1. ``prior_order_lines``: prior orders left-join order lines on ``order_id``
    (both sides hash-partitioned on the order key; the catalog is not touched).
-2. ``order_counts``: the lines are aggregated by (user, product, order
-   number) first, so copies collapse map-side; the purchase-rank window then
-   runs over each pair's distinct order numbers, and ``pair_summary``
-   aggregates on the same partitioning. Keying on the pair, not the user,
-   keeps one heavy user from landing in a single task, and the collapse keeps
-   a large group of identical lines from doing so.
+2. ``order_counts``: the joined lines are still dealt by order, so copies
+   collapse there without a shuffle. One shuffle by user then serves the
+   purchase-rank window, which runs over each pair's distinct order numbers,
+   and ``pair_summary``. The lines of an order stay side by side on the way,
+   which halves their compressed size against a shuffle by (user, product).
 3. User and product statistics are re-aggregations of the pair summary, each
    with a map-side partial aggregate, so the skewed product (about a tenth of
    all lines) reaches its reducer as one row per map task.
 4. The feature job stores the pair summary once: its three consumers
    are pruned to different plans, so nothing else would share that work.
+5. ``feature_table``: the pairs meet the product statistics while they are
+   narrow, and the user features last, so the table comes out by user.
 """
 
 from __future__ import annotations
@@ -72,17 +73,19 @@ def user_order_stats(orders: DataFrame) -> DataFrame:
 def order_counts(lines: DataFrame) -> DataFrame:
     """Per (user, product, order number) of the prior lines: copies and additive sums, NULL product included.
 
-    Identical lines share all three keys, so the map-side partial aggregate
-    collapses a group of copies in every task, however large the group is.
+    Copies of a line belong to one order, by which ``prior_order_lines`` deals
+    its rows, so they are collapsed before the only shuffle, the one by user.
     ``before`` is the number of the pair's rows with a smaller order number,
     a running sum over the pair's distinct order numbers only.
     """
-    per_order = lines.groupBy("user_id", "product_id", "order_number").agg(
-        F.count(F.lit(1)).alias("c"),
-        F.count("product_id").alias("c_product"),
+    sums = ["s_reordered", "s_add_to_cart", "c", "n_add_to_cart"]
+    per_line = lines.groupBy("order_id", "user_id", "order_number", "product_id").agg(
         F.sum("reordered").alias("s_reordered"),
         F.sum("add_to_cart_order").alias("s_add_to_cart"),
+        F.count(F.lit(1)).alias("c"),
         F.count("add_to_cart_order").alias("n_add_to_cart"))
+    per_order = (per_line.select("user_id", "order_number", "product_id", *sums).repartition("user_id")
+                 .groupBy("user_id", "product_id", "order_number").agg(*[F.sum(c).alias(c) for c in sums]))
     earlier = (Window.partitionBy("user_id", "product_id").orderBy("order_number")
                .rowsBetween(Window.unboundedPreceding, -1))
     return per_order.withColumn("before", F.coalesce(F.sum("c").over(earlier), F.lit(0)))
@@ -131,7 +134,7 @@ def pair_summary(lines: DataFrame) -> DataFrame:
     counts = order_counts(lines)
     return counts.groupBy("user_id", "product_id").agg(
         F.sum("c").alias("n_rows"),
-        F.sum("c_product").alias("n_product_rows"),
+        F.sum(F.when(F.col("product_id").isNotNull(), F.col("c")).otherwise(0)).alias("n_product_rows"),
         F.sum("s_reordered").alias("sum_reordered"),
         F.min("order_number").alias("min_order_number"),
         F.max("order_number").alias("max_order_number"),
@@ -280,13 +283,17 @@ def user_product_features(users: DataFrame, pair_stats: DataFrame) -> DataFrame:
             .select("user_id", "product_id", *USER_FEATURE_COLUMNS, *PAIR_FEATURE_COLUMNS))
 
 
-def feature_table(pairs_with_users: DataFrame, products: DataFrame) -> DataFrame:
-    """Attach product statistics; the 16 feature columns with product_id first.
+def feature_table(users: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The 16 feature columns, product_id first, from the user features and the pair summary.
 
-    The NULL-product group of the product statistics never matches (plain
-    equi-join), so rows without a product carry NULL product columns.
+    A user without pairs keeps one row. The NULL-product group of the product
+    statistics never matches (plain equi-join), so rows without a product
+    carry NULL product columns. The product statistics are stored first: a
+    catalog that is small enough is then broadcast, and the pairs stay in place.
     """
-    return (pairs_with_users.join(products, "product_id", "left")
+    products = materialize(product_stats(pairs), "product-stats")
+    bought = user_product_stats(pairs).join(products, "product_id", "left")
+    return (users.join(bought, "user_id", "left")
             .select("product_id", "user_id", *USER_FEATURE_COLUMNS, *PAIR_FEATURE_COLUMNS,
                     *PRODUCT_FEATURE_COLUMNS))
 
@@ -305,4 +312,4 @@ def build_features(orders: DataFrame, order_product: DataFrame, store_pairs: boo
     if store_pairs:
         pairs = materialize(pairs, "pair-summary")
     users = user_features(user_order_stats(orders), user_basket_stats(pairs))
-    return feature_table(user_product_features(users, user_product_stats(pairs)), product_stats(pairs))
+    return feature_table(users, pairs)

@@ -109,7 +109,4 @@ def write_snapshot(spark: SparkSession, state_root: str, store_root: str, run_ts
     stored pairs; no order or order line is read for it.
     """
     state = read_state(spark, state_root)
-    pairs = state["pairs"]
-    features = ops.feature_table(ops.user_product_features(state["users"], ops.user_product_stats(pairs)),
-                                 ops.product_stats(pairs))
-    return write_features_csv(features, store_root, run_ts)
+    return write_features_csv(ops.feature_table(state["users"], state["pairs"]), store_root, run_ts)

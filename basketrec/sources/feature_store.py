@@ -1,7 +1,7 @@
 """The feature-snapshot store: headed CSV snapshots in run-named folders.
 
-A snapshot is written by Spark's file committer in parallel (one part file
-per task, each with its header line); the committer writes the zero-byte
+A snapshot is written by Spark's file committer in parallel (gzipped part files,
+each with its header line); the committer writes the zero-byte
 ``_SUCCESS`` marker only after every part is in place. Folder names use the
 run's UTC start time as ``yyyy-MM-dd-HH-mm-ss``: Hadoop paths cannot carry
 the colons of ``HH:mm:ss`` through globbing.
@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from basketrec import schemas
 
+# A gzipped file is read by one task, so its size is bounded.
+PART_ROWS = 1_000_000
 RUN_FOLDER_FORMAT = "%Y-%m-%d-%H-%M-%S"
 LISTING = T.StructType([
     T.StructField("object_key", T.StringType(), False),
@@ -32,12 +34,16 @@ def write_features_csv(features: DataFrame, store_root: str, run_ts: dt.datetime
                        single_file: bool = False) -> str:
     """Write the feature table as headed CSV under ``<store_root>/<run folder>``; return the folder name.
 
+    The parts are gzipped, as every user's features are repeated on each of their rows.
     ``single_file`` funnels the write through one task and is meant only for
     small exports; by default every task writes its own part.
     """
     folder = run_folder(run_ts)
     out = features.repartition(1) if single_file else features
-    out.write.mode("overwrite").option("header", True).csv(f"{store_root.rstrip('/')}/{folder}")
+    parts = out.write.mode("overwrite").option("header", True).option("compression", "gzip")
+    if not single_file:
+        parts = parts.option("maxRecordsPerFile", PART_ROWS)
+    parts.csv(f"{store_root.rstrip('/')}/{folder}")
     return folder
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from basketrec.operators import history as ops
 from basketrec.plans import history as h
+from basketrec.sources.tables import read_table
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -68,3 +70,12 @@ def test_registered_views_answer_cte_queries(spark, odd_root):
     by_frames = ops.product_stats(ops.pair_summary(ops.prior_order_lines(orders, lines)))
     assert_same_rows(spark_rows(by_sql), spark_rows(by_frames))
     assert spark.table(ops.ORDERS_VIEW).count() == orders.count()
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_pairs_need_one_shuffle_after_the_lines_have_met_their_orders(spark, small_root):
+    lines = ops.prior_order_lines(read_table(spark, small_root, "user_orders"), read_table(spark, small_root, "order_product"))
+    assert _shuffles(ops.pair_summary(lines)) == _shuffles(lines) + 1

@@ -10,6 +10,7 @@ import os
 import pytest
 
 from basketrec.plans import publishing as p
+from basketrec.plans.feature_job import newest_complete_folder, read_snapshot, run_feature_job
 from tests.conftest import assert_matches_sql, duck_rows, spark_rows
 
 CASES = [
@@ -162,3 +163,10 @@ def test_catalog_table_read_casts_to_declared_types(spark, small_root):
     got = read_catalog_table(spark, "departments")
     assert got.schema == DEPARTMENTS
     assert got.count() == 21
+
+
+def test_snapshots_are_compressed_and_found_complete(spark, small_root, tmp_path):
+    folder = run_feature_job(spark, small_root, str(tmp_path))
+    found, parts = newest_complete_folder(spark, str(tmp_path))
+    assert found == folder and parts and all(p.endswith(".csv.gz") for p in parts)
+    assert read_snapshot(spark, str(tmp_path)).count() == read_snapshot(spark, str(tmp_path), folder).count() > 0
