@@ -1,6 +1,6 @@
 """What is bought together: product pairs in the same basket, related products and products to try.
 
-Pairs come from a join of the baskets with themselves. A basket of many
+Pairs come from each basket's list of products. A basket of many
 products is cut into slices that meet the whole basket one by one, so its
 pairs, whose number grows with the square of its size, come from many tasks.
 """
@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 
 from basketrec.operators.history import prior_orders
 from basketrec.operators.ranking import recommendation_lists
+from basketrec.session import materialize
 
 # Products of one basket that a task pairs with all others of it.
 BASKET_SLICE = 200
 RELATED = 10
+# Two numbers each for so many products take about 300 MB of memory, and spare all pairs of products two shuffles.
+BROADCAST_PRODUCTS = 4_000_000
 NEW_PRODUCTS = 3
+# Purchases that a task spreads out to their related products, about ten times as many rows.
+PURCHASES_AT_ONCE = 200_000
 
 
 def basket_products(orders: DataFrame, order_product: DataFrame) -> DataFrame:
@@ -27,14 +32,21 @@ def basket_products(orders: DataFrame, order_product: DataFrame) -> DataFrame:
 
 
 def pair_counts(baskets: DataFrame, slice_size: int = BASKET_SLICE) -> DataFrame:
-    """``(a, b, n_together)`` with a < b: how many baskets hold both products."""
-    slices = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / slice_size)
-    sliced = baskets.withColumn("slices", slices)
-    a = sliced.select("order_id", F.pmod(F.xxhash64("product_id"), "slices").alias("slice"), F.col("product_id").alias("a"))
-    b = sliced.select("order_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"),
-                      F.col("product_id").alias("b"))
-    return (a.join(b, ["order_id", "slice"]).where("a < b")
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_together")))
+    """``(a, b, n_together)`` with a < b: how many baskets hold both products.
+
+    The products of a basket are gathered once. A basket of at most ``slice_size`` gives its pairs on the spot.
+    """
+    gathered = baskets.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("products"))
+    size = F.size("products")
+    ordinary = (gathered.where(size <= slice_size).select("products", F.posexplode("products").alias("place", "a"))
+                .select("a", F.explode(F.slice("products", F.col("place") + 2, size)).alias("b")))
+    large = gathered.where(size > slice_size).select(
+        "order_id", F.ceil(size / slice_size).alias("slices"), F.explode("products").alias("product_id"))
+    a = large.select("order_id", F.pmod(F.xxhash64("product_id"), "slices").alias("slice"), F.col("product_id").alias("a"))
+    b = large.select("order_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"),
+                     F.col("product_id").alias("b"))
+    pairs = ordinary.unionByName(a.join(b, ["order_id", "slice"]).where("a < b").select("a", "b"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_together"))
 
 
 def related_products(baskets: DataFrame, k: int = RELATED, slice_size: int = BASKET_SLICE) -> DataFrame:
@@ -43,7 +55,9 @@ def related_products(baskets: DataFrame, k: int = RELATED, slice_size: int = BAS
     The similarity of two products is the number of baskets with both over
     the geometric mean of the numbers with each. ``baskets`` is read three times, so pass a stored table.
     """
-    n = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    n = materialize(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")), "product-baskets")
+    if n.count() <= BROADCAST_PRODUCTS:
+        n = F.broadcast(n)
     counted = (pair_counts(baskets, slice_size)
                .join(n.select(F.col("product_id").alias("a"), F.col("n").alias("n_a")), "a")
                .join(n.select(F.col("product_id").alias("b"), F.col("n").alias("n_b")), "b"))
