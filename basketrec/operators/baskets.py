@@ -74,14 +74,19 @@ def related_products(baskets: DataFrame, k: int = RELATED, slice_size: int = BAS
 def new_products(purchases: DataFrame, related: DataFrame, k: int = NEW_PRODUCTS) -> DataFrame:
     """``(user_id, products)``: up to ``k`` products related to what each user bought, without those already bought.
 
-    ``purchases`` holds distinct ``(user_id, product_id)``. A purchase takes
-    part in the sums as a row of its own that marks the product as bought, so
-    scoring and leaving out need one grouping and no further join.
+    ``purchases`` holds distinct ``(user_id, product_id)``. Each goes to its
+    user once, with the list of related products, and is spread out only there.
+    It takes part in the sums as a row of its own that marks the product as
+    bought, so scoring and leaving out need one grouping and no further join.
     """
-    scored = purchases.join(related.select("product_id", "related_product_id", "similarity"), "product_id").select(
-        "user_id", F.col("related_product_id").alias("product_id"), "similarity")
-    bought = purchases.select("user_id", "product_id", F.lit(None).cast("double").alias("similarity"))
-    scores = (scored.unionByName(bought).groupBy("user_id", "product_id")
+    entry = F.struct(F.col("related_product_id").alias("product_id"), "similarity")
+    lists = related.groupBy("product_id").agg(F.collect_list(entry).alias("related"))
+    bought = F.array(F.struct("product_id", F.lit(None).cast("double").alias("similarity")))
+    parts = purchases.count() // PURCHASES_AT_ONCE + 1
+    # The merge join leaves a product's buyers side by side, so that their equal lists compress well on the way.
+    scores = (purchases.join(lists.hint("merge"), "product_id", "left").repartition(parts, "user_id")
+              .select("user_id", F.inline(F.concat(bought, F.coalesce("related", F.array()))))
+              .groupBy("user_id", "product_id")
               .agg(F.sum("similarity").alias("score"), F.bool_or(F.col("similarity").isNull()).alias("bought"))
               .where(~F.col("bought")))
     order = Window.partitionBy("user_id").orderBy(F.round("score", 9).desc(), "product_id")

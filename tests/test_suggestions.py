@@ -87,3 +87,14 @@ def test_tuning_keeps_the_best_setting(spark, tmp_path):
 def test_ties_prefer_fewer_factors_then_more_regularization():
     rows = [{"factors": f, "regularization": r, "rmse": 1.0} for f, r in ((20, 0.1), (5, 0.02), (5, 0.1))]
     assert tuning.best_setting(rows) == tuning.Setting(5, 0.1)
+
+
+def test_suggested_products_are_spread_out_only_at_their_user(spark):
+    purchases = spark.createDataFrame([(1, 10), (1, 20), (2, 10), (3, 40)], "user_id long, product_id long")
+    related = spark.createDataFrame([(10, 20, 0.5), (10, 30, 0.4), (20, 10, 0.5), (20, 30, 0.3)],
+                                    "product_id long, related_product_id long, similarity double")
+    found = baskets.new_products(purchases, related)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert {r["user_id"]: r["products"] for r in found.collect()} == {"1": [30], "2": [20, 30]}
+    # So few purchases go to one task, and nothing is dealt out again after it.
+    assert "Exchange SinglePartition" in plan and "hashpartitioning(user_id" not in plan
