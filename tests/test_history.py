@@ -77,5 +77,6 @@ def _shuffles(df) -> int:
 
 
 def test_pairs_need_one_shuffle_after_the_lines_have_met_their_orders(spark, small_root):
-    lines = ops.prior_order_lines(read_table(spark, small_root, "user_orders"), read_table(spark, small_root, "order_product"))
+    lines = ops.prior_order_lines(read_table(spark, small_root, "user_orders"),
+                                  read_table(spark, small_root, "order_product").hint("merge"))
     assert _shuffles(ops.pair_summary(lines)) == _shuffles(lines) + 1
