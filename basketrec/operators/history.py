@@ -14,8 +14,8 @@ Shuffle plan of the feature table at scale:
    all lines) reaches its reducer as one row per map task.
 4. The feature job stores the pair summary once: its three consumers
    are pruned to different plans, so nothing else would share that work.
-5. ``feature_table``: the pairs meet the product statistics while they are
-   narrow, and the user features last, so the table comes out by user.
+5. ``feature_table``: the stored pairs lie in buckets by user and meet broadcast
+   product statistics, so only the user features are shuffled to them.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketrec.session import materialize
+from basketrec.session import broadcast_stored, materialize, store_bucketed
 
 PRIOR = "prior"
 
@@ -288,10 +288,11 @@ def feature_table(users: DataFrame, pairs: DataFrame) -> DataFrame:
 
     A user without pairs keeps one row. The NULL-product group of the product
     statistics never matches (plain equi-join), so rows without a product
-    carry NULL product columns. The product statistics are stored first: a
-    catalog that is small enough is then broadcast, and the pairs stay in place.
+    carry NULL product columns. The product statistics are stored and, unless
+    there are very many, broadcast. Pairs stored in buckets by user then stay in
+    place in both joins.
     """
-    products = materialize(product_stats(pairs), "product-stats")
+    products = broadcast_stored(materialize(product_stats(pairs), "product-stats"))
     bought = user_product_stats(pairs).join(products, "product_id", "left")
     return (users.join(bought, "user_id", "left")
             .select("product_id", "user_id", *USER_FEATURE_COLUMNS, *PAIR_FEATURE_COLUMNS,
@@ -306,10 +307,12 @@ def build_features(orders: DataFrame, order_product: DataFrame, store_pairs: boo
     ``store_pairs`` the lines would be joined and shuffled three times. With
     it, the summary is computed once and stored in the shared folder, which
     also cuts the lineage a lost executor would otherwise have to recompute.
+    It is stored as it was dealt, by user, so the table needs no further shuffle
+    of the pairs.
     """
     lines = prior_order_lines(orders, order_product)
     pairs = pair_summary(lines)
     if store_pairs:
-        pairs = materialize(pairs, "pair-summary")
+        pairs = store_bucketed(pairs, "user_id", "pair-summary")
     users = user_features(user_order_stats(orders), user_basket_stats(pairs))
     return feature_table(users, pairs)

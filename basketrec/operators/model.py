@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketrec.functions.columns import clip_rating, fold_of
-from basketrec.session import discard, materialize, store_bucketed
+from basketrec.session import broadcast_stored, discard, materialize, store_bucketed
 
 ITEM_SHRINKAGE = 25.0
 USER_SHRINKAGE = 10.0
@@ -57,7 +57,7 @@ def fit_bias_model(triples: DataFrame, by: list[str] | None = None, item_reg: fl
     items = materialize(t.groupBy(*by, "product_id").agg(
         (F.sum(F.col("rating") - F.col("mu")) / (F.count(F.lit(1)) + F.lit(item_reg))).alias("b_i"),
         F.count(F.lit(1)).alias("n")), "item-biases")
-    with_items = t.join(items.select(*by, "product_id", "b_i"), [*by, "product_id"])
+    with_items = t.join(broadcast_stored(items.select(*by, "product_id", "b_i")), [*by, "product_id"])
     users = materialize(with_items.groupBy(*by, "user_id").agg(
         (F.sum(F.col("rating") - F.col("mu") - F.col("b_i")) / (F.count(F.lit(1)) + F.lit(user_reg))).alias("b_u"),
         F.count(F.lit(1)).alias("n")), "user-biases")
@@ -86,7 +86,7 @@ def bias_score(pairs: DataFrame, model: BiasModel) -> DataFrame:
     by = model.by
     with_mu = (pairs.join(F.broadcast(model.mu.select(*by, "mu")), by, "left") if by
                else pairs.withColumn("mu", model.mu.select("mu").scalar()))
-    scored = (with_mu.join(model.items.select(*by, "product_id", "b_i"), [*by, "product_id"], "left")
+    scored = (with_mu.join(broadcast_stored(model.items.select(*by, "product_id", "b_i")), [*by, "product_id"], "left")
               .join(model.users.select(*by, "user_id", "b_u"), [*by, "user_id"], "left"))
     base = F.coalesce(F.col("mu"), F.lit(0.0)) + F.coalesce(F.col("b_u"), F.lit(0.0)) + F.coalesce(
         F.col("b_i"), F.lit(0.0))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketrec.operators.ordering import number_in_order
+from basketrec.session import broadcast_stored
 
 SCORE_DECIMALS = 9
 ANCHOR_USER = 2712
@@ -26,7 +27,7 @@ def _rounded_score() -> F.Column:
 
 def score_by_product(triples: DataFrame, product_scores: DataFrame) -> DataFrame:
     """Attach a per-product ``estimate_score`` to every triple."""
-    return triples.select("user_id", "product_id", "rating").join(product_scores, "product_id", "left") \
+    return triples.select("user_id", "product_id", "rating").join(broadcast_stored(product_scores), "product_id", "left") \
         .select("user_id", "product_id", "rating", "estimate_score")
 
 

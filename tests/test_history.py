@@ -80,3 +80,14 @@ def test_pairs_need_one_shuffle_after_the_lines_have_met_their_orders(spark, sma
     lines = ops.prior_order_lines(read_table(spark, small_root, "user_orders"),
                                   read_table(spark, small_root, "order_product").hint("merge"))
     assert _shuffles(ops.pair_summary(lines)) == _shuffles(lines) + 1
+
+
+def test_stored_pairs_stay_in_place_for_the_feature_table(spark, small_root):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        orders = read_table(spark, small_root, "user_orders")
+        table = ops.build_features(orders, read_table(spark, small_root, "order_product"))
+        assert _shuffles(table) == _shuffles(ops.user_order_stats(orders)) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
