@@ -147,10 +147,10 @@ def pair_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def user_product_stats(pairs: DataFrame) -> DataFrame:
-    """Per (user, product): rows bought, first and last order number, mean basket position."""
+def user_product_stats(pairs: DataFrame, kept: list[str] | None = None) -> DataFrame:
+    """Per (user, product): rows bought, first and last order number, mean basket position; and the columns ``kept``."""
     return pairs.select(
-        "user_id", "product_id",
+        "user_id", "product_id", *(kept or []),
         F.col("n_rows").alias("total_orders_by_userprod"),
         F.col("min_order_number").alias("min_ordernumber_byuserprod"),
         F.col("max_order_number").alias("max_ordernumber_byuserprod"),
@@ -299,6 +299,16 @@ def feature_table(users: DataFrame, pairs: DataFrame) -> DataFrame:
                     *PRODUCT_FEATURE_COLUMNS))
 
 
+def complete_features(purchases: DataFrame) -> DataFrame:
+    """The same 16 columns from stored pairs that carry their user's features as ``user_features``.
+
+    Only the product statistics are missing in them, so no purchase is shuffled.
+    """
+    products = broadcast_stored(materialize(product_stats(purchases), "product-stats"))
+    return (user_product_stats(purchases, ["user_features"]).join(products, "product_id", "left")
+            .select("product_id", "user_id", "user_features.*", *PAIR_FEATURE_COLUMNS, *PRODUCT_FEATURE_COLUMNS))
+
+
 def build_features(orders: DataFrame, order_product: DataFrame, store_pairs: bool = True) -> DataFrame:
     """The whole feature computation: orders and lines to the 16-column table.
 

@@ -1,9 +1,9 @@
 """Keeping the feature table up to date from captured changes of the orders.
 
 Recomputing every user's history for a few changed orders wastes most of the
-work. Here the job keeps, beside the feature snapshots, a state of three
-tables from which the feature table follows: the orders, the purchase pairs
-and the user features. Applying changes recomputes the pairs and features of
+work. Here the job keeps, beside the feature snapshots, a state of two tables
+from which the feature table follows: the orders, and the purchase pairs with
+their user's features. Applying changes recomputes the pairs and features of
 the users whose orders changed and takes everyone else's as stored.
 
 A change log has one row per distinct row of a changed order, with the order's
@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketrec.operators import history as ops
-from basketrec.session import completed_folders, discard, materialize
+from basketrec.session import broadcast_stored, completed_folders, discard, materialize, store_bucketed
 from basketrec.sources.feature_store import write_features_csv
 
 CHANGE_COLUMNS = ["change_id", *ops.ORDER_COLUMNS, "copies"]
 # Written in this order; a version counts once the last one is complete.
-STATE_TABLES = ["orders", "pairs", "users"]
+STATE_TABLES = ["orders", "purchases"]
 
 
 def order_images(orders: DataFrame, change_id: int) -> DataFrame:
@@ -37,8 +37,15 @@ def order_images(orders: DataFrame, change_id: int) -> DataFrame:
             .select(F.lit(change_id).cast("long").alias("change_id"), *ops.ORDER_COLUMNS, "copies"))
 
 
-def _user_features(orders: DataFrame, pairs: DataFrame) -> DataFrame:
-    return ops.user_features(ops.user_order_stats(orders), ops.user_basket_stats(pairs))
+def _purchases(orders: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every pair with its user's features; a user without pairs keeps one row."""
+    users = ops.user_features(ops.user_order_stats(orders), ops.user_basket_stats(pairs))
+    return users.select("user_id", F.struct(*ops.USER_FEATURE_COLUMNS).alias("user_features")).join(pairs, "user_id", "left")
+
+
+def _pairs(orders: DataFrame, order_product: DataFrame) -> DataFrame:
+    """The pair summary, stored as it was dealt, by user, so that it stays in place when the users' features join it."""
+    return store_bucketed(ops.pair_summary(ops.prior_order_lines(orders, order_product)), "user_id", "pair-summary")
 
 
 def _versions(spark: SparkSession, state_root: str) -> list[str]:
@@ -64,9 +71,8 @@ def _write_state(spark: SparkSession, state_root: str, tables: dict[str, DataFra
 
 def start_state(orders: DataFrame, order_product: DataFrame, state_root: str) -> None:
     """Compute the first version of the state from all orders and their lines."""
-    pairs = materialize(ops.pair_summary(ops.prior_order_lines(orders, order_product)), "pair-summary")
-    _write_state(orders.sparkSession, state_root,
-                 {"orders": order_images(orders, 0), "pairs": pairs, "users": _user_features(orders, pairs)})
+    pairs = _pairs(orders, order_product)
+    _write_state(orders.sparkSession, state_root, {"orders": order_images(orders, 0), "purchases": _purchases(orders, pairs)})
     discard(pairs)
 
 
@@ -85,18 +91,18 @@ def apply_changes(spark: SparkSession, changes: DataFrame, order_product: DataFr
     if n_images == 0:
         return 0
 
-    replaced = state["orders"].join(images.select("order_id"), "order_id", "left_semi")
+    changed = broadcast_stored(images.select("order_id"))
+    replaced = state["orders"].join(changed, "order_id", "left_semi")
     users = materialize(images.unionByName(replaced).select("user_id").where("user_id IS NOT NULL").distinct(),
                         "changed-users")
-    orders = state["orders"].join(images.select("order_id"), "order_id", "left_anti").unionByName(images)
-    theirs = materialize(ops.repeat_rows(orders.join(users, "user_id", "left_semi"), "copies"), "changed-histories")
-    pairs = materialize(ops.pair_summary(ops.prior_order_lines(theirs, order_product)), "pair-summary")
-
-    def renewed(name: str, new: DataFrame) -> DataFrame:
-        return state[name].join(users, "user_id", "left_anti").unionByName(new)
-
-    _write_state(spark, state_root, {"orders": orders, "pairs": renewed("pairs", pairs),
-                                     "users": renewed("users", _user_features(theirs, pairs))})
+    changed_users = broadcast_stored(users)
+    orders = state["orders"].join(changed, "order_id", "left_anti").unionByName(images)
+    theirs = materialize(ops.repeat_rows(orders.join(changed_users, "user_id", "left_semi"), "copies"), "changed-histories")
+    # Only the lines of these users' orders are shuffled.
+    lines = order_product.join(broadcast_stored(theirs.select("order_id")), "order_id", "left_semi")
+    pairs = _pairs(theirs, lines)
+    others = state["purchases"].join(changed_users, "user_id", "left_anti")
+    _write_state(spark, state_root, {"orders": orders, "purchases": others.unionByName(_purchases(theirs, pairs))})
     for table in (images, users, theirs, pairs):
         discard(table)
     return n_images
@@ -105,8 +111,8 @@ def apply_changes(spark: SparkSession, changes: DataFrame, order_product: DataFr
 def write_snapshot(spark: SparkSession, state_root: str, store_root: str, run_ts: dt.datetime) -> str:
     """Write the feature table that follows from the state as a new snapshot of the store; return its folder.
 
-    The product-wide columns of every buyer's row follow any sale, so the table is joined anew from the
-    stored pairs; no order or order line is read for it.
+    The product-wide columns of every buyer's row follow any sale, so they are joined anew to the
+    stored purchases; no order or order line is read for it.
     """
-    state = read_state(spark, state_root)
-    return write_features_csv(ops.feature_table(state["users"], state["pairs"]), store_root, run_ts)
+    purchases = read_state(spark, state_root)["purchases"]
+    return write_features_csv(ops.complete_features(purchases), store_root, run_ts)

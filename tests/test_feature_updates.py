@@ -92,3 +92,15 @@ def test_snapshot_changes_of_known_rows(spark):
     assert back == {(1, 20): ("added", None), (3, None): ("changed", names), (4, None): ("removed", None)}
     assert snapshot_changes(before, before).count() == 0
     assert [r["product_id"] for r in changed_products(before, after).collect()] == [10]
+
+
+def test_a_snapshot_of_the_state_moves_no_purchases(spark, lines, tmp_path):
+    updates.start_state(_orders(spark, ORDERS), lines, f"{tmp_path}/state")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        table = ops.complete_features(updates.read_state(spark, f"{tmp_path}/state")["purchases"])
+        assert "Exchange hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(spark_rows(table), spark_rows(ops.build_features(_orders(spark, ORDERS), lines)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
