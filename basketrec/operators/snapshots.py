@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketrec.operators.history import PAIR_FEATURE_COLUMNS, PRODUCT_FEATURE_COLUMNS, USER_FEATURE_COLUMNS
+from basketrec.session import broadcast_stored, materialize
 
 COMPARED = USER_FEATURE_COLUMNS + PAIR_FEATURE_COLUMNS
 TOLERANCE = 1e-9
-# Users are dealt into so many ranges by hash; the list of differing ranges is small enough to broadcast.
-RANGES = 1 << 16
 
 
 def _differs(df: DataFrame, name: str) -> Column:
@@ -25,14 +24,14 @@ def _differs(df: DataFrame, name: str) -> Column:
     return ~same
 
 
-def _differing_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` whose rows are not all the same in both snapshots, told by a digest of the rows."""
+def _differing_users(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The users whose rows are not all the same in both snapshots, told by a digest of the rows."""
     def digests(rows: DataFrame, name: str) -> DataFrame:
         digest = F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64("user_id", "product_id", *_marked_nulls(rows))))
-        return rows.groupBy(key).agg(digest.alias(name))
+        return rows.groupBy("user_id").agg(digest.alias(name))
 
-    both = digests(before, "old").join(digests(after, "new"), key, "full")
-    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(key)
+    both = digests(before, "old").join(digests(after, "new"), "user_id", "full")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select("user_id")
 
 
 def _marked_nulls(rows: DataFrame) -> list[Column]:
@@ -46,15 +45,12 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
     ``changed_columns`` names the differing user and pair columns of a changed
     row in the table's order. Product-wide columns are left out, as any sale
-    changes them for all buyers (see ``changed_products``). Digests are compared first by
-    range of users, then by user, so only the rows of users that differ are
-    shuffled and compared one by one.
+    changes them for all buyers (see ``changed_products``). One digest per user is
+    compared first, so only the rows of users that differ are shuffled and
+    compared one by one.
     """
-    span = F.pmod(F.xxhash64("user_id"), F.lit(RANGES)).alias("span")
-    old, new = (s.select("user_id", "product_id", *COMPARED, span) for s in (before, after))
-    spans = F.broadcast(_differing_keys(old, new, "span"))
-    old, new = (s.join(spans, "span", "left_semi") for s in (old, new))
-    users = _differing_keys(old, new, "user_id")
+    old, new = (s.select("user_id", "product_id", *COMPARED) for s in (before, after))
+    users = broadcast_stored(materialize(_differing_users(old, new), "differing-users"))
     old, new = (s.join(users, "user_id", "left_semi").withColumn("held", F.lit(True)) for s in (old, new))
     on = (F.col("old.user_id") == F.col("new.user_id")) & F.col("old.product_id").eqNullSafe(F.col("new.product_id"))
     change = (F.when(F.col("old.held").isNull(), "added").when(F.col("new.held").isNull(), "removed")
