@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketrec.operators.history import GAP_TYPE, prior_orders
-from basketrec.operators.ordering import number_in_order, running_totals
+from basketrec.operators.ordering import running_totals
 from basketrec.session import materialize
 
 
@@ -28,19 +28,21 @@ def waits(orders: DataFrame, baskets: DataFrame) -> DataFrame:
 
     Without a next one the wait ends at the user's last prior order and
     ``bought`` is false. ``orders`` are the prior ones of ``dated_orders``,
-    ``baskets`` their distinct products. Each purchase meets the next row of
-    one sorted table by its position, so a pair of user and product with very
-    many purchases is spread over many tasks.
+    ``baskets`` their distinct products. The orders carry the days left until
+    their user's last one, so the purchases, many times as many, are only
+    joined by order and then dealt by user. The products of an order stay side
+    by side on the way, which compresses well.
     """
     last = orders.groupBy("user_id").agg(F.max_by("day", F.struct("order_number", "order_id")).alias("last_day"))
-    purchases = orders.join(baskets, "order_id").select("user_id", "product_id", "order_number", "order_id", "day")
-    numbered = number_in_order(purchases, [F.col(c).asc() for c in ("user_id", "product_id", "order_number", "order_id")])
-    following = numbered.select((F.col("position") - 1).alias("position"), F.col("user_id").alias("next_user"),
-                                F.col("product_id").alias("next_product"), F.col("day").alias("next_day"))
-    bought = F.coalesce((F.col("next_user") == F.col("user_id")) & (F.col("next_product") == F.col("product_id")), F.lit(False))
-    until = F.when(F.col("bought"), F.col("next_day")).otherwise(F.col("last_day"))
-    return (numbered.join(following, "position", "left").withColumn("bought", bought).join(last, "user_id")
-            .select("product_id", F.round(until - F.col("day")).cast("int").alias("days"), "bought"))
+    until_last = orders.join(last, "user_id").select(
+        "order_id", "user_id", "order_number", (F.col("last_day") - F.col("day")).cast(GAP_TYPE).alias("days_left"))
+    purchases = (until_last.join(baskets, "order_id").select("user_id", "order_number", "order_id", "days_left", "product_id")
+                 .repartition("user_id"))
+    in_order = Window.partitionBy("user_id", "product_id").orderBy("order_number", "order_id")
+    left_at_next = F.lead("days_left").over(in_order)
+    return purchases.select("product_id", "days_left", left_at_next.alias("left_at_next")).select(
+        "product_id", F.round(F.col("days_left") - F.coalesce("left_at_next", F.lit(0))).cast("int").alias("days"),
+        F.col("left_at_next").isNotNull().alias("bought"))
 
 
 def repurchase_curves(orders: DataFrame, baskets: DataFrame) -> DataFrame:

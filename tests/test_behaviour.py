@@ -52,6 +52,14 @@ def test_waits_end_with_the_next_purchase_or_the_last_prior_order(spark):
     assert curve == [(8, 5, 3, 1, pytest.approx(1 / 3))]
 
 
+def test_purchases_are_dealt_by_user_once_and_not_stored(spark):
+    orders = _orders(spark, [(1, 1, "prior", 1, None), (2, 1, "prior", 2, 5.0)])
+    baskets = spark.createDataFrame([(1, 8), (2, 8)], "order_id long, product_id long")
+    waits = repurchase.waits(repurchase.prior_dated_orders(orders), baskets)
+    assert waits.inputFiles() and all("/dated-orders-" in path for path in waits.inputFiles())
+    assert waits._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1
+
+
 def test_empty_tables_give_no_rules_curves_or_segments(spark, tmp_path):
     baskets = spark.createDataFrame([], "order_id long, product_id long")
     sets = suggestion_rules.common_sets(baskets, 0)
