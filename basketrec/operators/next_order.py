@@ -31,13 +31,18 @@ def held_back_targets(orders: DataFrame) -> DataFrame:
 
 
 def labelled_candidates(features: DataFrame, orders: DataFrame, order_product: DataFrame) -> DataFrame:
-    """Feature rows of users with a held-back order, with ``target`` and, for train orders, ``bought`` (1 or 0)."""
-    train_lines = (orders.where(F.col("eval_set") == "train").select("order_id", "user_id").distinct()
-                   .join(order_product.select("order_id", "product_id"), "order_id")
-                   .select("user_id", "product_id", F.lit(1).alias("found")).distinct())
-    rows = (features.where(F.col("product_id").isNotNull()).join(held_back_targets(orders), "user_id")
-            .join(train_lines, ["user_id", "product_id"], "left"))
-    return rows.withColumn("bought", F.when(F.col("target") == "train", F.coalesce("found", F.lit(0)))).drop("found")
+    """Feature rows of users with a held-back order, with ``target`` and, for train orders, ``bought`` (1 or 0).
+
+    The products of a user's train orders come in one row, so the feature rows,
+    which lie by user, meet one small table and stay where they are.
+    """
+    ordered = (orders.where(F.col("eval_set") == "train").select("order_id", "user_id").distinct()
+               .join(order_product.select("order_id", "product_id"), "order_id")
+               .groupBy("user_id").agg(F.collect_set("product_id").alias("ordered")))
+    targets = held_back_targets(orders).join(ordered, "user_id", "left")
+    rows = features.where(F.col("product_id").isNotNull()).join(targets, "user_id")
+    found = F.coalesce(F.array_contains("ordered", F.col("product_id")), F.lit(False)).cast("int")
+    return rows.withColumn("bought", F.when(F.col("target") == "train", found)).drop("ordered")
 
 
 def predictors() -> dict[str, Column]:

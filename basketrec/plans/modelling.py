@@ -157,7 +157,8 @@ def predict_next_order(spark: SparkSession, root: str) -> DataFrame:
     """How likely each bought product is in its user's next order; the fitted models are stored for later orders."""
     orders = read_table(spark, root, "user_orders")
     labelled = next_order.labelled_candidates(features(spark, root), orders, read_table(spark, root, "order_product"))
-    candidates = materialize(next_order.with_predictors(labelled), "next-order-candidates")
+    # Stored as counts, which take less room than the predictors computed from them.
+    candidates = next_order.with_predictors(materialize(labelled, "next-order-candidates"))
     models = next_order.fit_next_order_models(candidates)
     kept = new_run_dir(spark, "next-order-models")
     for fold, model in enumerate(models):

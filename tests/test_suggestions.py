@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketrec import schemas
 from basketrec.operators import baskets, next_order, tuning
+from basketrec.operators.history import build_features
 from basketrec.plans import modelling, suggestions
 from tests.conftest import assert_matches_sql
 
@@ -51,6 +53,23 @@ def test_next_order_predictions_beat_the_mean(spark, small_root):
     assert loss(clipped) <= 0.9 * loss([(r["bought"], mean) for r in known])
 
 
+def test_feature_rows_stay_with_their_user_when_labelled(spark):
+    orders = spark.createDataFrame([(1, 1, "prior", 1, 0, 0, None), (2, 1, "train", 2, 0, 0, 3.0), (3, 2, "prior", 1, 0, 0, None),
+                                    (4, 2, "test", 2, 0, 0, 3.0), (5, 3, "prior", 1, 0, 0, None), (6, 3, "train", 2, 0, 0, 3.0)],
+                                   schemas.USER_ORDERS)
+    lines = spark.createDataFrame([(1, 7, 1, 0), (1, 8, 2, 0), (2, 8, 1, 1), (2, 8, 1, 1), (2, None, 2, 0), (3, 7, 1, 0), (4, 7, 1, 1),
+                                   (5, 7, 1, 0)], schemas.ORDER_PRODUCT)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        labelled = next_order.labelled_candidates(build_features(orders, lines), orders, lines)
+        assert "product_id" not in "".join(re.findall(r"hashpartitioning\(.*?\)", labelled._jdf.queryExecution().executedPlan().toString()))
+        rows = labelled.select("user_id", "product_id", "target", "bought").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(tuple(r) for r in rows) == [(1, 7, "train", 0), (1, 8, "train", 1), (2, 7, "test", None), (3, 7, "train", 0)]
+
+
 def test_no_user_is_scored_by_a_model_that_saw_them(spark):
     names = list(next_order.predictors())
     rows = spark.range(600).select(
